@@ -9,6 +9,8 @@ return a summary DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from .operators import ranking as RK
 from .operators import series as SER
 from .plans import derive as D
 from .plans import integrity as I
+from .plans import loads as L
 from .plans import reports as R
 from .plans import scorecards as S
-from .sources.schemas import CORE_TABLES
+from .session import work_folder
+from .sources.schemas import ALL_TABLES, CORE_TABLES
 from .sources.tables import read_table, read_tables
 
 
@@ -317,3 +321,68 @@ def approx_active_customers(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_skus(spark: SparkSession, root: str) -> DataFrame:
     (sales,) = _t(spark, root, "sales_history")
     return S.approx_heavy_skus(sales)
+
+
+# --------------------------------------------------------------------------- loads and writes
+#
+# These jobs write under a fresh folder below the session's shared checkpoint
+# folder (``spark.checkpoint.dir``), which on a cluster is storage every
+# executor reaches.  They return a summary, or the written table read back.
+
+def _core_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return read_tables(spark, root, [s.name for s in CORE_TABLES])
+
+
+def write_tables(spark: SparkSession, root: str, fmt: str = "parquet", target: str | None = None) -> DataFrame:
+    """Full refresh of all ten tables into a folder, as Parquet or CSV with a header."""
+    target = target or work_folder(spark, "write_tables")
+    return L.write_tables(spark, read_tables(spark, root, [s.name for s in ALL_TABLES]), target, fmt)
+
+
+def load_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """CSV round trip of the seven core tables: write stand-in files, load them typed, compare."""
+    target = target or work_folder(spark, "load_csv")
+    return L.csv_round_trip(spark, _core_tables(spark, root), target)
+
+
+def load_tables(spark: SparkSession, root: str, target: str | None = None, expected=None) -> DataFrame:
+    """Validated full load; writes the clean tables only when no rule is broken, and reports either way."""
+    target = target or work_folder(spark, "load_tables")
+    return L.load_tables(spark, _core_tables(spark, root), target, expected, raise_on_violation=False)
+
+
+def quarantine_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load keeping valid rows and quarantining each broken row with its rule."""
+    target = target or work_folder(spark, "quarantine_load")
+    return L.quarantine_load(spark, _core_tables(spark, root), target)
+
+
+def incremental_sales_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge monthly sales extracts, in month order, into a target keyed by transaction id."""
+    target = target or work_folder(spark, "incremental_sales_load")
+    (sales,) = _t(spark, root, "sales_history")
+    return L.incremental_sales_load(spark, L.month_extracts(sales), target)
+
+
+def run_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the eleven reports and write each as its own table."""
+    target = target or work_folder(spark, "run_reports")
+    return L.run_reports(spark, _core_tables(spark, root), target)
+
+
+def sku_class_writeback(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The product table with computed ABC classes merged in by SKU, written and read back."""
+    target = target or work_folder(spark, "sku_class_writeback")
+    sales, skus = _t(spark, root, "sales_history", "sku_master")
+    path = os.path.join(target, "sku_master")
+    L.sku_class_writeback(skus, R.abc_classification(sales, skus)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def returns_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The returns fact with newly valued return requests merged in by return id."""
+    target = target or work_folder(spark, "returns_merge")
+    returns, requests, sales = _t(spark, root, "return_lines", "return_requests", "sales_history")
+    path = os.path.join(target, "return_lines")
+    L.returns_merge(returns, requests, sales).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
