@@ -23,8 +23,10 @@ from .plans import loads as L
 from .plans import reports as R
 from .plans import scorecards as S
 from .session import work_folder
-from .sources.schemas import ALL_TABLES, CORE_TABLES
+from .sources.schemas import ALL_TABLES, CORE_TABLES, SALES_HISTORY
 from .sources.tables import read_table, read_tables
+from .streaming import jobs as ST
+from .streaming.sources import read_table_stream
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -386,3 +388,38 @@ def returns_merge(spark: SparkSession, root: str, target: str | None = None) ->
     path = os.path.join(target, "return_lines")
     L.returns_merge(returns, requests, sales).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------- streams
+#
+# Each stream job runs its query over every file present (an ``availableNow``
+# trigger), waits for it, and returns the output table read back.
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = work_folder(spark, job)
+    return os.path.join(base, "output"), os.path.join(base, "checkpoint")
+
+
+def stream_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines ingested as a stream, each transaction id kept once."""
+    output, checkpoint = _stream_folders(spark, "stream_sales_dedup")
+    query = ST.start_sales_dedup(read_table_stream(spark, root, "sales_history"), output, checkpoint)
+    query.awaitTermination()
+    return spark.read.schema(SALES_HISTORY.schema).parquet(output)
+
+
+def stream_category_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and lines per category and month, kept current from the order-line stream."""
+    output, checkpoint = _stream_folders(spark, "stream_category_month_revenue")
+    (skus,) = _t(spark, root, "sku_master")
+    query = ST.start_category_month_revenue(read_table_stream(spark, root, "sales_history"), skus, output, checkpoint)
+    query.awaitTermination()
+    return spark.read.parquet(output).select("category", "month_start", "revenue", "units_shipped", "lines")
+
+
+def stream_stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per SKU and week whose stock count shows zero units."""
+    output, checkpoint = _stream_folders(spark, "stream_stockout_alerts")
+    query = ST.start_stockout_alerts(read_table_stream(spark, root, "inventory_snapshot"), output, checkpoint)
+    query.awaitTermination()
+    return spark.read.schema(ST.ALERT_SCHEMA).parquet(output)
