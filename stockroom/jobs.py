@@ -22,6 +22,7 @@ from .plans import integrity as I
 from .plans import loads as L
 from .plans import reports as R
 from .plans import scorecards as S
+from .plans import segments as SG
 from .session import work_folder
 from .sources.schemas import ALL_TABLES, CORE_TABLES, SALES_HISTORY
 from .sources.tables import read_table, read_tables
@@ -423,3 +424,40 @@ def stream_stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
     query = ST.start_stockout_alerts(read_table_stream(spark, root, "inventory_snapshot"), output, checkpoint)
     query.awaitTermination()
     return spark.read.schema(ST.ALERT_SCHEMA).parquet(output)
+
+
+# --------------------------------------------------------------------------- segments and scores
+
+def xyz_classification(spark: SparkSession, root: str) -> DataFrame:
+    sales, skus = _t(spark, root, "sales_history", "sku_master")
+    return SG.xyz_classification(sales, skus)
+
+
+def composite_score(spark: SparkSession, root: str) -> DataFrame:
+    sales, skus, returns, inv = _t(spark, root, "sales_history", "sku_master", "return_lines", "inventory_snapshot")
+    return SG.composite_score(sales, skus, returns, inv)
+
+
+def tier_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    sales, skus = _t(spark, root, "sales_history", "sku_master")
+    return SG.tier_recommendation(sales, skus)
+
+
+def rfm_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    sales, customers = _t(spark, root, "sales_history", "customer_master")
+    return SG.rfm_segmentation(sales, customers)
+
+
+def churn_probability(spark: SparkSession, root: str) -> DataFrame:
+    sales, customers, returns = _t(spark, root, "sales_history", "customer_master", "return_lines")
+    return SG.churn_probability(sales, customers, returns)
+
+
+def demand_archetype_clustering(spark: SparkSession, root: str) -> DataFrame:
+    sales, skus = _t(spark, root, "sales_history", "sku_master")
+    return SG.demand_archetype_clustering(sales, skus)
+
+
+def expected_revenue_index(spark: SparkSession, root: str) -> DataFrame:
+    sales, locations = _t(spark, root, "sales_history", "location_master")
+    return SG.expected_revenue_index(sales, locations)
