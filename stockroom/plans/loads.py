@@ -221,13 +221,14 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     Each row gets the first rule it breaks: ``not_null``, ``length``,
     ``primary_key`` (its key has another, different surviving row),
     ``duplicate`` (an identical copy is kept instead) or ``foreign_key`` (no
-    accepted parent).  Parents are written first and read back for the
-    children's checks.  Accepted rows go to ``<target>/<table>``; rejected rows,
-    as JSON text with their rule, to ``<target>/rejects/<table>``.  Returns
+    accepted parent).  Each table is written once, partitioned by ``rule``:
+    ``<target>/<table>/rule=accepted`` is the loaded table and the other
+    partitions form its reject table.  Parents are written first and their
+    accepted partition is read back for the children's key checks.  Returns
     rows per table and rule.
     """
     accepted_paths: dict[str, str] = {}
-    summary = []
+    written = []
     for spec in CORE_TABLES:
         df = conform(sources[spec.name], spec)
         cols = spec.names
@@ -250,33 +251,27 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
                                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
         orphan = F.lit(False)
         for i, fk in enumerate(spec.foreign_keys):
-            parent = spark.read.parquet(accepted_paths[fk.parent]).select(SPECS[fk.parent].key)
+            parent_spec = SPECS[fk.parent]
+            parent = (spark.read.schema(parent_spec.schema.add("rule", "string")).parquet(accepted_paths[fk.parent])
+                           .where(F.col("rule") == "accepted").select(parent_spec.key))
             distinct_rows = _marked(distinct_rows, parent, fk.column, f"_has_parent{i}")
             orphan = orphan | ~F.col(f"_has_parent{i}")
-        distinct_rows = distinct_rows.withColumn("_orphan", orphan)
+        kept = distinct_rows.select(*cols, F.when(orphan, F.lit("foreign_key")).otherwise(F.lit("accepted")).alias("_rule"))
         duplicates = (distinct_rows.where(F.col("_copies") > 1)
                                    .withColumn("_n", F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))))
                                    .select(*cols).withColumn("_rule", F.lit("duplicate")))
-        fk_broken = distinct_rows.where("_orphan").select(*cols).withColumn("_rule", F.lit("foreign_key"))
-        accepted = distinct_rows.where(~F.col("_orphan")).select(*cols)
-
-        accepted_path = os.path.join(target_root, spec.name)
-        guard_not_reading(accepted_path, [df])
-        accepted.write.mode("overwrite").parquet(accepted_path)
-        accepted_paths[spec.name] = accepted_path
-        rejects = (early.select(*cols, "_rule").unionByName(pk_broken).unionByName(duplicates).unionByName(fk_broken))
-        reject_path = os.path.join(target_root, "rejects", spec.name)
-        (rejects.select(F.lit(spec.name).alias("table_name"), F.col("_rule").alias("rule"),
-                        F.to_json(F.struct(*cols)).alias("row"))
-                .write.mode("overwrite").parquet(reject_path))
-        summary.append((spec.name, accepted_path, reject_path))
+        every = (early.select(*cols, "_rule").unionByName(pk_broken).unionByName(duplicates).unionByName(kept)
+                      .withColumnRenamed("_rule", "rule"))
+        path = os.path.join(target_root, spec.name)
+        guard_not_reading(path, [df])
+        every.write.mode("overwrite").partitionBy("rule").parquet(path)
+        accepted_paths[spec.name] = path
+        written.append((spec.name, path))
 
     out = None
-    for name, acc_path, rej_path in summary:
-        acc = spark.read.parquet(acc_path).agg(F.count(F.lit(1)).cast("long").alias("rows")) \
-                   .select(F.lit(name).alias("table_name"), F.lit("accepted").alias("rule"), "rows")
-        rej = spark.read.parquet(rej_path).groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        part = acc.unionByName(rej).where(F.col("rows") > 0)
+    for name, path in written:
+        part = (spark.read.parquet(path).groupBy("rule").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+                     .select(F.lit(name).alias("table_name"), "rule", "rows"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -298,7 +293,9 @@ def merge_sales_extract(spark: SparkSession, extract: DataFrame, state: DataFram
     cols = SALES_HISTORY.names
     incoming = extract.select(*cols, F.lit(False).alias(CONFLICT))
     union = incoming if state is None else state.select(*cols, CONFLICT).unionByName(incoming)
-    rows = union.groupBy(*cols).agg(F.max(CONFLICT).alias(CONFLICT))
+    # One shuffle by key serves both the de-duplication (its keys include the
+    # id) and the per-key window below.
+    rows = union.repartition("transaction_id").groupBy(*cols).agg(F.max(CONFLICT).alias(CONFLICT))
     per_key = Window.partitionBy("transaction_id")
     return rows.withColumn(CONFLICT, (F.count(F.lit(1)).over(per_key) > 1) | F.max(CONFLICT).over(per_key))
 
