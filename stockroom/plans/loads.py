@@ -46,15 +46,18 @@ class LoadRejected(RuntimeError):
 
 
 def _norm_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """Comparable form of a path or URI: local ``file:`` URIs become plain absolute paths."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/") + "/"
 
 
 def guard_not_reading(path: str, inputs: Sequence[DataFrame]) -> None:
     """Refuse to overwrite ``path`` while one of ``inputs`` reads files below it."""
-    target = _norm_path(path).rstrip("/") + "/"
+    target = _norm_path(path)
     for df in inputs:
         for f in df.inputFiles():
-            if _norm_path(f).startswith(target) or _norm_path(f).rstrip("/") + "/" == target:
+            if _norm_path(f).startswith(target):
                 raise ValueError(f"refusing to overwrite {path}: it is read by the input")
 
 

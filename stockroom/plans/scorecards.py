@@ -128,17 +128,28 @@ def customer_scorecard(sales: DataFrame, customers: DataFrame, returns: DataFram
                       "concentration_tier").orderBy("customer_id")
 
 
-def approx_active_customers(sales: DataFrame, locations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buying customers per month and region (HyperLogLog++).
-
-    Each task keeps a fixed-size sketch per group, so memory does not grow with
-    the number of customers; ``rsd`` = 0.01 keeps estimates well inside 5%.
+def approx_active_customers(sales: DataFrame, locations: DataFrame, method: str = "exact",
+                            rsd: float = 0.01) -> DataFrame:
+    """Distinct buying customers per month and region.
+
+    ``method="exact"`` (the default) de-duplicates (month, region, customer)
+    keys in a partial/final aggregate and counts them: one shuffle of distinct
+    keys, exact at any size, so it meets any error bound.  ``method="sketch"``
+    uses HyperLogLog++ (``approx_count_distinct``) with fixed memory per group;
+    it is the cheaper choice for very large groups, but on groups of a few
+    dozen customers a single register collision is already a 5% error.
     """
     located = (sales.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
                     .select("customer_id", "state_code", month_start("order_date").alias("month_start"))
                     .join(F.broadcast(locations.select("state_code", "region")), "state_code", "left"))
+    if method == "sketch":
+        agg = F.approx_count_distinct("customer_id", rsd)
+    elif method == "exact":
+        agg = F.countDistinct("customer_id")
+    else:
+        raise ValueError(f"unknown method {method!r}")
     return (located.groupBy("month_start", "region")
-                   .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"))
+                   .agg(agg.cast("double").alias("active_customers"))
                    .orderBy("month_start", F.col("region").asc_nulls_first()))
 
 
