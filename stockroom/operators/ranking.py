@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent, share_at_most
+from ..session import checkpoint_root
 
 _PART = "_range_part"
 
@@ -43,18 +44,26 @@ def ranked_running_total(df: DataFrame, measure: str, tie_break: str, partition_
     rank, inclusive) and ``total_col`` (the partition's total).  ``measure`` must
     not be NULL.
 
-    Plan: one range shuffle on (partition, measure desc, tie_break), a window
-    inside each (partition, range) pair, and a small table of per-range sums
-    whose prefix sums give each range its offset.  Both branches read the same
-    range exchange, so a row's range is fixed even if tasks are re-run.
+    Plan: one range shuffle on (partition, measure desc, tie_break), stored
+    with each row's range id as a checkpoint; a window inside each (partition,
+    range) pair; and a small table of per-range sums (one row per range and
+    partition) whose prefix sums give each range its offset.  The input is
+    one row per ranked entity (already aggregated), so the checkpoint is
+    dimension-sized.
     """
     partition_by = list(partition_by)
     spark = df.sparkSession
     if parts is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(measure).desc(), F.col(tie_break).asc()]
+    checkpoint_root(spark)
+    # The range id comes from the task that holds the row, so it is only
+    # meaningful for this one shuffle: the rows and their ids are checkpointed
+    # (written to the shared checkpoint folder) and both branches below read
+    # that stored copy, whatever column pruning or task retries do.
     ranged = (df.repartitionByRange(parts, *[F.col(p).asc_nulls_first() for p in partition_by], *order)
-                .withColumn(_PART, F.spark_partition_id()))
+                .withColumn(_PART, F.spark_partition_id())
+                .checkpoint(eager=True))
 
     local = Window.partitionBy(*partition_by, _PART).orderBy(*order)
     local_rows = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
