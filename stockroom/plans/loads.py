@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.flags import flag
 from ..functions.regions import mapped_region
@@ -255,7 +256,7 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
         orphan = F.lit(False)
         for i, fk in enumerate(spec.foreign_keys):
             parent_spec = SPECS[fk.parent]
-            parent = (spark.read.schema(parent_spec.schema.add("rule", "string")).parquet(accepted_paths[fk.parent])
+            parent = (spark.read.schema(parent_spec.schema.add("rule", T.StringType())).parquet(accepted_paths[fk.parent])
                            .where(F.col("rule") == "accepted").select(parent_spec.key))
             distinct_rows = _marked(distinct_rows, parent, fk.column, f"_has_parent{i}")
             orphan = orphan | ~F.col(f"_has_parent{i}")
@@ -281,26 +282,44 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
 
 # --------------------------------------------------------------------------- incremental merge of sales extracts
 
-CONFLICT = "conflict"
+MERGE_ID = "merge_id"
+KIND = "kind"
 
 
-def merge_sales_extract(spark: SparkSession, extract: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Merge one extract into the keyed sales state; returns the new state.
+def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Rows that merging one extract appends to the keyed sales log, with their ``kind``.
 
-    The state holds every distinct row seen, with ``conflict`` true for keys
-    that ever showed two different rows.  The target table is the state's
-    non-conflicting rows (exactly one per ``transaction_id``); the conflict
-    table is the rest.  A conflicting key never returns to the target, and
-    merging the same extract twice gives the same state.
+    ``log`` holds the rows of earlier merges: ``kind = 'accepted'`` rows form
+    the target, ``kind = 'conflict'`` rows the conflict table.  A key is
+    accepted once while every row seen for it is identical; a key that ever
+    shows two different rows is written, with all its rows, as ``conflict``,
+    and the target is the accepted rows minus conflicting keys.  Only logged
+    rows of keys present in the extract are read back, and nothing logged is
+    rewritten.  Merging the same extract again appends nothing.
+
+    Plan: the extract's keys select the logged rows to compare (a semi join),
+    then one shuffle by ``transaction_id`` serves both the de-duplication of
+    row versions and the per-key window that decides each row's kind.
     """
     cols = SALES_HISTORY.names
-    incoming = extract.select(*cols, F.lit(False).alias(CONFLICT))
-    union = incoming if state is None else state.select(*cols, CONFLICT).unionByName(incoming)
-    # One shuffle by key serves both the de-duplication (its keys include the
-    # id) and the per-key window below.
-    rows = union.repartition("transaction_id").groupBy(*cols).agg(F.max(CONFLICT).alias(CONFLICT))
-    per_key = Window.partitionBy("transaction_id")
-    return rows.withColumn(CONFLICT, (F.count(F.lit(1)).over(per_key) > 1) | F.max(CONFLICT).over(per_key))
+    key = "transaction_id"
+    union = extract.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_logged_ok"), F.lit(0).alias("_logged_bad"))
+    if log is not None:
+        keys = extract.select(key).distinct()
+        logged = log.join(keys, key, "left_semi").select(
+            *cols, F.lit(0).alias("_new"),
+            (F.col(KIND) == "accepted").cast("int").alias("_logged_ok"),
+            (F.col(KIND) == "conflict").cast("int").alias("_logged_bad"))
+        union = union.unionByName(logged)
+    versions = (union.repartition(key).groupBy(*cols)
+                     .agg(F.max("_new").alias("_new"), F.max("_logged_ok").alias("_ok"), F.max("_logged_bad").alias("_bad")))
+    per_key = Window.partitionBy(key)
+    decided = (versions.withColumn("_versions", F.count(F.lit(1)).over(per_key))
+                       .withColumn("_conflicted", F.max("_bad").over(per_key) == 1))
+    clash = (F.col("_versions") > 1) | F.col("_conflicted")
+    kind = (F.when(clash & (F.col("_bad") == 0), F.lit("conflict"))
+             .when(~clash & (F.col("_ok") == 0) & (F.col("_new") == 1), F.lit("accepted")))
+    return decided.withColumn(KIND, kind).where(F.col(KIND).isNotNull()).select(*cols, KIND)
 
 
 def month_extracts(sales: DataFrame) -> list[DataFrame]:
@@ -316,24 +335,36 @@ def month_extracts(sales: DataFrame) -> list[DataFrame]:
     return parts
 
 
+def _log_before(spark: SparkSession, path: str, before: int) -> DataFrame:
+    schema = SALES_HISTORY.schema.add(MERGE_ID, T.IntegerType()).add(KIND, T.StringType())
+    return spark.read.schema(schema).parquet(path).where(F.col(MERGE_ID) < before)
+
+
+def current_target(spark: SparkSession, log_path: str) -> DataFrame:
+    """The merged target: accepted rows whose key never conflicted, one per transaction id."""
+    log = spark.read.parquet(log_path)
+    accepted = log.where(F.col(KIND) == "accepted").select(*SALES_HISTORY.names)
+    conflicting = log.where(F.col(KIND) == "conflict").select("transaction_id")
+    return accepted.join(conflicting, "transaction_id", "left_anti")
+
+
 def incremental_sales_load(spark: SparkSession, extracts: Sequence[DataFrame], target_root: str) -> DataFrame:
-    """Merge extracts in order; returns the final target (one row per clean transaction id).
+    """Merge extracts in order into the append-only log ``<target_root>/log``; returns the target.
 
-    Each merge writes a new state version under ``<target_root>/state/vNNNNN``,
-    partitioned by ``conflict``: its ``conflict=false`` folder is the target
-    table and ``conflict=true`` the conflict table.  The next merge reads the
-    stored version, so no merge overwrites what it reads and each step's
-    lineage is cut at a stored table.
+    The log is partitioned by ``merge_id`` and ``kind``: ``kind=accepted``
+    is the target table (minus conflicting keys) and ``kind=conflict`` the
+    conflict table.  Merge ``i`` writes only its own ``merge_id=i`` folder
+    and reads only earlier merges, so a retried merge never sees its own
+    partial output and nothing stored is rewritten.
     """
-    state = None
-    path = None
+    log_path = os.path.join(target_root, "log")
     for i, extract in enumerate(extracts):
-        path = os.path.join(target_root, "state", f"v{i:05d}")
-        merge_sales_extract(spark, extract, state).write.mode("overwrite").partitionBy(CONFLICT).parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
+        log = _log_before(spark, log_path, i) if i else None
+        (merge_sales_extract(extract, log).write.mode("overwrite").partitionBy(KIND)
+            .parquet(os.path.join(log_path, f"{MERGE_ID}={i}")))
+    if not extracts:
         return spark.createDataFrame([], SALES_HISTORY.schema)
-    return state.where(~F.col(CONFLICT)).select(*SALES_HISTORY.names)
+    return current_target(spark, log_path)
 
 
 # --------------------------------------------------------------------------- reports to tables, write-backs, merges

@@ -151,18 +151,18 @@ def test_csv_load_handles_quotes_and_fails_on_bad_fields(spark, scratch):
         loads.read_csv(spark, bad, SKU_MASTER).collect()
 
 
-def test_incremental_merge_is_order_free_and_idempotent(spark):
+def test_incremental_merge_is_order_free_and_idempotent(spark, scratch):
     base = [sale("T1", "S1", "10"), sale("T2", "S1", "20"), sale("T3", "S1", "30")]
     e1 = table(spark, SALES_HISTORY, base[:2])
     e2 = table(spark, SALES_HISTORY, [base[2], sale("T1", "S1", "11")])   # T1 comes back corrected
-    final_a = loads.merge_sales_extract(spark, e2, loads.merge_sales_extract(spark, e1, None))
-    final_b = loads.merge_sales_extract(spark, e1, loads.merge_sales_extract(spark, e2, None))
-    again = loads.merge_sales_extract(spark, e1, final_a)
-
-    def target(state):
-        return sorted(r.transaction_id for r in state.where(~F.col("conflict")).collect())
-    assert target(final_a) == target(final_b) == target(again) == ["T2", "T3"]
-    assert sorted(r.transaction_id for r in final_a.where("conflict").collect()) == ["T1", "T1"]
+
+    def final(order, name):
+        target = loads.incremental_sales_load(spark, order, os.path.join(scratch, name))
+        return sorted(r.transaction_id for r in target.collect())
+    assert final([e1, e2], "a") == final([e2, e1], "b") == final([e1, e2, e1, e2], "c") == ["T2", "T3"]
+    log = spark.read.parquet(os.path.join(scratch, "c", "log"))
+    assert sorted(r.transaction_id for r in log.where("kind = 'conflict'").collect()) == ["T1", "T1"]
+    assert log.where("merge_id >= 2").count() == 0
 
 
 def test_run_reports_counts_match_each_report(spark, root, scratch):
