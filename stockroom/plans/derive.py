@@ -55,6 +55,13 @@ def price_order_lines(lines: DataFrame, skus: DataFrame, customers: DataFrame) -
     return priced.select(*SALES_HISTORY.names)
 
 
+def add_week_ending(df: DataFrame, date_col: str, week_col: str = "week_ending",
+                    iso_col: str | None = "iso_week") -> DataFrame:
+    """Add the Saturday closing each date's Sunday-to-Saturday week and that Saturday's ISO week."""
+    out = df.withColumn(week_col, week_ending(date_col))
+    return out.withColumn(iso_col, iso_week(week_col).cast("int")) if iso_col else out
+
+
 def order_weeks(sales: DataFrame) -> DataFrame:
     """Every distinct order date with its Saturday week ending, ISO week and line count."""
     return (sales.where(F.col("order_date").isNotNull())

@@ -19,25 +19,13 @@ from pyspark.sql import types as T
 
 from ..functions.flags import flag
 from ..functions.regions import mapped_region
+from ..sources.csv import read_csv, write_csv
 from ..sources.schemas import CORE_TABLES, SALES_HISTORY, SPECS, TableSpec
 from ..sources.tables import conform
 from . import reports as R
 from .derive import value_returns
 from .integrity import constraint_rules
 
-# CSV dialect shared by writer and reader: RFC 4180 quoting, nothing trimmed.
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-}
-
-
 class LoadRejected(RuntimeError):
     """Raised when a load finds rule violations; ``report`` holds the counts per table."""
 
@@ -62,21 +50,6 @@ def guard_not_reading(path: str, inputs: Sequence[DataFrame]) -> None:
                 raise ValueError(f"refusing to overwrite {path}: it is read by the input")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Typed CSV load: header skipped, fields bound by position, quotes honoured, empty → NULL.
-
-    ``FAILFAST`` makes a field that does not parse as its declared type fail
-    the load; ``multiLine`` lets quoted fields hold line breaks.
-    """
-    return (spark.read.schema(spec.schema).options(**CSV_OPTIONS)
-                 .option("enforceSchema", "true").option("multiLine", "true").option("mode", "FAILFAST")
-                 .csv(path))
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
         df.write.mode("overwrite").parquet(path)

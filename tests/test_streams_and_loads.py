@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockroom import jobs
 from stockroom.plans import loads, segments
+from stockroom.sources.csv import load_csv
 from stockroom.sources.schemas import CORE_TABLES, SALES_HISTORY, SKU_MASTER
 from stockroom.sources.tables import read_table, read_tables
 from stockroom.streaming import jobs as streams
@@ -141,14 +142,14 @@ def test_csv_load_handles_quotes_and_fails_on_bad_fields(spark, scratch):
                  "is_private_label,abc_class,xyz_class,composite_score,tier_recommendation\r\n")
         fh.write('S1,"Brakes, Rotors",1.50,2.00,25.0000,3,1,0,,,,\r\n')
         fh.write('S2,"The ""Best"" Filters",,2.00,,,,1,,,,\r\n')
-    got = {r.sku_id: r for r in loads.read_csv(spark, path, SKU_MASTER).collect()}
+    got = {r.sku_id: r for r in load_csv(spark, path, "sku_master").collect()}
     assert got["S1"].category == "Brakes, Rotors" and got["S1"].unit_cost == D("1.50")
     assert got["S2"].category == 'The "Best" Filters' and got["S2"].unit_cost is None
     bad = os.path.join(scratch, "bad.csv")
     with open(bad, "w") as fh:
         fh.write("sku_id,category,unit_cost\nS1,Brakes,not-a-number\n")
     with pytest.raises(Exception):
-        loads.read_csv(spark, bad, SKU_MASTER).collect()
+        load_csv(spark, bad, "sku_master").collect()
 
 
 def test_incremental_merge_is_order_free_and_idempotent(spark, scratch):
