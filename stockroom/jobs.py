@@ -234,7 +234,7 @@ def remap_regions(spark: SparkSession, root: str) -> DataFrame:
 
 def region_state_counts(spark: SparkSession, root: str) -> DataFrame:
     (locations,) = _t(spark, root, "location_master")
-    return I.region_state_counts(I.region_changes(locations))
+    return I.region_state_counts(I.remap_regions(locations))
 
 
 def customer_region_audit(spark: SparkSession, root: str) -> DataFrame:

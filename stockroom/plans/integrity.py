@@ -148,11 +148,15 @@ def region_changes(locations: DataFrame, mapping: Mapping[str, str] | None = Non
                     .withColumn("changed", ~F.col("region_before").eqNullSafe(F.col("region_after")))
 
 
-def region_state_counts(changes: DataFrame) -> DataFrame:
-    """Number of locations per region after the remap."""
-    return (changes.groupBy(F.col("region_after").alias("region"))
-                   .agg(F.count(F.lit(1)).cast("long").alias("states"))
-                   .orderBy(F.col("region").asc_nulls_first()))
+def region_state_counts(locations: DataFrame, region_col: str = "region") -> DataFrame:
+    """Number of locations per region (NULL is a group), ordered by region.
+
+    Apply it to the remapped table (``remap_regions``) to count states per
+    region after the fix.
+    """
+    return (locations.groupBy(F.col(region_col).alias("region"))
+                     .agg(F.count(F.lit(1)).cast("long").alias("states"))
+                     .orderBy(F.col("region").asc_nulls_first()))
 
 
 def customer_region_audit(customers: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:

@@ -192,6 +192,30 @@ def load_tables(spark: SparkSession, sources: Mapping[str, DataFrame], target_ro
 
 # --------------------------------------------------------------------------- quarantine load
 
+COPY_CHUNK = 100_000
+
+
+def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Turn each row with a count ``n`` back into ``n`` identical rows.
+
+    A row counted millions of times is first split into chunks of at most
+    ``chunk`` copies, and the chunks are spread round-robin over the tasks
+    before they are expanded, so no task writes more than ``chunk`` copies of
+    one row at a time.
+    """
+    n = F.col(count_col).cast("long")
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+    chunks = (df.where(n > 0)
+                .select("*", F.explode(pieces).alias("_chunk"))
+                .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)))
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    big = chunks.where(n > chunk).repartition(spread)
+    small = chunks.where(n <= chunk)
+    return (small.unionByName(big)
+                 .select("*", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int"))).alias("_one"))
+                 .drop("_one", "_chunk", "_size", count_col))
+
+
 def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], target_root: str) -> DataFrame:
     """Load the core tables, keeping valid rows and quarantining each broken row with its rule.
 
@@ -218,27 +242,35 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
             cond = F.coalesce(F.length(c.name) > c.length, F.lit(False))
             too_long = cond if too_long is None else too_long | cond
         ruled = df.withColumn("_rule", F.when(not_null, F.lit("not_null")).when(too_long, F.lit("length")))
-        early = ruled.where(F.col("_rule").isNotNull())
-        survivors = ruled.where(F.col("_rule").isNull()).drop("_rule")
-
-        conflicts = (survivors.distinct().groupBy(spec.key).count().where(F.col("count") > 1).select(spec.key))
-        survivors = _marked(survivors, conflicts, spec.key, "_conflict")
-        pk_broken = survivors.where("_conflict").drop("_conflict").withColumn("_rule", F.lit("primary_key"))
-        distinct_rows = (survivors.where(~F.col("_conflict")).drop("_conflict")
-                                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+        early = ruled.where(F.col("_rule").isNotNull()).select(*cols, "_rule")
+
+        # Row versions with their copy counts (copies collapse in the map-side
+        # combine, so a row repeated millions of times costs one row), then a
+        # window over each key's versions.
+        versions = (ruled.where(F.col("_rule").isNull()).drop("_rule")
+                         .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                         .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(spec.key))))
         orphan = F.lit(False)
         for i, fk in enumerate(spec.foreign_keys):
             parent_spec = SPECS[fk.parent]
             parent = (spark.read.schema(parent_spec.schema.add("rule", T.StringType())).parquet(accepted_paths[fk.parent])
                            .where(F.col("rule") == "accepted").select(parent_spec.key))
-            distinct_rows = _marked(distinct_rows, parent, fk.column, f"_has_parent{i}")
+            versions = _marked(versions, parent, fk.column, f"_has_parent{i}")
             orphan = orphan | ~F.col(f"_has_parent{i}")
-        kept = distinct_rows.select(*cols, F.when(orphan, F.lit("foreign_key")).otherwise(F.lit("accepted")).alias("_rule"))
-        duplicates = (distinct_rows.where(F.col("_copies") > 1)
-                                   .withColumn("_n", F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))))
-                                   .select(*cols).withColumn("_rule", F.lit("duplicate")))
-        every = (early.select(*cols, "_rule").unionByName(pk_broken).unionByName(duplicates).unionByName(kept)
-                      .withColumnRenamed("_rule", "rule"))
+        clash = F.col("_versions") > 1
+        # Rows per version and rule: every copy of a clashing key breaks the
+        # key rule; otherwise all copies but one are duplicates and the one left
+        # is accepted unless a parent is missing.
+        outcomes = F.when(clash, F.array(F.struct(F.lit("primary_key").alias("rule"), F.col("_copies").alias("n")))) \
+            .otherwise(F.array(
+                F.struct(F.lit("duplicate").alias("rule"), (F.col("_copies") - 1).alias("n")),
+                F.struct(F.when(orphan, F.lit("foreign_key")).otherwise(F.lit("accepted")).alias("rule"),
+                         F.lit(1).cast("long").alias("n"))))
+        counted = (versions.select(*cols, F.explode(outcomes).alias("_o"))
+                           .where(F.col("_o.n") > 0)
+                           .select(*cols, F.col("_o.rule").alias("_rule"), F.col("_o.n").alias("_n")))
+        expanded = expand_copies(counted, "_n")
+        every = early.unionByName(expanded).withColumnRenamed("_rule", "rule")
         path = os.path.join(target_root, spec.name)
         guard_not_reading(path, [df])
         every.write.mode("overwrite").partitionBy("rule").parquet(path)
@@ -270,9 +302,10 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
     rows of keys present in the extract are read back, and nothing logged is
     rewritten.  Merging the same extract again appends nothing.
 
-    Plan: the extract's keys select the logged rows to compare (a semi join),
-    then one shuffle by ``transaction_id`` serves both the de-duplication of
-    row versions and the per-key window that decides each row's kind.
+    Plan: the extract's keys select the logged rows to compare (a semi join);
+    row versions are de-duplicated with a map-side combine (a re-sent row
+    collapses before any shuffle), and a window over each key's versions
+    decides each row's kind.
     """
     cols = SALES_HISTORY.names
     key = "transaction_id"
@@ -284,7 +317,7 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
             (F.col(KIND) == "accepted").cast("int").alias("_logged_ok"),
             (F.col(KIND) == "conflict").cast("int").alias("_logged_bad"))
         union = union.unionByName(logged)
-    versions = (union.repartition(key).groupBy(*cols)
+    versions = (union.groupBy(*cols)
                      .agg(F.max("_new").alias("_new"), F.max("_logged_ok").alias("_ok"), F.max("_logged_bad").alias("_bad")))
     per_key = Window.partitionBy(key)
     decided = (versions.withColumn("_versions", F.count(F.lit(1)).over(per_key))

@@ -261,3 +261,10 @@ def test_expected_revenue_index_balances(spark, root):
     for r in rows:
         if r.expected_revenue:
             assert abs(r.penetration_index - r.actual_revenue * 100 / r.expected_revenue) < D("0.02")
+
+
+def test_expand_copies_restores_every_copy(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 250_001)], "k string, n long")
+    out = loads.expand_copies(df, "n", chunk=100_000)
+    assert out.columns == ["k"]
+    assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"a": 3, "c": 250_001}
