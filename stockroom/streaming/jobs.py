@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import month_start
-from ..functions.numeric import MONEY, money_sum, unit_sum
+from ..functions.numeric import money_sum, unit_sum
 from ..sources.schemas import SALES_HISTORY
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
