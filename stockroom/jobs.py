@@ -37,61 +37,73 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 # --------------------------------------------------------------------------- reports
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per product category over the whole sales span, with the value a year earlier."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return R.revenue_trend(sales, skus)
 
 
 def sku_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Every sold SKU ranked by revenue with its share, running share and 80/20 segment."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return R.sku_pareto(sales, skus)
 
 
 def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Every buying customer ranked by revenue with share, running share and dependency tier."""
     sales, customers = _t(spark, root, "sales_history", "customer_master")
     return R.customer_concentration(sales, customers)
 
 
 def top10_customer_share(spark: SparkSession, root: str) -> DataFrame:
+    """One row: how much of all revenue the ten largest customers hold."""
     sales, customers = _t(spark, root, "sales_history", "customer_master")
     return R.top_customer_share(sales, customers, 10)
 
 
 def regional_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per thousand registered vehicles by sales region, ranked."""
     sales, locations = _t(spark, root, "sales_history", "location_master")
     return R.regional_penetration(sales, locations)
 
 
 def abc_classification(spark: SparkSession, root: str) -> DataFrame:
+    """A/B/C class of every SKU within its category at 80 and 95 percent of revenue."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return R.abc_classification(sales, skus)
 
 
 def abc_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """SKU counts and revenue shares of the A, B and C classes inside each category."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return R.abc_distribution(R.abc_classification(sales, skus))
 
 
 def inventory_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised cost of goods sold, average stock value, turns and days on hand per SKU."""
     sales, skus, inv = _t(spark, root, "sales_history", "sku_master", "inventory_snapshot")
     return R.inventory_turns(sales, skus, inv)
 
 
 def fill_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped over ordered units per sold SKU, flagged against the 97 percent guardrail."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return R.fill_rate_by_sku(sales, skus)
 
 
 def fill_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Unit fill rate per category and overall, flagged against the 97 percent guardrail."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return R.fill_rate_by_category(sales, skus)
 
 
 def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Return rates by value and by units per category, plus an overall row."""
     sales, returns, skus = _t(spark, root, "sales_history", "return_lines", "sku_master")
     return R.return_rate_by_category(sales, returns, skus)
 
 
 def return_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Returned lines, units, value, value share and handling cost per stated reason."""
     (returns,) = _t(spark, root, "return_lines")
     return R.return_reasons(returns)
 
@@ -102,8 +114,8 @@ def densify_months(spark: SparkSession, root: str) -> DataFrame:
     """Dense customer-month revenue and line counts over the whole sales span."""
     (sales,) = _t(spark, root, "sales_history")
     out = SER.densify_months(sales, ["customer_id"], "order_date",
-                  {"revenue": F.sum(F.coalesce("revenue", F.lit(0))).cast(MONEY),
-                   "line_count": F.count(F.lit(1)).cast("long")})
+                             {"revenue": F.sum(F.coalesce("revenue", F.lit(0))).cast(MONEY),
+                              "line_count": F.count(F.lit(1)).cast("long")})
     return out.select("customer_id", "month_start", "revenue", "line_count")
 
 
@@ -119,8 +131,9 @@ def cumulative_share(spark: SparkSession, root: str) -> DataFrame:
     rev = sales.groupBy("customer_id").agg(money_sum("revenue").alias("revenue"))
     every = (customers.select("customer_id", "customer_type").join(rev, "customer_id", "left")
                       .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast(MONEY))))
-    out = RK.cumulative_share(every, "revenue", "customer_id", ["customer_type"], cutoffs=(80, 95), labels=("A", "B", "C"),
-                 rank_col="rank", share_col="share_pct", cumulative_col="cumulative_pct", band_col="band")
+    out = RK.cumulative_share(every, "revenue", "customer_id", ["customer_type"], cutoffs=(80, 95),
+                              labels=("A", "B", "C"), rank_col="rank", share_col="share_pct",
+                              cumulative_col="cumulative_pct", band_col="band")
     return out.select("customer_id", "customer_type", "revenue", F.col("rank").cast("int").alias("rank"),
                       "share_pct", "cumulative_pct", "band")
 
@@ -138,26 +151,31 @@ def share_of_total(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- derivations
 
 def price_from_margin(spark: SparkSession, root: str) -> DataFrame:
+    """List price implied by cost and target margin, next to the stored price."""
     (skus,) = _t(spark, root, "sku_master")
     return D.price_from_margin(skus)
 
 
 def price_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """New order lines priced from list price and discount, billed on shipped units."""
     lines, skus, customers = _t(spark, root, "open_order_lines", "sku_master", "customer_master")
     return D.price_order_lines(lines, skus, customers)
 
 
 def week_ending(spark: SparkSession, root: str) -> DataFrame:
+    """Every order date with its Saturday week ending, ISO week and line count."""
     (sales,) = _t(spark, root, "sales_history")
     return D.order_weeks(sales)
 
 
 def value_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Return requests turned into valued return lines from their original sale."""
     requests, sales = _t(spark, root, "return_requests", "sales_history")
     return D.value_returns(requests, sales)
 
 
 def trailing_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped units and average daily demand per SKU over the last 52 weeks."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return D.trailing_demand(sales, skus)
 
@@ -168,6 +186,7 @@ def _policy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reorder_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder point with safety stock and reorder quantity per SKU."""
     return _policy(spark, root)
 
 
@@ -177,30 +196,36 @@ def _position(spark: SparkSession, root: str, carry=()) -> DataFrame:
 
 
 def inventory_position(spark: SparkSession, root: str) -> DataFrame:
+    """Units on order, days on hand, stock value and stock-out per weekly count, recomputed."""
     return _position(spark, root).select("snapshot_id", "week_ending", "sku_id", "units_on_hand",
                                          "units_on_order", "days_on_hand", "inventory_value", "stockout")
 
 
 def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs whose latest count is at or below the reorder point, with quantity and value."""
     return D.replenishment_plan(_position(spark, root))
 
 
 def weekly_sku_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped units, lines and revenue per SKU and Saturday week."""
     (sales,) = _t(spark, root, "sales_history")
     return D.weekly_sku_demand(sales)
 
 
 def stockout_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks counted and weeks out of stock per SKU."""
     snaps, skus = _t(spark, root, "inventory_snapshot", "sku_master")
     return D.stockout_frequency(snaps, skus)
 
 
 def demand_variability(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, standard deviation and CV of weekly shipped units per SKU over 52 weeks."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return D.demand_variability(sales, skus)
 
 
 def inventory_carrying_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Average stock value per SKU and its annual cost at a 25 percent carrying rate."""
     snaps, skus = _t(spark, root, "inventory_snapshot", "sku_master")
     return D.inventory_carrying_cost(snaps, skus)
 
@@ -212,52 +237,63 @@ def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def normalize_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw flag text per table and column, the boolean it means, and its row count."""
     return I.flag_values(read_tables(spark, root, ["sku_master", "return_lines", "inventory_snapshot"]))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key, not-null and text-length violations per core table and rule."""
     return I.check_constraints(_core(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose foreign key has no parent, for the seven declared keys."""
     return I.check_foreign_keys(_core(spark, root))
 
 
 def row_count_audit(spark: SparkSession, root: str, expected=None) -> DataFrame:
+    """Rows loaded per core table next to an optional expected count."""
     return I.row_count_audit(_core(spark, root), expected)
 
 
 def remap_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's region before and after the state-to-region map."""
     (locations,) = _t(spark, root, "location_master")
     return I.region_changes(locations)
 
 
 def region_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of states per sales region after the remap."""
     (locations,) = _t(spark, root, "location_master")
     return I.region_state_counts(I.remap_regions(locations))
 
 
 def customer_region_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose stored region disagrees with their primary state's region."""
     (customers,) = _t(spark, root, "customer_master")
     return I.customer_region_audit(customers)
 
 
 def sales_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Lines shipped to a state other than the customer's primary state, per customer and state."""
     sales, customers = _t(spark, root, "sales_history", "customer_master")
     return I.sales_state_mismatch(sales, customers)
 
 
 def return_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Return lines that contradict their original sale, per rule."""
     returns, sales = _t(spark, root, "return_lines", "sales_history")
     return I.return_integrity(returns, sales)
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose price or revenue disagrees with list price, discount and units."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return I.revenue_reconciliation(sales, skus)
 
 
 def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored policy and position columns of each weekly count against their recomputation."""
     snaps = read_table(spark, root, "inventory_snapshot")
     position = _position(spark, root, carry=("units_on_order", "reorder_point", "reorder_qty",
                                              "inventory_value", "days_on_hand", "stockout_flag"))
@@ -265,16 +301,19 @@ def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with missing or contradictory order and ship dates, per rule."""
     (sales,) = _t(spark, root, "sales_history")
     return I.date_anomalies(sales)
 
 
 def dedup_sales_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct order line once, with its number of copies."""
     (sales,) = _t(spark, root, "sales_history")
     return I.dedup_sales_history(sales)
 
 
 def supplier_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier count, lead time, quality, on-time rate and tariff per country of origin."""
     (suppliers,) = _t(spark, root, "supplier_master")
     return I.supplier_profile(suppliers)
 
@@ -282,46 +321,55 @@ def supplier_profile(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- trends, mixes and scorecards
 
 def revenue_trend_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per sales region over the whole sales span, with year-over-year change."""
     sales, locations = _t(spark, root, "sales_history", "location_master")
     return S.revenue_trend_by_region(sales, locations)
 
 
 def revenue_trend_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per order channel over the whole sales span, with year-over-year change."""
     (sales,) = _t(spark, root, "sales_history")
     return S.revenue_trend_by_channel(sales)
 
 
 def channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each order channel's share of its month's revenue and lines."""
     (sales,) = _t(spark, root, "sales_history")
     return S.channel_mix(sales)
 
 
 def month_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Category-months of the sales span without any sale."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return S.month_coverage_gaps(sales, skus)
 
 
 def sku_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per SKU: revenue, ABC class, fill rate, returns and inventory turns."""
     sales, skus, returns, inv = _t(spark, root, "sales_history", "sku_master", "return_lines", "inventory_snapshot")
     return S.sku_scorecard(sales, skus, returns, inv)
 
 
 def category_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per category: SKUs by ABC class, revenue, fill rate and return rate."""
     sales, skus, returns = _t(spark, root, "sales_history", "sku_master", "return_lines")
     return S.category_scorecard(sales, skus, returns)
 
 
 def customer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per buying customer: revenue, activity span, breadth, returns and tier."""
     sales, customers, returns = _t(spark, root, "sales_history", "customer_master", "return_lines")
     return S.customer_scorecard(sales, customers, returns)
 
 
 def approx_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buying customers per month and region."""
     sales, locations = _t(spark, root, "sales_history", "location_master")
     return S.approx_active_customers(sales, locations)
 
 
 def approx_heavy_skus(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs that carry at least one percent of all order lines, with their share."""
     (sales,) = _t(spark, root, "sales_history")
     return S.approx_heavy_skus(sales)
 
@@ -429,35 +477,42 @@ def stream_stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- segments and scores
 
 def xyz_classification(spark: SparkSession, root: str) -> DataFrame:
+    """X/Y/Z class per SKU from the variability of its weekly demand."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return SG.xyz_classification(sales, skus)
 
 
 def composite_score(spark: SparkSession, root: str) -> DataFrame:
+    """A 0-100 score per SKU from value, stability, margin, service and return quality."""
     sales, skus, returns, inv = _t(spark, root, "sales_history", "sku_master", "return_lines", "inventory_snapshot")
     return SG.composite_score(sales, skus, returns, inv)
 
 
 def tier_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    """Stocking tier per SKU from its ABC and XYZ classes."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return SG.tier_recommendation(sales, skus)
 
 
 def rfm_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores and segment per customer."""
     sales, customers = _t(spark, root, "sales_history", "customer_master")
     return SG.rfm_segmentation(sales, customers)
 
 
 def churn_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated probability that each customer has stopped buying."""
     sales, customers, returns = _t(spark, root, "sales_history", "customer_master", "return_lines")
     return SG.churn_probability(sales, customers, returns)
 
 
 def demand_archetype_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs clustered into stable, moderate and erratic demand archetypes."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")
     return SG.demand_archetype_clustering(sales, skus)
 
 
 def expected_revenue_index(spark: SparkSession, root: str) -> DataFrame:
+    """Expected revenue per region from its vehicle share, and actual over expected."""
     sales, locations = _t(spark, root, "sales_history", "location_master")
     return SG.expected_revenue_index(sales, locations)
