@@ -218,6 +218,12 @@ def stockout_frequency(spark: SparkSession, root: str) -> DataFrame:
     return D.stockout_frequency(snaps, skus)
 
 
+def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive out-of-stock weeks per SKU: count, longest and latest end."""
+    snaps, skus = _t(spark, root, "inventory_snapshot", "sku_master")
+    return D.stockout_streaks(snaps, skus)
+
+
 def demand_variability(spark: SparkSession, root: str) -> DataFrame:
     """Mean, standard deviation and CV of weekly shipped units per SKU over 52 weeks."""
     sales, skus = _t(spark, root, "sales_history", "sku_master")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_week, week_ending
@@ -233,6 +233,43 @@ def stockout_frequency(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
                            percent("stockout_weeks", "weeks_counted", 2, 5).alias("stockout_pct")))
 
 
+def stockout_streaks(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
+    """Runs of consecutive out-of-stock weeks per SKU.
+
+    A week is out of stock when any of its non-NULL counts is zero (a re-posted
+    week counts once).  Runs are consecutive calendar weeks: a week without a
+    count ends a run.  Per SKU of the product table with counted weeks:
+    stockout_weeks, streaks (number of runs), longest_streak and the week
+    ending of the latest run's last week.
+
+    Counts collapse to one row per SKU-week first; runs are then found with
+    the difference of a week index and a row number (gaps and islands), a
+    window over one SKU's out-of-stock weeks at a time.
+    """
+    weeks = (snapshots.where(F.col("units_on_hand").isNotNull())
+                      .groupBy("sku_id", "week_ending")
+                      .agg(F.max((F.col("units_on_hand") == 0).cast("int")).alias("_out")))
+    out_weeks = weeks.where(F.col("_out") == 1).withColumn(
+        "_idx", F.floor(F.datediff("week_ending", F.lit("1970-01-03").cast("date")) / 7).cast("long"))
+    per_sku = Window.partitionBy("sku_id").orderBy("_idx")
+    runs = (out_weeks.withColumn("_run", F.col("_idx") - F.row_number().over(per_sku))
+                     .groupBy("sku_id", "_run")
+                     .agg(F.count(F.lit(1)).cast("long").alias("_len"), F.max("week_ending").alias("_end")))
+    per_run = runs.groupBy("sku_id").agg(
+        F.count(F.lit(1)).cast("long").alias("streaks"),
+        F.max("_len").cast("long").alias("longest_streak"),
+        F.sum("_len").cast("long").alias("stockout_weeks"),
+        F.max("_end").alias("last_streak_end"))
+    counted = weeks.select("sku_id").distinct()
+    return (counted.join(skus.select("sku_id", "category"), "sku_id")
+                   .join(per_run, "sku_id", "left")
+                   .select("sku_id", "category",
+                           F.coalesce("stockout_weeks", F.lit(0).cast("long")).alias("stockout_weeks"),
+                           F.coalesce("streaks", F.lit(0).cast("long")).alias("streaks"),
+                           F.coalesce("longest_streak", F.lit(0).cast("long")).alias("longest_streak"),
+                           "last_streak_end"))
+
+
 def demand_variability(sales: DataFrame, skus: DataFrame, weeks: int = 52, as_of=None) -> DataFrame:
     """Mean, population standard deviation and CV of weekly shipped units per SKU.
 

@@ -312,3 +312,21 @@ def test_running_total_matches_plain_window(spark, parts):
                .withColumn("total", F.sum("v").over(Window.partitionBy("g"))))
     cols = ["k", "g", "v", "rank", "running", "total"]
     assert sorted(fast.select(cols).collect()) == sorted(plain.select(cols).collect())
+
+
+def test_stockout_streaks_break_on_missing_weeks(spark):
+    skus = table(spark, SKU_MASTER, [sku("S1"), sku("S2")])
+    sat = dt.date(2025, 1, 4)
+    counts = [0, 0, 5, 0, None, 0, 0, 0]           # week 4 has no count, so it ends a run
+    rows = [{"snapshot_id": f"N{i}", "sku_id": "S1", "week_ending": sat + dt.timedelta(days=7 * i), "units_on_hand": c}
+            for i, c in enumerate(counts)]
+    rows += [{"snapshot_id": "R2", "sku_id": "S1", "week_ending": sat + dt.timedelta(days=14), "units_on_hand": 0},
+             {"snapshot_id": "M1", "sku_id": "S2", "week_ending": sat, "units_on_hand": 4},
+             {"snapshot_id": "X1", "sku_id": "GONE", "week_ending": sat, "units_on_hand": 0}]
+    got = {r.sku_id: r for r in derive.stockout_streaks(table(spark, INVENTORY_SNAPSHOT, rows), skus).collect()}
+    s1 = got["S1"]
+    # The re-posted zero count puts week 2 out of stock too: runs are weeks 0-3 and 5-7.
+    assert (s1.stockout_weeks, s1.streaks, s1.longest_streak) == (7, 2, 4)
+    assert s1.last_streak_end == sat + dt.timedelta(days=49)
+    assert (got["S2"].stockout_weeks, got["S2"].streaks, got["S2"].last_streak_end) == (0, 0, None)
+    assert "GONE" not in got
