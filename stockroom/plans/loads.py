@@ -358,10 +358,11 @@ def incremental_sales_load(spark: SparkSession, extracts: Sequence[DataFrame], t
     """Merge extracts in order into the append-only log ``<target_root>/log``; returns the target.
 
     The log is partitioned by ``merge_id`` and ``kind``: ``kind=accepted``
-    is the target table (minus conflicting keys) and ``kind=conflict`` the
-    conflict table.  Merge ``i`` writes only its own ``merge_id=i`` folder
+    rows (minus conflicting keys) make the target and ``kind=conflict`` rows
+    the conflict table.  Merge ``i`` writes only its own ``merge_id=i`` folder
     and reads only earlier merges, so a retried merge never sees its own
-    partial output and nothing stored is rewritten.
+    partial output and nothing stored is rewritten.  At the end the target and
+    conflict tables are written out once (``compact``).
     """
     log_path = os.path.join(target_root, "log")
     for i, extract in enumerate(extracts):
@@ -370,7 +371,23 @@ def incremental_sales_load(spark: SparkSession, extracts: Sequence[DataFrame], t
             .parquet(os.path.join(log_path, f"{MERGE_ID}={i}")))
     if not extracts:
         return spark.createDataFrame([], SALES_HISTORY.schema)
-    return current_target(spark, log_path)
+    return compact(spark, log_path, target_root)
+
+
+def compact(spark: SparkSession, log_path: str, target_root: str) -> DataFrame:
+    """Write the merged state as plain tables: ``<target_root>/target`` and ``.../conflicts``.
+
+    The target has one row per transaction id whose rows never disagreed; the
+    conflict table holds every distinct row of the other ids.  Both are
+    written once per run from the log and read back.
+    """
+    target_path = os.path.join(target_root, "target")
+    conflict_path = os.path.join(target_root, "conflicts")
+    current_target(spark, log_path).write.mode("overwrite").parquet(target_path)
+    log = spark.read.parquet(log_path)
+    log.where(F.col(KIND) == "conflict").select(*SALES_HISTORY.names).distinct() \
+       .write.mode("overwrite").parquet(conflict_path)
+    return spark.read.parquet(target_path)
 
 
 # --------------------------------------------------------------------------- reports to tables, write-backs, merges

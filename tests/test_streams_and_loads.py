@@ -164,6 +164,20 @@ def test_incremental_merge_is_order_free_and_idempotent(spark, scratch):
     log = spark.read.parquet(os.path.join(scratch, "c", "log"))
     assert sorted(r.transaction_id for r in log.where("kind = 'conflict'").collect()) == ["T1", "T1"]
     assert log.where("merge_id >= 2").count() == 0
+    conflicts = spark.read.parquet(os.path.join(scratch, "c", "conflicts"))
+    assert sorted(r.transaction_id for r in conflicts.collect()) == ["T1", "T1"]
+
+
+def test_returns_merge_rerun_adds_nothing(spark, root, scratch):
+    returns = read_table(spark, root, "return_lines")
+    requests = read_table(spark, root, "return_requests")
+    sales = read_table(spark, root, "sales_history")
+    once = loads.returns_merge(returns, requests, sales)
+    once.write.parquet(os.path.join(scratch, "once"))
+    stored = spark.read.parquet(os.path.join(scratch, "once"))
+    twice = loads.returns_merge(stored, requests, sales)
+    assert twice.count() == stored.count() == stored.select("return_id").distinct().count()
+    assert stored.count() > returns.distinct().count()
 
 
 def test_run_reports_counts_match_each_report(spark, root, scratch):
