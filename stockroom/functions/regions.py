@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sales regions and their member states (50 states and DC); 51 entries in all.
@@ -21,13 +20,6 @@ def region_pairs(mapping: dict[str, str] | None = None) -> list[tuple[str, str]]
     return [(state, region) for region, states in mapping.items() for state in states.split()]
 
 
-def region_map(spark: SparkSession, mapping: dict[str, str] | None = None) -> DataFrame:
-    """``map_state, map_region`` rows, marked for broadcast: the map has a fixed, small size."""
-    pairs = region_pairs(mapping)
-    df = spark.createDataFrame(pairs, "map_state string, map_region string")
-    return F.broadcast(df)
-
-
 def mapped_region(state_col, mapping: dict[str, str] | None = None):
     """A column expression giving the mapped region of a state code, or NULL.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start
 from ..functions.numeric import MONEY, money_sum, percent, rounded_quotient, share_below, unit_sum
 from ..operators.ranking import cumulative_share, share_of_total
-from ..operators.series import densify_months, month_bounds, period_over_period
+from ..operators.series import date_bounds, densify_months, period_over_period
 
 OVERALL = "** OVERALL **"
 
@@ -77,7 +77,7 @@ def revenue_trend(sales: DataFrame, skus: DataFrame, lag_months: int = 12) -> Da
     Months span the earliest to the latest order of the whole sales table;
     categories are the non-NULL categories of the product table, sold or not.
     """
-    bounds = month_bounds(sales, "order_date")
+    bounds = date_bounds(sales, "order_date")
     per_sku = sales_by_month(sales, "sku_id")
     per_cat = (per_sku.join(skus.select("sku_id", "category"), "sku_id")
                       .where(F.col("category").isNotNull())
@@ -222,7 +222,7 @@ def inventory_turns(sales: DataFrame, skus: DataFrame, inventory: DataFrame,
     same sum as costing each line.  ``annual_cogs`` is rounded to cents before
     it is reused; the quotients use the exact, unrounded average stock value.
     """
-    lo, hi = month_bounds(sales, "order_date")
+    lo, hi = date_bounds(sales, "order_date")
     span_days = F.datediff(hi, lo) + F.lit(1)
     units = sales.groupBy("sku_id").agg(unit_sum("units_shipped").alias("_units"))
     stock = inventory.groupBy("sku_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_spine, month_start
 from ..functions.numeric import MONEY, money_sum, percent, unit_sum
 from ..operators.ranking import share_of_total
-from ..operators.series import month_bounds
+from ..operators.series import date_bounds
 from . import reports as R
 
 
@@ -26,7 +26,7 @@ def _located(sales_by_state: DataFrame, locations: DataFrame) -> DataFrame:
 
 def revenue_trend_by_region(sales: DataFrame, locations: DataFrame, lag_months: int = 12) -> DataFrame:
     """Gap-free monthly revenue per sales region with year-over-year change."""
-    bounds = month_bounds(sales, "order_date")
+    bounds = date_bounds(sales, "order_date")
     per_state = R.sales_by_month(sales, "state_code")
     per_region = (_located(per_state, locations).where(F.col("region").isNotNull())
                   .select("region", "order_month", "revenue"))
@@ -38,7 +38,7 @@ def revenue_trend_by_region(sales: DataFrame, locations: DataFrame, lag_months:
 
 def revenue_trend_by_channel(sales: DataFrame, lag_months: int = 12) -> DataFrame:
     """Gap-free monthly revenue per order channel (exact text) with year-over-year change."""
-    bounds = month_bounds(sales, "order_date")
+    bounds = date_bounds(sales, "order_date")
     per_channel = R.sales_by_month(sales, "order_channel").where(F.col("order_channel").isNotNull())
     members = sales.select("order_channel").where(F.col("order_channel").isNotNull()).distinct()
     out = R.trend(per_channel, "order_channel", members, bounds, lag_months)
@@ -59,7 +59,7 @@ def channel_mix(sales: DataFrame) -> DataFrame:
 
 def month_coverage_gaps(sales: DataFrame, skus: DataFrame) -> DataFrame:
     """Category-months of the sales span in which no line of that category was ordered."""
-    lo, hi = month_bounds(sales, "order_date")
+    lo, hi = date_bounds(sales, "order_date")
     covered = (sales.where(F.col("order_date").isNotNull())
                     .select("sku_id", month_start("order_date").alias("month_start")).distinct()
                     .join(skus.select("sku_id", "category"), "sku_id")
