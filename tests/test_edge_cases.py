@@ -330,3 +330,23 @@ def test_stockout_streaks_break_on_missing_weeks(spark):
     assert s1.last_streak_end == sat + dt.timedelta(days=49)
     assert (got["S2"].stockout_weeks, got["S2"].streaks, got["S2"].last_streak_end) == (0, 0, None)
     assert "GONE" not in got
+
+
+def test_rounded_quotient_matches_exact_decimal_rounding(spark):
+    """Brute force: random signed quotients against Python's exact decimal rounding."""
+    import random
+    from decimal import ROUND_HALF_UP, localcontext
+    rnd = random.Random(11)
+    pairs = []
+    for _ in range(400):
+        n = D(rnd.randint(-10**12, 10**12)) / 100
+        d = D(rnd.choice([1, -1]) * rnd.randint(1, 10**9)) / 100
+        pairs.append((n, d))
+    pairs += [(D("0.05"), D("0.10")), (D("-0.05"), D("0.10")), (D("1.00"), D("3.00")), (D("0"), D("7"))]
+    df = spark.createDataFrame(pairs, "n decimal(22,2), d decimal(22,2)")
+    for scale in (0, 2, 4, 6):
+        got = [r[0] for r in df.select(rounded_quotient("n", "d", scale)).collect()]
+        with localcontext() as ctx:
+            ctx.prec = 60
+            want = [(n / d).quantize(D(1).scaleb(-scale), rounding=ROUND_HALF_UP) for n, d in pairs]
+        assert got == want, scale
