@@ -282,3 +282,26 @@ def test_expand_copies_restores_every_copy(spark):
     out = loads.expand_copies(df, "n", chunk=100_000)
     assert out.columns == ["k"]
     assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"a": 3, "c": 250_001}
+
+
+def test_sketch_distinct_counts_stay_close(spark, root):
+    sales = read_table(spark, root, "sales_history")
+    locations = read_table(spark, root, "location_master")
+    from stockroom.plans import scorecards
+    exact = {(r.month_start, r.region): r.active_customers
+             for r in scorecards.approx_active_customers(sales, locations).collect()}
+    sketch = {(r.month_start, r.region): r.active_customers
+              for r in scorecards.approx_active_customers(sales, locations, method="sketch").collect()}
+    assert set(exact) == set(sketch)
+    # HyperLogLog++ at rsd 0.01: within 3% plus one customer for every group.
+    assert all(abs(sketch[k] - exact[k]) <= 0.03 * exact[k] + 1 for k in exact)
+
+
+def test_command_line_runs_a_job(spark, root, scratch, capsys):
+    from stockroom.__main__ import job_names, main
+    assert "abc_classification" in job_names() and "stockout_streaks" in job_names()
+    assert main(["list"]) == 0
+    assert "revenue_trend" in capsys.readouterr().out
+    out = os.path.join(scratch, "reasons")
+    assert main(["return_reasons", root, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.return_reasons(spark, root).count()
