@@ -400,22 +400,30 @@ REPORT_NAMES = ("revenue_trend", "sku_pareto", "customer_concentration", "region
 def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], target_root: str) -> DataFrame:
     """Run the eleven reports and write each to ``<target_root>/<report>``.
 
-    The ABC classification is written once and its stored copy feeds the
-    distribution report.  Returns the rows written per report.
+    The order lines are scanned once for all SKU-grain reports: they are summed
+    to (SKU, month) grain, stored under ``<target_root>/_shared``, and the
+    revenue trend, Pareto, ABC, inventory, fill-rate and return-rate reports
+    read that table.  The customer and state reports read only the two or
+    three columns they need.  The ABC classification is written once and its
+    stored copy feeds the distribution report.  Returns rows written per report.
     """
     sales, skus = tables["sales_history"], tables["sku_master"]
+    shared = os.path.join(target_root, "_shared", "sku_month_sales")
+    R.sku_month_sales(sales).write.mode("overwrite").parquet(shared)
+    by_sku_month = spark.read.parquet(shared)
+    span = R.sales_span_days(sales)
     abc_path = os.path.join(target_root, "abc_classification")
     builders = {
-        "revenue_trend": lambda: R.revenue_trend(sales, skus),
-        "sku_pareto": lambda: R.sku_pareto(sales, skus),
+        "revenue_trend": lambda: R.revenue_trend(by_sku_month, skus),
+        "sku_pareto": lambda: R.sku_pareto(by_sku_month, skus),
         "customer_concentration": lambda: R.customer_concentration(sales, tables["customer_master"]),
         "regional_penetration": lambda: R.regional_penetration(sales, tables["location_master"]),
-        "abc_classification": lambda: R.abc_classification(sales, skus),
+        "abc_classification": lambda: R.abc_classification(by_sku_month, skus),
         "abc_distribution": lambda: R.abc_distribution(spark.read.parquet(abc_path)),
-        "inventory_turns": lambda: R.inventory_turns(sales, skus, tables["inventory_snapshot"]),
-        "fill_rate_by_sku": lambda: R.fill_rate_by_sku(sales, skus),
-        "fill_rate_by_category": lambda: R.fill_rate_by_category(sales, skus),
-        "return_rate_by_category": lambda: R.return_rate_by_category(sales, tables["return_lines"], skus),
+        "inventory_turns": lambda: R.inventory_turns(by_sku_month, skus, tables["inventory_snapshot"], span_days=span),
+        "fill_rate_by_sku": lambda: R.fill_rate_by_sku(by_sku_month, skus),
+        "fill_rate_by_category": lambda: R.fill_rate_by_category(by_sku_month, skus),
+        "return_rate_by_category": lambda: R.return_rate_by_category(by_sku_month, tables["return_lines"], skus),
         "return_reasons": lambda: R.return_reasons(tables["return_lines"]),
     }
     for name in REPORT_NAMES:

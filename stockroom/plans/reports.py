@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
@@ -69,6 +69,20 @@ def sales_by_month(sales: DataFrame, key: str) -> DataFrame:
                  .agg(money_sum("revenue").alias("revenue")))
 
 
+def sku_month_sales(sales: DataFrame) -> DataFrame:
+    """Order lines summed to (SKU, order month): revenue, units ordered and shipped.
+
+    The result has the sales columns the SKU-grain reports read, with
+    ``order_date`` holding the month's first day (NULL for lines without a
+    date), so those reports can run on it instead of on the lines.  Sums of
+    these sums equal sums over the lines.
+    """
+    return sales.groupBy("sku_id", month_start("order_date").alias("order_date")).agg(
+        money_sum("revenue").alias("revenue"),
+        unit_sum("units_ordered").alias("units_ordered"),
+        unit_sum("units_shipped").alias("units_shipped"))
+
+
 # --------------------------------------------------------------------------- reports
 
 def revenue_trend(sales: DataFrame, skus: DataFrame, lag_months: int = 12) -> DataFrame:
@@ -214,16 +228,24 @@ def abc_distribution(abc: DataFrame) -> DataFrame:
                       "pct_of_category_revenue").orderBy(F.col("category").asc_nulls_first(), "abc_class")
 
 
+def sales_span_days(sales: DataFrame) -> Column:
+    """Days from the earliest to the latest order date, inclusive, as a scalar subquery."""
+    lo, hi = date_bounds(sales, "order_date")
+    return F.datediff(hi, lo) + F.lit(1)
+
+
 def inventory_turns(sales: DataFrame, skus: DataFrame, inventory: DataFrame,
-                    days_per_year: int = 365) -> DataFrame:
+                    days_per_year: int = 365, span_days: Column | None = None) -> DataFrame:
     """Annualised cost of goods sold, average stock value, turns and days on hand per SKU.
 
     Units are summed per SKU before they meet the SKU's cost, which gives the
     same sum as costing each line.  ``annual_cogs`` is rounded to cents before
     it is reused; the quotients use the exact, unrounded average stock value.
+    ``span_days`` defaults to the day span of ``sales``; pass it when ``sales``
+    is already aggregated above day grain.
     """
-    lo, hi = date_bounds(sales, "order_date")
-    span_days = F.datediff(hi, lo) + F.lit(1)
+    if span_days is None:
+        span_days = sales_span_days(sales)
     units = sales.groupBy("sku_id").agg(unit_sum("units_shipped").alias("_units"))
     stock = inventory.groupBy("sku_id").agg(
         F.sum("inventory_value").alias("_value_sum"), F.count("inventory_value").alias("_value_n"),

@@ -183,8 +183,11 @@ def test_returns_merge_rerun_adds_nothing(spark, root, scratch):
 def test_run_reports_counts_match_each_report(spark, root, scratch):
     counts = {r.report_name: r.rows_written for r in jobs.run_reports(spark, root, scratch).collect()}
     assert set(counts) == set(loads.REPORT_NAMES)
-    for name in ("abc_classification", "abc_distribution", "revenue_trend", "return_reasons"):
-        assert counts[name] == getattr(jobs, name)(spark, root).count()
+    for name in loads.REPORT_NAMES:
+        direct = getattr(jobs, name)(spark, root)
+        stored = spark.read.parquet(os.path.join(scratch, name))
+        assert counts[name] == direct.count()
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name
 
 
 # ----------------------------------------------------------------------------- approximate counts
