@@ -72,11 +72,17 @@ def month_coverage_gaps(sales: DataFrame, skus: DataFrame) -> DataFrame:
 
 def sku_scorecard(sales: DataFrame, skus: DataFrame, returns: DataFrame, inventory: DataFrame,
                   abc: DataFrame | None = None) -> DataFrame:
-    """One row per SKU: revenue, ABC class, fill rate, return rate and inventory turns."""
-    abc = R.abc_classification(sales, skus) if abc is None else abc
-    fill = R.fill_rate_by_sku(sales, skus).select("sku_id", "fill_rate_pct")
+    """One row per SKU: revenue, ABC class, fill rate, return rate and inventory turns.
+
+    The order lines are summed per SKU once; the ABC, fill-rate and turns
+    parts all read that aggregate, so Spark scans and shuffles the lines once.
+    """
+    per_sku = R.sku_sales(sales)
+    abc = R.abc_classification(per_sku, skus) if abc is None else abc
+    fill = R.fill_rate_by_sku(per_sku, skus).select("sku_id", "fill_rate_pct")
     rets = returns.groupBy("sku_id").agg(money_sum("return_value").alias("return_value"))
-    turns = R.inventory_turns(sales, skus, inventory).select("sku_id", "inventory_turns")
+    turns = R.inventory_turns(per_sku, skus, inventory, span_days=R.sales_span_days(sales)) \
+             .select("sku_id", "inventory_turns")
     out = (abc.select("sku_id", "category", "total_revenue", "abc_class")
               .join(fill, "sku_id", "left").join(rets, "sku_id", "left").join(turns, "sku_id", "left")
               .withColumn("return_value", F.coalesce("return_value", F.lit(0).cast(MONEY))))
@@ -87,10 +93,15 @@ def sku_scorecard(sales: DataFrame, skus: DataFrame, returns: DataFrame, invento
 
 def category_scorecard(sales: DataFrame, skus: DataFrame, returns: DataFrame,
                        abc: DataFrame | None = None) -> DataFrame:
-    """One row per category: SKU counts by ABC class, revenue, fill rate and return rate."""
-    abc = R.abc_classification(sales, skus) if abc is None else abc
+    """One row per category: SKU counts by ABC class, revenue, fill rate and return rate.
+
+    The order lines are summed per SKU once and feed both the classes and the
+    category totals.
+    """
+    sold = R.sku_sales(sales)
+    abc = R.abc_classification(sold, skus) if abc is None else abc
     per_sku = (abc.select("sku_id", "category", "abc_class")
-                  .join(R.sku_sales(sales), "sku_id", "left")
+                  .join(sold, "sku_id", "left")
                   .join(returns.groupBy("sku_id").agg(money_sum("return_value").alias("return_value")),
                         "sku_id", "left"))
     grouped = per_sku.groupBy("category").agg(
