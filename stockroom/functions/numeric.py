@@ -48,7 +48,7 @@ def rounded_quotient(num, den, scale: int, precision: int | None = None) -> Colu
         shifted.cast("double") >= twice.cast("double") * F.lit(_LONG_LIMIT),
         F.raise_error(F.lit("rounded_quotient: quotient exceeds the long range")).cast("long"),
     ).otherwise(F.call_function("div", shifted, twice))
-    signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
+    signed = quotient * F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     value = signed.cast(T.DecimalType(20, 0))
     if scale > 0:
         value = value * F.lit(Decimal(1).scaleb(-scale))
