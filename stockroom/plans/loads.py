@@ -65,7 +65,7 @@ def read_written(spark: SparkSession, path: str, spec: TableSpec | None, fmt: st
     return spark.read.parquet(path)
 
 
-def _count_rows(spark: SparkSession, parts: list[tuple[str, DataFrame]], name_col: str, count_col: str) -> DataFrame:
+def _count_rows(parts: list[tuple[str, DataFrame]], name_col: str, count_col: str) -> DataFrame:
     out = None
     for name, df in parts:
         row = df.agg(F.count(F.lit(1)).cast("long").alias(count_col)).select(F.lit(name).alias(name_col), count_col)
@@ -83,7 +83,7 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str
         guard_not_reading(path, list(tables.values()))
         write_table(df, path, fmt)
     parts = [(name, read_written(spark, os.path.join(root, name), SPECS.get(name), fmt)) for name in tables]
-    return _count_rows(spark, parts, "table_name", "rows_written")
+    return _count_rows(parts, "table_name", "rows_written")
 
 
 def csv_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -432,7 +432,7 @@ def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], target_roo
         guard_not_reading(path, [df])
         df.write.mode("overwrite").parquet(path)
     parts = [(name, spark.read.parquet(os.path.join(target_root, name))) for name in REPORT_NAMES]
-    return _count_rows(spark, parts, "report_name", "rows_written")
+    return _count_rows(parts, "report_name", "rows_written")
 
 
 def sku_class_writeback(skus: DataFrame, abc: DataFrame) -> DataFrame:
