@@ -218,6 +218,12 @@ def stockout_frequency(spark: SparkSession, root: str) -> DataFrame:
     return D.stockout_frequency(snaps, skus)
 
 
+def carrying_cost_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Average stock value and annual carrying cost per product category."""
+    snaps, skus = _t(spark, root, "inventory_snapshot", "sku_master")
+    return D.carrying_cost_by_category(snaps, skus)
+
+
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive out-of-stock weeks per SKU: count, longest and latest end."""
     snaps, skus = _t(spark, root, "inventory_snapshot", "sku_master")

@@ -307,3 +307,24 @@ def inventory_carrying_cost(snapshots: DataFrame, skus: DataFrame, carrying_rate
         rounded_quotient("_sum", "_n", 6, 22).alias("avg_inventory_value"),
         rounded_quotient(F.col("_sum") * number(carrying_rate), "_n", 2, 22).alias("annual_carrying_cost"),
     )
+
+
+def carrying_cost_by_category(snapshots: DataFrame, skus: DataFrame, carrying_rate=Decimal("0.25")) -> DataFrame:
+    """Average stock value and annual carrying cost rolled up per product category.
+
+    Per category of the product table (exact text; NULL is a group): skus,
+    stocked_skus (SKUs with at least one stock value), avg_inventory_value (the
+    sum of the SKUs' average stock values, each rounded to 6 places as
+    ``inventory_carrying_cost`` gives them) and annual_carrying_cost (that sum
+    times the carrying rate, rounded half away from zero to cents).
+    """
+    per_sku = inventory_carrying_cost(snapshots, skus, carrying_rate)
+    per_cat = per_sku.groupBy("category").agg(
+        F.count(F.lit(1)).cast("long").alias("skus"),
+        F.count("avg_inventory_value").cast("long").alias("stocked_skus"),
+        F.sum("avg_inventory_value").cast("decimal(28,6)").alias("avg_inventory_value"))
+    return per_cat.select(
+        "category", "skus", "stocked_skus", "avg_inventory_value",
+        rounded_quotient(F.col("avg_inventory_value") * number(carrying_rate), F.lit(1), 2, 24)
+         .alias("annual_carrying_cost"),
+    ).orderBy(F.col("category").asc_nulls_first())
