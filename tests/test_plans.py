@@ -47,3 +47,22 @@ def test_sales_filters_reach_the_scan(spark, root):
     plan = jobs.trailing_demand(spark, root)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "sales_history" in line and "FileScan" in line]
     assert any("order_date" in line.split("PushedFilters:")[1] for line in scan)
+
+
+def test_hot_group_spreads_over_ranges(spark):
+    """A group holding a third of the rows is split over several tasks by the range shuffle."""
+    from decimal import Decimal as D
+
+    from pyspark.sql import functions as F
+
+    rows = [(f"K{i:05d}", "hot" if i % 3 == 0 else f"g{i % 50}", D(i % 97)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, g string, v decimal(22,2)")
+    parts = 8
+    ranged = df.repartitionByRange(parts, F.col("g").asc_nulls_first(), F.col("v").desc(), F.col("k").asc())
+    hot_per_task = (ranged.where(F.col("g") == "hot").groupBy(F.spark_partition_id().alias("p")).count()
+                          .agg(F.max("count"), F.count(F.lit(1))).first())
+    assert hot_per_task[1] >= 2 and hot_per_task[0] < 2000
+
+    from stockroom.operators.ranking import ranked_running_total
+    ranked = ranked_running_total(df, "v", "k", ["g"], parts=parts).where(F.col("g") == "hot")
+    assert ranked.agg(F.max("rank")).first()[0] == 2000
