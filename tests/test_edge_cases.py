@@ -350,3 +350,25 @@ def test_rounded_quotient_matches_exact_decimal_rounding(spark):
             ctx.prec = 60
             want = [(n / d).quantize(D(1).scaleb(-scale), rounding=ROUND_HALF_UP) for n, d in pairs]
         assert got == want, scale
+
+
+def test_reports_on_empty_facts(spark):
+    from stockroom.plans import segments
+    skus = table(spark, SKU_MASTER, [sku("S1", "A"), sku("S2", None)])
+    customers = table(spark, CUSTOMER_MASTER, [{"customer_id": "C1"}])
+    empty_sales = table(spark, SALES_HISTORY, [])
+    empty_returns = table(spark, RETURN_LINES, [])
+    empty_snaps = table(spark, INVENTORY_SNAPSHOT, [])
+    assert reports.revenue_trend(empty_sales, skus).count() == 0
+    assert reports.sku_pareto(empty_sales, skus).count() == 0
+    assert reports.fill_rate_by_category(empty_sales, skus).count() == 0
+    assert reports.customer_concentration(empty_sales, customers).count() == 0
+    abc = reports.abc_classification(empty_sales, skus).collect()
+    assert {(r.sku_id, r.abc_class, r.cumulative_pct_in_category) for r in abc} == {("S1", "C", None), ("S2", "C", None)}
+    turns = {r.sku_id: r.annual_cogs for r in reports.inventory_turns(empty_sales, skus, empty_snaps).collect()}
+    assert turns == {"S1": D("0.00"), "S2": D("0.00")}
+    top = reports.top_customer_share(empty_sales, customers).first()
+    assert (top.customers, top.top10_revenue, top.top10_pct) == (0, D("0.00"), None)
+    assert reports.return_reasons(empty_returns).count() == 0
+    arche = {r.archetype for r in segments.demand_archetype_clustering(empty_sales, skus).collect()}
+    assert arche == {"inactive"}
