@@ -302,16 +302,22 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
     rows of keys present in the extract are read back, and nothing logged is
     rewritten.  Merging the same extract again appends nothing.
 
-    Plan: the extract's keys select the logged rows to compare (a semi join);
-    row versions are de-duplicated with a map-side combine (a re-sent row
+    Plan: a semi join of the log's key column with the extract's keys tells
+    whether any logged rows need comparing (usually none, as an extract
+    mostly brings new ids); only then are those rows read in full.  Row
+    versions are de-duplicated with a map-side combine (a re-sent row
     collapses before any shuffle), and a window over each key's versions
     decides each row's kind.
     """
     cols = SALES_HISTORY.names
     key = "transaction_id"
     union = extract.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_logged_ok"), F.lit(0).alias("_logged_bad"))
+    keys = extract.select(key).distinct()
+    if log is not None and log.select(key).join(keys, key, "left_semi").isEmpty():
+        # No logged row shares a key with the extract: only the key column was
+        # read to find that out, and the full rows are not needed.
+        log = None
     if log is not None:
-        keys = extract.select(key).distinct()
         logged = log.join(keys, key, "left_semi").select(
             *cols, F.lit(0).alias("_new"),
             (F.col(KIND) == "accepted").cast("int").alias("_logged_ok"),
