@@ -224,6 +224,12 @@ def carrying_cost_by_category(spark: SparkSession, root: str) -> DataFrame:
     return D.carrying_cost_by_category(snaps, skus)
 
 
+def dead_stock(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs holding stock that shipped nothing over the trailing year, with the idle value."""
+    sales, skus, snaps = _t(spark, root, "sales_history", "sku_master", "inventory_snapshot")
+    return D.dead_stock(sales, skus, snaps)
+
+
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive out-of-stock weeks per SKU: count, longest and latest end."""
     snaps, skus = _t(spark, root, "inventory_snapshot", "sku_master")

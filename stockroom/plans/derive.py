@@ -328,3 +328,33 @@ def carrying_cost_by_category(snapshots: DataFrame, skus: DataFrame, carrying_ra
         rounded_quotient(F.col("avg_inventory_value") * number(carrying_rate), F.lit(1), 2, 24)
          .alias("annual_carrying_cost"),
     ).orderBy(F.col("category").asc_nulls_first())
+
+
+def dead_stock(sales: DataFrame, skus: DataFrame, snapshots: DataFrame, as_of=None,
+               days: int = TRAILING_DAYS) -> DataFrame:
+    """SKUs holding stock that shipped nothing over the trailing year.
+
+    A SKU is listed when its latest counted week (greatest week ending with a
+    non-NULL count; ties to the greatest snapshot id) shows units on hand and
+    its trailing units (as ``trailing_demand`` counts them up to ``as_of``)
+    are 0.  Columns: the latest count's week and units, their value at unit
+    cost, the last order date of any of the SKU's lines (NULL if never) and the
+    days from it to ``as_of``.
+    """
+    end = latest_order_date(sales) if as_of is None else F.lit(as_of).cast("date")
+    demand = trailing_demand(sales, skus, as_of=as_of, days=days).select("sku_id", "trailing_units")
+    last_order = sales.groupBy("sku_id").agg(F.max("order_date").alias("last_order_date"))
+    latest = (snapshots.where(F.col("units_on_hand").isNotNull())
+                       .groupBy("sku_id")
+                       .agg(F.max(F.struct("week_ending", "snapshot_id", "units_on_hand")).alias("_last"))
+                       .select("sku_id", "_last.week_ending", "_last.units_on_hand"))
+    idle = (latest.where(F.col("units_on_hand") > 0)
+                  .join(demand.where(F.col("trailing_units") == 0), "sku_id")
+                  .join(skus.select("sku_id", "category", "unit_cost"), "sku_id")
+                  .join(last_order, "sku_id", "left"))
+    return idle.select(
+        "sku_id", "category", "week_ending", "units_on_hand",
+        (F.col("units_on_hand") * F.col("unit_cost")).cast(MONEY).alias("stock_value"),
+        "last_order_date",
+        F.datediff(end, F.col("last_order_date")).alias("days_since_last_order"),
+    ).orderBy(F.col("stock_value").desc_nulls_last(), "sku_id")

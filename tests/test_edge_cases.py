@@ -372,3 +372,26 @@ def test_reports_on_empty_facts(spark):
     assert reports.return_reasons(empty_returns).count() == 0
     arche = {r.archetype for r in segments.demand_archetype_clustering(empty_sales, skus).collect()}
     assert arche == {"inactive"}
+
+
+def test_dead_stock_lists_idle_stock_only(spark):
+    as_of = dt.date(2025, 12, 31)
+    skus = table(spark, SKU_MASTER, [sku("NEVER", cost="2"), sku("OLD", cost="3"), sku("EMPTY", cost="1"),
+                                     sku("BUSY", cost="1")])
+    sales = table(spark, SALES_HISTORY, [
+        sale("T1", "OLD", "1", as_of - dt.timedelta(days=400), shipped=5),
+        sale("T2", "EMPTY", "1", as_of - dt.timedelta(days=400), shipped=5),
+        sale("T3", "BUSY", "1", as_of, shipped=1),
+    ])
+    week = dt.date(2025, 12, 27)
+    snaps = table(spark, INVENTORY_SNAPSHOT, [
+        {"snapshot_id": "A", "sku_id": "NEVER", "week_ending": week, "units_on_hand": 4},
+        {"snapshot_id": "B", "sku_id": "OLD", "week_ending": week - dt.timedelta(days=7), "units_on_hand": 9},
+        {"snapshot_id": "C", "sku_id": "OLD", "week_ending": week, "units_on_hand": 6},
+        {"snapshot_id": "D", "sku_id": "EMPTY", "week_ending": week, "units_on_hand": 0},
+        {"snapshot_id": "E", "sku_id": "BUSY", "week_ending": week, "units_on_hand": 8},
+    ])
+    got = {r.sku_id: r for r in derive.dead_stock(sales, skus, snaps, as_of=as_of).collect()}
+    assert set(got) == {"NEVER", "OLD"}
+    assert (got["OLD"].units_on_hand, got["OLD"].stock_value, got["OLD"].days_since_last_order) == (6, D("18.00"), 400)
+    assert (got["NEVER"].last_order_date, got["NEVER"].days_since_last_order) == (None, None)
