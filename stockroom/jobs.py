@@ -489,7 +489,7 @@ def stream_stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
     output, checkpoint = _stream_folders(spark, "stream_stockout_alerts")
     query = ST.start_stockout_alerts(read_table_stream(spark, root, "inventory_snapshot"), output, checkpoint)
     query.awaitTermination()
-    return spark.read.schema(ST.ALERT_SCHEMA).parquet(output)
+    return ST.current_alerts(spark, output)
 
 
 # --------------------------------------------------------------------------- segments and scores

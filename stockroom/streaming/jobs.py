@@ -100,12 +100,18 @@ def new_alerts(batch: DataFrame, raised: DataFrame | None) -> DataFrame:
     return zero.join(raised.select("sku_id", "week_ending"), ["sku_id", "week_ending"], "left_anti")
 
 
+def updates_path(alerts: str) -> str:
+    return alerts.rstrip("/") + "_updates"
+
+
 def start_stockout_alerts(stream: DataFrame, alerts: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append one alert per SKU and week with a zero count to the table ``alerts``.
 
     Each batch anti-joins its candidates with the alerts already stored, so a
     re-posted week raises nothing and a batch replayed after a restart finds
-    its own alerts stored and adds none.  The alert table is the only state.
+    its own alerts stored and adds none.  A zero count with a smaller snapshot
+    id for a week already alerted is appended to ``<alerts>_updates`` instead
+    (see ``current_alerts``).  The two tables are the only state.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,7 +119,27 @@ def start_stockout_alerts(stream: DataFrame, alerts: str, checkpoint: str, once:
             raised = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
         except AnalysisException:
             raised = None
+        candidates = new_alerts(batch, None)
+        if raised is not None:
+            earlier = (candidates.alias("c").join(raised.alias("r"), ["sku_id", "week_ending"])
+                                 .where(F.col("c.first_snapshot_id") < F.col("r.first_snapshot_id"))
+                                 .select("sku_id", "week_ending", F.col("c.first_snapshot_id").alias("first_snapshot_id")))
+            earlier.write.mode("append").parquet(updates_path(alerts))
         new_alerts(batch, raised).write.mode("append").parquet(alerts)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, once).start()
+
+
+def current_alerts(spark, alerts: str) -> DataFrame:
+    """The alerts with, per SKU and week, the smallest zero-count snapshot id seen so far."""
+    raised = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
+    try:
+        updates = (spark.read.schema(ALERT_SCHEMA).parquet(updates_path(alerts))
+                        .groupBy("sku_id", "week_ending").agg(F.min("first_snapshot_id").alias("_earlier")))
+    except AnalysisException:
+        return raised
+    return (raised.join(updates, ["sku_id", "week_ending"], "left")
+                  .select("sku_id", "week_ending",
+                          F.least("first_snapshot_id", F.coalesce("_earlier", "first_snapshot_id"))
+                           .alias("first_snapshot_id")))

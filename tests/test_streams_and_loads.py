@@ -83,8 +83,10 @@ def test_stockout_alerts_raise_once(spark, scratch):
     rows1 = [{"snapshot_id": "N1", "sku_id": "S1", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 0},
              {"snapshot_id": "N2", "sku_id": "S2", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 3},
              {"snapshot_id": "N3", "sku_id": "S3", "week_ending": dt.date(2025, 1, 4), "units_on_hand": None}]
+    rows1.append({"snapshot_id": "N7", "sku_id": "S5", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 0})
     rows2 = [{"snapshot_id": "N9", "sku_id": "S1", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 0},
-             {"snapshot_id": "N4", "sku_id": "S2", "week_ending": dt.date(2025, 1, 11), "units_on_hand": 0}]
+             {"snapshot_id": "N4", "sku_id": "S2", "week_ending": dt.date(2025, 1, 11), "units_on_hand": 0},
+             {"snapshot_id": "N6", "sku_id": "S5", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 0}]
     watched = os.path.join(scratch, "in", "inventory_snapshot.parquet")
     out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
     for i, rows in enumerate((rows1, rows2)):
@@ -92,8 +94,11 @@ def test_stockout_alerts_raise_once(spark, scratch):
         _stage(os.path.join(scratch, f"b{i}"), watched, i)
         streams.start_stockout_alerts(read_table_stream(spark, os.path.join(scratch, "in"), "inventory_snapshot"),
                                       out, ckpt).awaitTermination()
-    got = sorted((r.sku_id, r.week_ending, r.first_snapshot_id) for r in spark.read.parquet(out).collect())
-    assert got == [("S1", dt.date(2025, 1, 4), "N1"), ("S2", dt.date(2025, 1, 11), "N4")]
+    raised = sorted((r.sku_id, r.week_ending) for r in spark.read.parquet(out).collect())
+    assert raised == [("S1", dt.date(2025, 1, 4)), ("S2", dt.date(2025, 1, 11)), ("S5", dt.date(2025, 1, 4))]
+    got = sorted((r.sku_id, r.week_ending, r.first_snapshot_id) for r in streams.current_alerts(spark, out).collect())
+    assert got == [("S1", dt.date(2025, 1, 4), "N1"), ("S2", dt.date(2025, 1, 11), "N4"),
+                   ("S5", dt.date(2025, 1, 4), "N6")]
 
 
 # ----------------------------------------------------------------------------- loads
