@@ -109,7 +109,7 @@ def robust_distances(rows: DataFrame, scratch: Scratch, core: float = 0.75, step
     apart = sum(((x[i] - F.col(f"m{i}")) ** 2 for i in range(1, SIZE)), (x[0] - F.col("m0")) ** 2)
     for step in range(steps):
         near = used.join(centres, "group").withColumn("d", apart)
-        limits = near.groupBy("group").agg(F.percentile_approx("d", core, 1000).alias("limit"))
+        limits = scratch.store(near.groupBy("group").agg(F.percentile_approx("d", core, 1000).alias("limit")))
         moments = (near.join(limits, "group").filter("d <= limit").groupBy("group")
                    .agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)],
                         *[F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i, j in pairs]))
