@@ -18,6 +18,8 @@ from ..sources.schemas import SALES_HISTORY
 
 TRAILING_DAYS = 364
 DEMAND_FLOOR = Decimal("0.05")
+#: Holds the squares of any 64-bit sums.
+WIDE = "decimal(38,0)"
 
 
 def price_from_margin(skus: DataFrame) -> DataFrame:
@@ -221,8 +223,9 @@ def stockout_frequency(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
     """Weeks counted, weeks with a zero count, and their percentage, per SKU.
 
     Counts collapse to one row per SKU-week first, so a re-posted week counts once.
+    Counts without a week are left out.
     """
-    weeks = (snapshots.where(F.col("units_on_hand").isNotNull())
+    weeks = (snapshots.where(F.col("units_on_hand").isNotNull() & F.col("week_ending").isNotNull())
                       .groupBy("sku_id", "week_ending")
                       .agg(F.max((F.col("units_on_hand") == 0).cast("int")).alias("_out")))
     per_sku = weeks.groupBy("sku_id").agg(
@@ -238,7 +241,7 @@ def stockout_streaks(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
 
     A week is out of stock when any of its non-NULL counts is zero (a re-posted
     week counts once).  Runs are consecutive calendar weeks: a week without a
-    count ends a run.  Per SKU of the product table with counted weeks:
+    count ends a run, and counts without a week are left out.  Per SKU of the product table with counted weeks:
     stockout_weeks, streaks (number of runs), longest_streak and the week
     ending of the latest run's last week.
 
@@ -246,7 +249,7 @@ def stockout_streaks(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
     the difference of a week index and a row number (gaps and islands), a
     window over one SKU's out-of-stock weeks at a time.
     """
-    weeks = (snapshots.where(F.col("units_on_hand").isNotNull())
+    weeks = (snapshots.where(F.col("units_on_hand").isNotNull() & F.col("week_ending").isNotNull())
                       .groupBy("sku_id", "week_ending")
                       .agg(F.max((F.col("units_on_hand") == 0).cast("int")).alias("_out")))
     out_weeks = weeks.where(F.col("_out") == 1).withColumn(
@@ -270,12 +273,12 @@ def stockout_streaks(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
                            "last_streak_end"))
 
 
-def demand_variability(sales: DataFrame, skus: DataFrame, weeks: int = 52, as_of=None) -> DataFrame:
-    """Mean, population standard deviation and CV of weekly shipped units per SKU.
+def weekly_demand_statistics(sales: DataFrame, skus: DataFrame, weeks: int = 52, as_of=None) -> DataFrame:
+    """Mean, population standard deviation and CV of weekly shipped units, and weeks with demand, per SKU.
 
     Weeks are the ``weeks`` Saturday-ending weeks up to the one holding
     ``as_of``; weeks without sales count 0.  Weekly sums and their squares are
-    exact longs, so ``std = sqrt(n·Σu² − (Σu)²) / n`` has a single rounding.
+    exact decimals, so ``std = sqrt(n·Σu² − (Σu)²) / n`` has a single rounding.
     """
     end = latest_order_date(sales) if as_of is None else F.lit(as_of).cast("date")
     last_week = week_ending(end)
@@ -286,15 +289,23 @@ def demand_variability(sales: DataFrame, skus: DataFrame, weeks: int = 52, as_of
                      .agg(unit_sum("units_shipped").alias("_u")))
     per_sku = per_week.groupBy("sku_id").agg(
         F.sum("_u").cast("long").alias("_s1"),
-        F.sum(F.col("_u") * F.col("_u")).cast("long").alias("_s2"))
+        F.sum((F.col("_u").cast("decimal(19,0)") * F.col("_u").cast("decimal(19,0)")).cast(WIDE)).cast(WIDE).alias("_s2"),
+        F.count_if(F.col("_u") > 0).alias("active_weeks"))
     n = F.lit(weeks)
     out = (skus.select("sku_id").join(per_sku, "sku_id", "left")
                .withColumn("_s1", F.coalesce("_s1", F.lit(0)).cast("long"))
-               .withColumn("_s2", F.coalesce("_s2", F.lit(0)).cast("long")))
+               .withColumn("_s2", F.coalesce("_s2", F.lit(0)).cast(WIDE))
+               .withColumn("active_weeks", F.coalesce("active_weeks", F.lit(0))))
     mean = F.col("_s1").cast("double") / F.lit(float(weeks))
-    std = F.sqrt((n * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")) / F.lit(float(weeks))
-    return out.select("sku_id", mean.alias("mean_units"), std.alias("std_units")) \
-              .withColumn("cv", F.when(F.col("mean_units") != 0, F.col("std_units") / F.col("mean_units")))
+    s1 = F.col("_s1").cast("decimal(19,0)")
+    std = F.sqrt(((n * F.col("_s2")).cast(WIDE) - (s1 * s1).cast(WIDE)).cast("double")) / F.lit(float(weeks))
+    return out.select("sku_id", mean.alias("mean_units"), std.alias("std_units"),
+                      F.when(mean != 0, std / mean).alias("cv"), "active_weeks")
+
+
+def demand_variability(sales: DataFrame, skus: DataFrame, weeks: int = 52, as_of=None) -> DataFrame:
+    """Mean, population standard deviation and CV of weekly shipped units per SKU."""
+    return weekly_demand_statistics(sales, skus, weeks, as_of).drop("active_weeks")
 
 
 def inventory_carrying_cost(snapshots: DataFrame, skus: DataFrame, carrying_rate=Decimal("0.25")) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Weeks counted, weeks with a zero count and their percentage per SKU.
 WITH weeks AS (
     SELECT sku_id, week_ending, max(CASE WHEN units_on_hand = 0 THEN 1 ELSE 0 END) AS out_flag
-    FROM inventory_snapshot WHERE units_on_hand IS NOT NULL
+    FROM inventory_snapshot WHERE units_on_hand IS NOT NULL AND week_ending IS NOT NULL
     GROUP BY sku_id, week_ending
 ), per_sku AS (
     SELECT sku_id, count(*) AS weeks_counted, sum(out_flag) AS stockout_weeks FROM weeks GROUP BY sku_id

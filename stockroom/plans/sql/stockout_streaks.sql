@@ -1,7 +1,7 @@
 -- Runs of consecutive out-of-stock weeks per SKU: weeks out, number of runs, longest run, end of the latest run.
 WITH weeks AS (
     SELECT sku_id, week_ending, max(CASE WHEN units_on_hand = 0 THEN 1 ELSE 0 END) AS out_flag
-    FROM inventory_snapshot WHERE units_on_hand IS NOT NULL
+    FROM inventory_snapshot WHERE units_on_hand IS NOT NULL AND week_ending IS NOT NULL
     GROUP BY sku_id, week_ending
 ), out_weeks AS (
     SELECT sku_id, week_ending, CAST(floor(datediff('day', DATE '1970-01-03', week_ending) / 7) AS BIGINT) AS idx

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -91,13 +91,18 @@ def start_category_month_revenue(stream: DataFrame, skus: DataFrame, output: str
 ALERT_SCHEMA = "sku_id string, week_ending date, first_snapshot_id string"
 
 
+def _same_week(left: DataFrame, right: DataFrame) -> Column:
+    """Equal SKU and week, where a missing week equals a missing week."""
+    return left["sku_id"].eqNullSafe(right["sku_id"]) & left["week_ending"].eqNullSafe(right["week_ending"])
+
+
 def new_alerts(batch: DataFrame, raised: DataFrame | None) -> DataFrame:
     """Zero-stock SKU-weeks of a batch that have no alert yet, with their smallest snapshot id."""
     zero = (batch.where(F.col("units_on_hand") == 0)
                  .groupBy("sku_id", "week_ending").agg(F.min("snapshot_id").alias("first_snapshot_id")))
     if raised is None:
         return zero
-    return zero.join(raised.select("sku_id", "week_ending"), ["sku_id", "week_ending"], "left_anti")
+    return zero.join(raised, _same_week(zero, raised), "left_anti")
 
 
 def updates_path(alerts: str) -> str:
@@ -121,9 +126,8 @@ def start_stockout_alerts(stream: DataFrame, alerts: str, checkpoint: str, once:
             raised = None
         candidates = new_alerts(batch, None)
         if raised is not None:
-            earlier = (candidates.alias("c").join(raised.alias("r"), ["sku_id", "week_ending"])
-                                 .where(F.col("c.first_snapshot_id") < F.col("r.first_snapshot_id"))
-                                 .select("sku_id", "week_ending", F.col("c.first_snapshot_id").alias("first_snapshot_id")))
+            earlier = candidates.join(raised, _same_week(candidates, raised)
+                                      & (candidates["first_snapshot_id"] < raised["first_snapshot_id"]), "left_semi")
             earlier.write.mode("append").parquet(updates_path(alerts))
         new_alerts(batch, raised).write.mode("append").parquet(alerts)
 
@@ -136,10 +140,12 @@ def current_alerts(spark, alerts: str) -> DataFrame:
     raised = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
     try:
         updates = (spark.read.schema(ALERT_SCHEMA).parquet(updates_path(alerts))
-                        .groupBy("sku_id", "week_ending").agg(F.min("first_snapshot_id").alias("_earlier")))
+                        .groupBy("sku_id", "week_ending").agg(F.min("first_snapshot_id").alias("_earlier"))
+                        .select(F.col("sku_id").alias("_sku"), F.col("week_ending").alias("_week"), "_earlier"))
     except AnalysisException:
         return raised
-    return (raised.join(updates, ["sku_id", "week_ending"], "left")
+    same = F.col("sku_id").eqNullSafe(F.col("_sku")) & F.col("week_ending").eqNullSafe(F.col("_week"))
+    return (raised.join(updates, same, "left")
                   .select("sku_id", "week_ending",
                           F.least("first_snapshot_id", F.coalesce("_earlier", "first_snapshot_id"))
                            .alias("first_snapshot_id")))
