@@ -414,10 +414,13 @@ def load_csv(spark: SparkSession, root: str, target: str | None = None) -> DataF
     return L.csv_round_trip(spark, _core_tables(spark, root), target)
 
 
-def load_tables(spark: SparkSession, root: str, target: str | None = None, expected=None) -> DataFrame:
-    """Validated full load; writes the clean tables only when no rule is broken, and reports either way."""
+def load_tables(spark: SparkSession, root: str, target: str | None = None, expected=None, strict: bool = False) -> DataFrame:
+    """Validated full load; writes the clean tables only when no rule is broken, and reports either way.
+
+    With ``strict`` a broken rule raises ``LoadRejected``, which holds the report.
+    """
     target = target or work_folder(spark, "load_tables")
-    return L.load_tables(spark, _core_tables(spark, root), target, expected, raise_on_violation=False)
+    return L.load_tables(spark, _core_tables(spark, root), target, expected, raise_on_violation=strict)
 
 
 def quarantine_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -426,6 +429,13 @@ def quarantine_load(spark: SparkSession, root: str, target: str | None = None) -
     return L.quarantine_load(spark, _core_tables(spark, root), target)
 
 
+def quarantine_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The rows that a quarantine load rejects, each with its table and rule."""
+    target = target or work_folder(spark, "quarantine_rejects")
+    L.quarantine_load(spark, _core_tables(spark, root), target)
+    return L.rejected_rows(spark, target)
+
+
 def incremental_sales_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge monthly sales extracts, in month order, into a target keyed by transaction id."""
     target = target or work_folder(spark, "incremental_sales_load")
@@ -448,6 +458,33 @@ def sku_class_writeback(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(path)
 
 
+def sku_master_writeback(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The product table with its ABC and XYZ classes, score and tier filled, written and read back."""
+    target = target or work_folder(spark, "sku_master_writeback")
+    sales, skus, returns, stock = _t(spark, root, "sales_history", "sku_master", "return_lines", "inventory_snapshot")
+    filled = L.fill_columns(
+        skus, "sku_id", SG.tier_recommendation(sales, skus).select("sku_id", "abc_class", "tier_recommendation"),
+        SG.xyz_classification(sales, skus).select("sku_id", "xyz_class"),
+        SG.composite_score(sales, skus, returns, stock).select("sku_id", "composite_score"))
+    return _stored(spark, filled, os.path.join(target, "sku_master"))
+
+
+def customer_master_writeback(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The customer table with its RFM segments and churn probabilities filled, written and read back."""
+    target = target or work_folder(spark, "customer_master_writeback")
+    sales, customers, returns = _t(spark, root, "sales_history", "customer_master", "return_lines")
+    filled = L.fill_columns(
+        customers, "customer_id", SG.rfm_segmentation(sales, customers).select("customer_id", "rfm_segment"),
+        SG.churn_probability(sales, customers, returns).select("customer_id", "churn_probability"))
+    return _stored(spark, filled, os.path.join(target, "customer_master"))
+
+
+def _stored(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    L.guard_not_reading(path, [table])
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def returns_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The returns fact with newly valued return requests merged in by return id."""
     target = target or work_folder(spark, "returns_merge")
@@ -460,33 +497,40 @@ def returns_merge(spark: SparkSession, root: str, target: str | None = None) ->
 # --------------------------------------------------------------------------- streams
 #
 # Each stream job runs its query over every file present (an ``availableNow``
-# trigger), waits for it, and returns the output table read back.
+# trigger), waits for it, and returns the output table read back.  With a
+# ``target`` the job keeps its table and progress there, so the next run goes on
+# where this one stopped; without one it starts afresh.
 
-def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+def _stream_folders(spark: SparkSession, job: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:
     base = work_folder(spark, job)
+    if target:
+        return target, checkpoint or target.rstrip("/") + "_checkpoint"
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
-def stream_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
+def stream_sales_dedup(spark: SparkSession, root: str, target: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
     """Order lines ingested as a stream, each transaction id kept once."""
-    output, checkpoint = _stream_folders(spark, "stream_sales_dedup")
+    output, checkpoint = _stream_folders(spark, "stream_sales_dedup", target, checkpoint)
     query = ST.start_sales_dedup(read_table_stream(spark, root, "sales_history"), output, checkpoint)
     query.awaitTermination()
     return spark.read.schema(SALES_HISTORY.schema).parquet(output)
 
 
-def stream_category_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_category_month_revenue(spark: SparkSession, root: str, target: str | None = None,
+                                  checkpoint: str | None = None) -> DataFrame:
     """Revenue, units and lines per category and month, kept current from the order-line stream."""
-    output, checkpoint = _stream_folders(spark, "stream_category_month_revenue")
+    output, checkpoint = _stream_folders(spark, "stream_category_month_revenue", target, checkpoint)
     (skus,) = _t(spark, root, "sku_master")
     query = ST.start_category_month_revenue(read_table_stream(spark, root, "sales_history"), skus, output, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(output).select("category", "month_start", "revenue", "units_shipped", "lines")
 
 
-def stream_stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_stockout_alerts(spark: SparkSession, root: str, target: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
     """One alert per SKU and week whose stock count shows zero units."""
-    output, checkpoint = _stream_folders(spark, "stream_stockout_alerts")
+    output, checkpoint = _stream_folders(spark, "stream_stockout_alerts", target, checkpoint)
     query = ST.start_stockout_alerts(read_table_stream(spark, root, "inventory_snapshot"), output, checkpoint)
     query.awaitTermination()
     return ST.current_alerts(spark, output)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..functions.flags import flag
 from ..functions.regions import mapped_region
+from ..session import checkpoint_root
 from ..sources.csv import read_csv, write_csv
 from ..sources.schemas import CORE_TABLES, SALES_HISTORY, SPECS, TableSpec
 from ..sources.tables import conform
@@ -26,6 +28,7 @@ from . import reports as R
 from .derive import value_returns
 from .integrity import constraint_rules
 
+
 class LoadRejected(RuntimeError):
     """Raised when a load finds rule violations; ``report`` holds the counts per table."""
 
@@ -192,28 +195,22 @@ def load_tables(spark: SparkSession, sources: Mapping[str, DataFrame], target_ro
 
 # --------------------------------------------------------------------------- quarantine load
 
-COPY_CHUNK = 100_000
+REJECTS = "rejects"
 
 
-def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Turn each row with a count ``n`` back into ``n`` identical rows.
 
-    A row counted millions of times is first split into chunks of at most
-    ``chunk`` copies, and the chunks are spread round-robin over the tasks
-    before they are expanded, so no task writes more than ``chunk`` copies of
-    one row at a time.
+    Counts are split into chunks of at most ``chunk`` copies, and the chunks are
+    spread over the tasks before they are expanded, so a row that occurs millions
+    of times is written by many tasks.
     """
     n = F.col(count_col).cast("long")
-    pieces = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
-    chunks = (df.where(n > 0)
-                .select("*", F.explode(pieces).alias("_chunk"))
-                .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)))
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(chunk).cast("long")))
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    big = chunks.where(n > chunk).repartition(spread)
-    small = chunks.where(n <= chunk)
-    return (small.unionByName(big)
-                 .select("*", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int"))).alias("_one"))
-                 .drop("_one", "_chunk", "_size", count_col))
+    return (df.where(n > 0).select("*", starts.alias("_start")).repartition(spread)
+              .select("*", F.explode(F.array_repeat(F.lit(1), F.least(F.lit(chunk), n - F.col("_start")).cast("int"))).alias("_one"))
+              .drop("_one", "_start", count_col))
 
 
 def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], target_root: str) -> DataFrame:
@@ -222,14 +219,13 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     Each row gets the first rule it breaks: ``not_null``, ``length``,
     ``primary_key`` (its key has another, different surviving row),
     ``duplicate`` (an identical copy is kept instead) or ``foreign_key`` (no
-    accepted parent).  Each table is written once, partitioned by ``rule``:
-    ``<target>/<table>/rule=accepted`` is the loaded table and the other
-    partitions form its reject table.  Parents are written first and their
-    accepted partition is read back for the children's key checks.  Returns
-    rows per table and rule.
+    accepted parent).  Accepted rows are written to ``<target>/<table>`` and the
+    others to ``<target>/rejects/<table>``, partitioned by ``rule``.  Parents are
+    written first and read back for the children's key checks.  Returns rows per
+    table and rule.
     """
-    accepted_paths: dict[str, str] = {}
-    written = []
+    checkpoint_root(spark)
+    out = None
     for spec in CORE_TABLES:
         df = conform(sources[spec.name], spec)
         cols = spec.names
@@ -241,46 +237,49 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
         for c in spec.text_columns:
             cond = F.coalesce(F.length(c.name) > c.length, F.lit(False))
             too_long = cond if too_long is None else too_long | cond
-        ruled = df.withColumn("_rule", F.when(not_null, F.lit("not_null")).when(too_long, F.lit("length")))
-        early = ruled.where(F.col("_rule").isNotNull()).select(*cols, "_rule")
 
         # Row versions with their copy counts (copies collapse in the map-side
         # combine, so a row repeated millions of times costs one row), then a
         # window over each key's versions.
-        versions = (ruled.where(F.col("_rule").isNull()).drop("_rule")
-                         .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                         .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(spec.key))))
+        counted = (df.withColumn("_rule", F.when(not_null, F.lit("not_null")).when(too_long, F.lit("length")))
+                     .groupBy(*cols, "_rule").agg(F.count(F.lit(1)).alias("_copies")))
+        early = counted.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("rule"), F.col("_copies").alias("_n"))
+        versions = (counted.where(F.col("_rule").isNull())
+                           .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(spec.key))))
         orphan = F.lit(False)
         for i, fk in enumerate(spec.foreign_keys):
-            parent_spec = SPECS[fk.parent]
-            parent = (spark.read.schema(parent_spec.schema.add("rule", T.StringType())).parquet(accepted_paths[fk.parent])
-                           .where(F.col("rule") == "accepted").select(parent_spec.key))
+            parent = (spark.read.schema(SPECS[fk.parent].schema).parquet(os.path.join(target_root, fk.parent))
+                           .select(SPECS[fk.parent].key))
             versions = _marked(versions, parent, fk.column, f"_has_parent{i}")
             orphan = orphan | ~F.col(f"_has_parent{i}")
-        clash = F.col("_versions") > 1
         # Rows per version and rule: every copy of a clashing key breaks the
         # key rule; otherwise all copies but one are duplicates and the one left
         # is accepted unless a parent is missing.
-        outcomes = F.when(clash, F.array(F.struct(F.lit("primary_key").alias("rule"), F.col("_copies").alias("n")))) \
+        outcomes = F.when(F.col("_versions") > 1, F.array(F.struct(F.lit("primary_key").alias("rule"), F.col("_copies").alias("n")))) \
             .otherwise(F.array(
                 F.struct(F.lit("duplicate").alias("rule"), (F.col("_copies") - 1).alias("n")),
                 F.struct(F.when(orphan, F.lit("foreign_key")).otherwise(F.lit("accepted")).alias("rule"),
                          F.lit(1).cast("long").alias("n"))))
-        counted = (versions.select(*cols, F.explode(outcomes).alias("_o"))
-                           .where(F.col("_o.n") > 0)
-                           .select(*cols, F.col("_o.rule").alias("_rule"), F.col("_o.n").alias("_n")))
-        expanded = expand_copies(counted, "_n")
-        every = early.unionByName(expanded).withColumnRenamed("_rule", "rule")
-        path = os.path.join(target_root, spec.name)
-        guard_not_reading(path, [df])
-        every.write.mode("overwrite").partitionBy("rule").parquet(path)
-        accepted_paths[spec.name] = path
-        written.append((spec.name, path))
+        settled = (versions.select(*cols, F.explode(outcomes).alias("_o")).where(F.col("_o.n") > 0)
+                           .select(*cols, F.col("_o.rule").alias("rule"), F.col("_o.n").alias("_n"))
+                           .unionByName(early).checkpoint())
+        kept, rejected = (os.path.join(target_root, *parts, spec.name) for parts in ((), (REJECTS,)))
+        for path in (kept, rejected):
+            guard_not_reading(path, [df])
+        settled.where(F.col("rule") == "accepted").select(*cols).write.mode("overwrite").parquet(kept)
+        expand_copies(settled.where(F.col("rule") != "accepted"), "_n").write.mode("overwrite").partitionBy("rule").parquet(rejected)
+        part = settled.groupBy("rule").agg(F.sum("_n").cast("long").alias("rows")).select(F.lit(spec.name).alias("table_name"), "rule", "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
 
+def rejected_rows(spark: SparkSession, target_root: str) -> DataFrame:
+    """The rejects of a quarantine load below ``target_root``: table, rule, and the row as read, as one JSON object."""
     out = None
-    for name, path in written:
-        part = (spark.read.parquet(path).groupBy("rule").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                     .select(F.lit(name).alias("table_name"), "rule", "rows"))
+    for spec in CORE_TABLES:
+        rows = spark.read.schema(spec.schema.add("rule", T.StringType())).parquet(os.path.join(target_root, REJECTS, spec.name))
+        part = rows.select(F.lit(spec.name).alias("table_name"), "rule",
+                           F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -291,6 +290,12 @@ MERGE_ID = "merge_id"
 KIND = "kind"
 
 
+def _with_keys(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """Logged rows whose transaction id is among ``keys``; a missing id equals a missing id."""
+    keys = keys.select(F.col("transaction_id").alias("_key"))
+    return log.join(keys, log["transaction_id"].eqNullSafe(keys["_key"]), "left_semi")
+
+
 def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
     """Rows that merging one extract appends to the keyed sales log, with their ``kind``.
 
@@ -313,12 +318,12 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
     key = "transaction_id"
     union = extract.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_logged_ok"), F.lit(0).alias("_logged_bad"))
     keys = extract.select(key).distinct()
-    if log is not None and log.select(key).join(keys, key, "left_semi").isEmpty():
+    if log is not None and _with_keys(log.select(key), keys).isEmpty():
         # No logged row shares a key with the extract: only the key column was
         # read to find that out, and the full rows are not needed.
         log = None
     if log is not None:
-        logged = log.join(keys, key, "left_semi").select(
+        logged = _with_keys(log, keys).select(
             *cols, F.lit(0).alias("_new"),
             (F.col(KIND) == "accepted").cast("int").alias("_logged_ok"),
             (F.col(KIND) == "conflict").cast("int").alias("_logged_bad"))
@@ -338,11 +343,13 @@ def month_extracts(sales: DataFrame) -> list[DataFrame]:
     """Stand-in extracts: one per calendar month of order date, NULL dates last.
 
     Only the list of months (bounded by the calendar) reaches the driver; each
-    extract is a filter that Parquet can prune by its date statistics.
+    extract is a range of dates that reaches the scan, where Parquet's statistics
+    skip the files and row groups of other months.
     """
     months = [r[0] for r in sales.select(F.trunc("order_date", "month").alias("m")).where(F.col("m").isNotNull())
               .distinct().orderBy("m").collect()]
-    parts = [sales.where(F.trunc("order_date", "month") == F.lit(m)) for m in months]
+    day = F.col("order_date")
+    parts = [sales.where((day >= F.lit(m)) & (day < F.lit((m + timedelta(days=31)).replace(day=1)))) for m in months]
     parts.append(sales.where(F.col("order_date").isNull()))
     return parts
 
@@ -356,8 +363,8 @@ def current_target(spark: SparkSession, log_path: str) -> DataFrame:
     """The merged target: accepted rows whose key never conflicted, one per transaction id."""
     log = spark.read.parquet(log_path)
     accepted = log.where(F.col(KIND) == "accepted").select(*SALES_HISTORY.names)
-    conflicting = log.where(F.col(KIND) == "conflict").select("transaction_id")
-    return accepted.join(conflicting, "transaction_id", "left_anti")
+    conflicting = log.where(F.col(KIND) == "conflict").select(F.col("transaction_id").alias("_key"))
+    return accepted.join(conflicting, accepted["transaction_id"].eqNullSafe(conflicting["_key"]), "left_anti")
 
 
 def incremental_sales_load(spark: SparkSession, extracts: Sequence[DataFrame], target_root: str) -> DataFrame:
@@ -449,6 +456,20 @@ def sku_class_writeback(skus: DataFrame, abc: DataFrame) -> DataFrame:
                           for c in skus.columns])
 
 
+def fill_columns(table: DataFrame, key: str, *computed: DataFrame) -> DataFrame:
+    """``table`` with the columns that ``computed`` tables have for the same ``key``; all else unchanged.
+
+    What the columns held before is replaced, by NULL where there is no new value.
+    """
+    new, out = {}, table
+    for i, df in enumerate(computed):
+        names = [c for c in df.columns if c != key]
+        new |= {c: F.col(f"_new_{c}").cast(table.schema[c].dataType).alias(c) for c in names}
+        out = out.join(df.select(F.col(key).alias(f"_key{i}"), *[F.col(c).alias(f"_new_{c}") for c in names]),
+                       F.col(key) == F.col(f"_key{i}"), "left")
+    return out.select([new.get(c, F.col(c)) for c in table.columns])
+
+
 def returns_merge(returns: DataFrame, requests: DataFrame, sales: DataFrame) -> DataFrame:
     """The returns fact with newly valued requests merged in by ``return_id``.
 

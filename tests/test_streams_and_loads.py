@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom import jobs
-from stockroom.plans import loads, segments
+from stockroom.plans import derive, loads, segments
 from stockroom.sources.csv import load_csv
-from stockroom.sources.schemas import CORE_TABLES, SALES_HISTORY, SKU_MASTER
+from stockroom.sources.schemas import (CORE_TABLES, CUSTOMER_MASTER, INVENTORY_SNAPSHOT, RETURN_LINES,
+                                       SALES_HISTORY, SKU_MASTER)
 from stockroom.sources.tables import read_table, read_tables
 from stockroom.streaming import jobs as streams
 from stockroom.streaming.sources import read_table_stream
@@ -79,7 +80,6 @@ def test_category_month_stream_restart_counts_once(spark, root, scratch):
 
 
 def test_stockout_alerts_raise_once(spark, scratch):
-    from stockroom.sources.schemas import INVENTORY_SNAPSHOT
     rows1 = [{"snapshot_id": "N1", "sku_id": "S1", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 0},
              {"snapshot_id": "N2", "sku_id": "S2", "week_ending": dt.date(2025, 1, 4), "units_on_hand": 3},
              {"snapshot_id": "N3", "sku_id": "S3", "week_ending": dt.date(2025, 1, 4), "units_on_hand": None}]
@@ -239,22 +239,42 @@ def test_rfm_scores_and_segments(spark, root):
     assert top.m_score == 5
 
 
-def test_churn_ranks_held_out_buyers_lower(spark, root):
-    """Held-out check: scored half a year before the end, later buyers should score lower."""
-    sales = read_table(spark, root, "sales_history")
-    customers = read_table(spark, root, "customer_master")
-    returns = read_table(spark, root, "return_lines")
-    end = sales.agg(F.max("order_date")).first()[0]
-    cut = end - dt.timedelta(days=182)
-    scored = {r.customer_id: float(r.churn_probability)
-              for r in segments.churn_probability(sales, customers, returns, as_of=cut).collect()}
-    later = {r[0] for r in sales.where(F.col("order_date") > F.lit(cut)).select("customer_id").distinct().collect()}
-    stayed = [p for c, p in scored.items() if c in later]
-    left = [p for c, p in scored.items() if c not in later]
-    assert all(0.0 <= p <= 1.0 for p in scored.values())
-    if stayed and left:
-        pairs = sum((a < b) + 0.5 * (a == b) for a in stayed for b in left)
-        assert pairs / (len(stayed) * len(left)) > 0.5
+def test_one_time_buyers_never_score_high(spark):
+    """Six of ten customers ordered once: they get the lowest frequency, and none is a champion."""
+    day = dt.date(2025, 6, 1)
+    rows = [sale(f"T{c}-{i}", "S1", str(10 + c), day + dt.timedelta(days=i), cust=f"C{c}")
+            for c in range(10) for i in range(1 if c < 6 else c)]
+    customers = table(spark, CUSTOMER_MASTER, [{"customer_id": f"C{c}"} for c in range(10)])
+    got = {r.customer_id: r for r in segments.rfm_segmentation(table(spark, SALES_HISTORY, rows), customers).collect()}
+    assert {got[f"C{c}"].f_score for c in range(6)} == {1}
+    assert "Champions" not in {got[f"C{c}"].rfm_segment for c in range(6)}
+    assert got["C9"].f_score == 5
+
+
+def test_churn_tells_known_leavers(spark):
+    """Made-up customers buy every 5 to 14 days; every fourth one stopped 60 to 150 days before the end."""
+    end = dt.date(2025, 12, 31)
+    rows, left = [], {}
+    for c in range(40):
+        left[f"C{c}"] = c % 4 == 0
+        stop = end - dt.timedelta(days=60 + 10 * (c // 4) if c % 4 == 0 else c % 5)
+        rows += [sale(f"T{c}-{i}", "S1", "10", stop - dt.timedelta(days=i * (5 + c % 10)), cust=f"C{c}") for i in range(20)]
+    customers = table(spark, CUSTOMER_MASTER, [{"customer_id": c} for c in left])
+    scored = segments.churn_probability(table(spark, SALES_HISTORY, rows), customers, table(spark, RETURN_LINES, []),
+                                        as_of=end, period_days=50)
+    p = {r.customer_id: float(r.churn_probability) for r in scored.collect()}
+    assert min(p[c] for c in left if left[c]) > max(p[c] for c in left if not left[c])
+    assert sum((p[c] - left[c]) ** 2 for c in left) < sum((0.25 - left[c]) ** 2 for c in left)
+
+
+def test_churn_is_low_where_everyone_stayed(spark, root):
+    """Scored half a year before the end of a history in which every customer bought again."""
+    sales, customers, returns = (read_table(spark, root, n) for n in ("sales_history", "customer_master", "return_lines"))
+    cut = sales.agg(F.max("order_date")).first()[0] - dt.timedelta(days=182)
+    later = sales.where(F.col("order_date") > F.lit(cut)).select("customer_id").distinct()
+    scored = segments.churn_probability(sales, customers, returns, as_of=cut)
+    stayed = scored.where("days_since_last_order IS NOT NULL").join(later, "customer_id")
+    assert stayed.agg(F.avg("churn_probability")).first()[0] < 0.1
 
 
 def test_archetypes_recover_separated_groups(spark):
@@ -313,3 +333,94 @@ def test_command_line_runs_a_job(spark, root, scratch, capsys):
     out = os.path.join(scratch, "reasons")
     assert main(["return_reasons", root, "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.return_reasons(spark, root).count()
+
+
+# ----------------------------------------------------------------------------- missing keys, addresses and reruns
+
+def test_streams_read_folder_tables_by_uri(spark, root, scratch):
+    """A table kept as a folder gives the same rows by path and by URI; a missing one raises."""
+    for name in ("sales_history", "sku_master", "inventory_snapshot"):
+        read_table(spark, root, name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.stream_sales_dedup, jobs.stream_category_month_revenue, jobs.stream_stockout_alerts):
+        counts = {job(spark, folder).count() for folder in (scratch, f"file://{scratch}")}
+        assert len(counts) == 1 and counts.pop() > 0
+    with pytest.raises(FileNotFoundError):
+        read_table_stream(spark, f"file://{scratch}", "customer_master")
+
+
+def test_stream_job_goes_on_in_its_target(spark, scratch):
+    """A second run reads only the new files; a zero count without a week raises one alert in all."""
+    watched, target = os.path.join(scratch, "in", "inventory_snapshot.parquet"), os.path.join(scratch, "alerts")
+    week = dt.date(2025, 1, 4)
+    for i, rows in enumerate(([("N2", None), ("N3", week)], [("N1", None), ("N4", week)])):
+        counts = [{"snapshot_id": n, "sku_id": "S1", "week_ending": w, "units_on_hand": 0} for n, w in rows]
+        table(spark, INVENTORY_SNAPSHOT, counts).write.parquet(os.path.join(scratch, f"b{i}"))
+        _stage(os.path.join(scratch, f"b{i}"), watched, i)
+        got = jobs.stream_stockout_alerts(spark, os.path.join(scratch, "in"), target=target)
+    assert sorted((str(r.week_ending), r.first_snapshot_id) for r in got.collect()) == [("2025-01-04", "N3"), ("None", "N1")]
+
+
+def test_counts_without_a_week_are_no_weeks(spark):
+    rows = [{"snapshot_id": f"N{i}", "sku_id": "S1", "week_ending": w, "units_on_hand": 0}
+            for i, w in enumerate((dt.date(2025, 1, 4), None))]
+    stock, skus = table(spark, INVENTORY_SNAPSHOT, rows), table(spark, SKU_MASTER, [sku("S1")])
+    assert derive.stockout_frequency(stock, skus).first().weeks_counted == 1
+    streaks = derive.stockout_streaks(stock, skus).first()
+    assert (streaks.streaks, streaks.stockout_weeks) == (1, 1)
+
+
+def test_merging_missing_ids_again_changes_nothing(spark, scratch):
+    extract = table(spark, SALES_HISTORY, [sale(None, "S1", "10"), sale("T1", "S1", "20")])
+    once = loads.incremental_sales_load(spark, [extract], os.path.join(scratch, "a")).count()
+    assert loads.incremental_sales_load(spark, [extract, extract], os.path.join(scratch, "b")).count() == once == 2
+
+
+def test_month_extracts_reach_the_scan(spark, root):
+    extract = loads.month_extracts(read_table(spark, root, "sales_history"))[0]
+    plan = extract._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_date" in plan and "LessThan(order_date" in plan
+
+
+def test_demand_of_billions_of_units(spark):
+    day = dt.date(2025, 6, 3)
+    lines = [sale(f"T{i}", "S1", "1", day - dt.timedelta(days=7 * i), shipped=2_000_000_000) for i in range(2)]
+    lines += [sale(f"U{i}", "S1", "1", day, shipped=2_000_000_000) for i in range(3)]
+    got = derive.demand_variability(table(spark, SALES_HISTORY, lines), table(spark, SKU_MASTER, [sku("S1")])).first()
+    assert got.mean_units == 1e10 / 52 and got.std_units > got.mean_units
+
+
+def test_very_erratic_parts_keep_their_distance(spark):
+    """One part sells in 5 of 52 weeks, one in a single week: their variation of 3 and 7 isn't levelled."""
+    day = dt.date(2025, 12, 27)
+    lines = [sale(f"A{i}", "S1", "1", day - dt.timedelta(days=70 * i), shipped=10) for i in range(5)] + [sale("B", "S2", "1", day, shipped=10)]
+    skus = table(spark, SKU_MASTER, [sku("S1"), sku("S2")])
+    got = {r.sku_id: r.cv for r in segments.demand_features(table(spark, SALES_HISTORY, lines), skus).collect()}
+    assert 3 < got["S1"] < 3.1 and 7.1 < got["S2"] < 7.2
+
+
+def test_quarantine_keeps_accepted_and_rejected_rows_apart(spark, scratch):
+    tables = {s.name: table(spark, s, []) for s in CORE_TABLES}
+    tables["sku_master"] = table(spark, SKU_MASTER, [sku("S1"), sku("S1"), sku("S2"), sku(None)])
+    for _ in range(2):  # a rerun gives identical tables
+        counts = {(r.table_name, r.rule): r["rows"] for r in loads.quarantine_load(spark, tables, scratch).collect()}
+        assert counts == {("sku_master", "accepted"): 2, ("sku_master", "duplicate"): 1, ("sku_master", "not_null"): 1}
+        assert sorted(r.sku_id for r in spark.read.parquet(os.path.join(scratch, "sku_master")).collect()) == ["S1", "S2"]
+        rejects = {r.rule: r.row for r in loads.rejected_rows(spark, scratch).collect()}
+        assert set(rejects) == {"duplicate", "not_null"}
+        assert rejects["duplicate"].startswith('{"sku_id":"S1","category":') and '"sku_id":null' in rejects["not_null"]
+
+
+def test_computed_columns_are_stored(spark, root, scratch):
+    for job, name, key, new in (
+            (jobs.sku_master_writeback, "sku_master", "sku_id", ["abc_class", "xyz_class", "composite_score", "tier_recommendation"]),
+            (jobs.customer_master_writeback, "customer_master", "customer_id", ["rfm_segment", "churn_probability"])):
+        before, after = read_table(spark, root, name), job(spark, root, target=scratch)
+        assert after.schema == before.schema
+        assert after.drop(*new).exceptAll(before.drop(*new)).isEmpty() and after.count() == before.count()
+        assert after.where(" OR ".join(f"{c} IS NULL" for c in new)).isEmpty()
+
+
+def test_refused_load_exits_with_an_error(spark, root, scratch):
+    from stockroom.__main__ import main
+    assert main(["load_tables", os.path.join(os.path.dirname(root), "odd"), "--target", os.path.join(scratch, "t")]) == 1
+    assert not os.path.exists(os.path.join(scratch, "t"))
