@@ -147,7 +147,7 @@ def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 1, id_col: st
     block = _block(id_col, seed)
     plan, _ = mix_plan(docs, scratch, block, shards, seed, text_col, source_col)
     plan = plan.select("_source", "_block", F.posexplode("shards").alias("_time", "_shard"))
-    taken = docs.join(plan, docs[source_col].eqNullSafe(F.col("_source")) & (block == F.col("_block")))
-    order = F.xxhash64(docs[id_col], F.col("_time"), F.lit(seed))
-    return (taken.repartition(shards, "_shard").sortWithinPartitions("_shard", order)
+    taken = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]) & (block == plan["_block"]))
+    order = F.xxhash64(docs[id_col], plan["_time"], F.lit(seed))
+    return (taken.repartition(shards, plan["_shard"]).sortWithinPartitions(plan["_shard"], order)
                  .select(*[docs[c] for c in docs.columns]))

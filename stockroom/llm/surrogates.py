@@ -204,4 +204,4 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
         return pd.Series(list(map(one, text, moved)), dtype=object)
 
     out = docs.join(moved, docs[id_col].eqNullSafe(moved["_id"]), "left")
-    return out.select(*[renew(docs[c], F.col("_moved")).alias(c) if c == text_col else docs[c] for c in docs.columns])
+    return out.select(*[renew(docs[c], moved["_moved"]).alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -171,7 +171,8 @@ def exchange(table: np.ndarray, classes: np.ndarray, n_classes: int, may_move: n
         gain = (h(rest + after[:, None, :]) - h(rest)).sum(axis=2) + (h(rest + before[:, :, None]) - h(rest)).sum(axis=1)
         inner = rest[:, every, every]
         gain += h(inner + after + before + same[:, None]) + h(inner) - h(inner + after) - h(inner + before)
-        for total, n in ((rest.sum(axis=2), after.sum(axis=1) + same), (rest.sum(axis=1), before.sum(axis=1) + same)):
+        # The words around a unit keep their own counts wherever it goes.
+        for total, n in ((rest.sum(axis=2) + before, after.sum(axis=1) + same), (rest.sum(axis=1) + after, before.sum(axis=1) + same)):
             gain -= h(total + n[:, None]) - h(total)
         best = gain.argmax(axis=1)
         moved[own] = np.where(gain[row, best] > gain[row, old] + 1e-6, best, old)
@@ -210,9 +211,9 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
         parts[UNITS + r.g] = r.n
     for word, count in zip(words.words[:UNITS], words.counts[:UNITS].tolist()):
         parts[group_of(word)] -= count + 1
-    used = table[:, n_classes:2 * n_classes].sum(axis=1)
-    in_class = np.bincount(classes, weights=used + 1, minlength=n_classes)
-    word_logs = np.log10((used + 1) / in_class[classes])
+    used = table[:, n_classes:2 * n_classes].sum(axis=1) + np.where(np.arange(size) < UNITS, 1e-9, 0.05)  # groups may be new
+    in_class = np.bincount(classes, weights=used, minlength=n_classes)
+    word_logs = np.log10(used / in_class[classes])
     word_logs[UNITS:] -= np.log10(parts[UNITS:] + 1)
     pairs = class_bigrams(table, classes, n_classes)
     shares = (pairs.sum(axis=0) + 1) / (pairs.sum() + n_classes)
