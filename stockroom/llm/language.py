@@ -64,16 +64,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def train(features: np.ndarray, labels: np.ndarray, n_labels: int, size: int = 16, epochs: int = 40, batch: int = 64,
+def train(features: np.ndarray, labels: np.ndarray, used: np.ndarray, n_labels: int, size: int = 16, epochs: int = 40, batch: int = 64,
           rate: float = 20.0, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings times output layer, and its bias, after gradient descent over the sample in small batches."""
+    """Embeddings times output layer, and its bias, after gradient descent over the ``used`` rows in small batches."""
     draw = np.random.default_rng(seed)
     inner = draw.normal(0, 0.1, (features.shape[1], size)).astype(np.float32)
     outer, bias = draw.normal(0, 0.1, (size, n_labels)).astype(np.float32), np.zeros(n_labels, np.float32)
     truth = np.eye(n_labels, dtype=np.float32)[labels]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        order = draw.permutation(len(features))
+        order = draw.permutation(used)
         for at in range(0, len(order), batch):
             rows = order[at:at + batch]
             seen = features[rows] @ inner
@@ -85,7 +85,7 @@ def train(features: np.ndarray, labels: np.ndarray, n_labels: int, size: int = 1
     return inner @ outer, bias
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", sample: int = 3000,
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", sample: int = 2000,
         least_share: float = 0.5) -> LanguageModel:
     """Learn the languages of the labelled rows from a sample of about ``sample`` of them.
 
@@ -107,19 +107,19 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_c
         for batch in text_chunks(batches):
             rows = [subwords(t) for t in batch.column("_text").to_pylist()]
             used = [np.flatnonzero(r).astype(np.int32) for r in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(used), pa.array([r[u] for r, u in zip(rows, used)])],
-                                             names=["label", "buckets", "shares"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(used), pa.array([r[u] for r, u in zip(rows, used)])],
+                                             names=["place", "label", "buckets", "shares"])
 
-    picked = with_bytes(known.filter(point < shares[F.col(label_col)]), text_col, F.col(label_col).alias("label"))
-    rows = picked.mapInArrow(run, "label string, buckets array<int>, shares array<float>").toArrow()
+    picked = with_bytes(known.filter(point < shares[F.col(label_col)]), text_col,
+                        F.xxhash64(text_col, id_col).alias("place"), F.col(label_col).alias("label"))
+    rows = picked.mapInArrow(run, "place long, label string, buckets array<int>, shares array<float>").toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("place", "ascending")])  # the order in which they come varies
     features = np.zeros((rows.num_rows, BUCKETS), np.float32)
     for i, (buckets, values) in enumerate(zip(rows["buckets"], rows["shares"])):
         features[i, buckets.values.to_numpy()] = values.values.to_numpy()
     truth = np.searchsorted(labels, rows["label"].to_pylist())
-    order = np.lexsort((features @ np.arange(BUCKETS), truth))  # the rows' order depends on the tasks
-    features, truth = features[order], truth[order]
     held = np.arange(len(truth)) % 5 == 4
-    table, bias = train(features[~held], truth[~held], len(labels))
+    table, bias = train(features, truth, np.flatnonzero(~held), len(labels))
     if not held.any():
         return LanguageModel(labels, table, bias, 0.0)
     logits, right = features[held] @ table + bias, truth[held]

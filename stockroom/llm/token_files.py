@@ -1,8 +1,9 @@
 """Token ids in Arrow files that training jobs map into memory.
 
 A shard ``<name>.arrow`` is an Arrow IPC file whose record batches hold
-sequences of equal length as fixed-size lists: ``input_ids`` (32 bits each) and
-``mask`` (1 for a token, 0 for the filling after the shard's last token).  Lists
+sequences of equal length as fixed-size lists: ``input_ids`` (16 bits each if the
+vocabulary allows it, else 32) and ``mask`` (one bit: true for a token, false for
+the filling after the shard's last token).  Lists
 of fixed size have no offsets, so sequence *i* lies at a known place and is read
 without copying.  ``<name>.docs.arrow`` tells where each document starts.
 """
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .scratch import Scratch
 from .text import text_chunks, with_bytes
@@ -27,8 +29,8 @@ ROWS = 512
 FILES = "part int, file string, n_docs long, n_tokens long"
 
 
-def _sequences(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _sequences(length: int, kind: type) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def _index(id_type: pa.DataType) -> pa.Schema:
@@ -38,13 +40,14 @@ def _index(id_type: pa.DataType) -> pa.Schema:
 class ShardWriter:
     """Writes one shard; holds one record batch of tokens at most, besides the text at hand."""
 
-    def __init__(self, folder: str, length: int, id_type: pa.DataType):
+    def __init__(self, folder: str, length: int, kind: type, id_type: pa.DataType):
+        self.schema = _sequences(length, kind)
         self.length, self.total, self.docs = length, 0, 0
         self.name = uuid.uuid4().hex  # each attempt at a task has its own
         self.files, root = fs.FileSystem.from_uri(folder)
         self.files.create_dir(root)
         self.sinks = [self.files.open_output_stream(f"{root}/{self.name}{end}") for end in (".arrow", ".docs.arrow")]
-        self.sequences = pa.ipc.new_file(self.sinks[0], _sequences(length))
+        self.sequences = pa.ipc.new_file(self.sinks[0], self.schema)
         self.index = pa.ipc.new_file(self.sinks[1], _index(id_type))
         self.waiting: list[np.ndarray] = []
         self.n_waiting = 0
@@ -63,21 +66,21 @@ class ShardWriter:
     def _write(self, count: int) -> None:
         flat = np.concatenate(self.waiting)
         self.waiting, self.n_waiting = [flat[count:].copy()], len(flat) - count
-        self._batches(flat[:count], np.ones(count, np.uint8))
+        self._batches(flat[:count], np.ones(count, bool))
 
     def _batches(self, flat: np.ndarray, mask: np.ndarray) -> None:
         step = ROWS * self.length
         for at in range(0, len(flat), step):
             columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[at:at + step]), self.length) for x in (flat, mask)]
-            self.sequences.write_batch(pa.record_batch(columns, schema=_sequences(self.length)))
+            self.sequences.write_batch(pa.record_batch(columns, schema=self.schema))
 
     def close(self) -> None:
         if self.n_waiting:
             flat = np.concatenate(self.waiting)
             rows = -(-len(flat) // self.length) * self.length
-            mask = np.zeros(rows, np.uint8)
-            mask[:len(flat)] = 1
-            self._batches(np.concatenate([flat, np.zeros(rows - len(flat), np.uint32)]), mask)
+            mask = np.zeros(rows, bool)
+            mask[:len(flat)] = True
+            self._batches(np.concatenate([flat, np.zeros(rows - len(flat), flat.dtype)]), mask)
         for x in (self.sequences, self.index, *self.sinks):
             x.close()
 
@@ -94,15 +97,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, leng
     reach, in a store that ``pyarrow.fs`` opens.
     """
     end = np.array([end_id], "<u4").tobytes()
+    kind = np.uint16 if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
         for batch in text_chunks(batches):
             if writer is None:
-                writer = ShardWriter(folder, length, batch.column(1).type)
+                writer = ShardWriter(folder, length, kind, batch.column(1).type)
                 part = batch.column(0)[0].as_py()
             tokens = encoder(tokenizer)(batch.column("_text").to_pylist())
-            writer.add(batch.column(1), [np.frombuffer(t + end, "<u4") for t in tokens])
+            writer.add(batch.column(1), [np.frombuffer(t + end, "<u4").astype(kind) for t in tokens])
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_arrays(
@@ -157,7 +161,7 @@ class TokenReader:
         while found < count:
             batch = self.sequences.get_batch(self.next)
             self.next += 1
-            flat = batch.column("input_ids").flatten().to_numpy()
+            flat = batch.column("input_ids").flatten().to_numpy().astype("<u4")
             parts.append(flat[:count - found])
             self.rest = flat[count - found:]
             found += len(parts[-1])

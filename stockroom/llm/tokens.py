@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a Python worker keeps.
-WORDS = 1_000_000
+#: Words that are noted before those not seen since are forgotten; a Python worker keeps twice as many at most.
+WORDS = 300_000
 PROBE = " One  two,three\n\t4 five'll\r\n ÉTÉ été. "
 
 
@@ -32,7 +32,8 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.words: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         whole, *parts = self._encode([PROBE, *PROBE.split()])
         self.by_word = whole == b"".join(parts)
 
@@ -44,12 +45,16 @@ class Encoder:
         """The ids of each text; none for a null or empty text."""
         if not self.by_word:
             return self._encode([(t or b"").decode() for t in texts])
-        if len(self.words) > WORDS:
-            self.words.clear()
         split = [t.split() if t else [] for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        self.words.update(zip(new, self._encode([w.decode() for w in new])))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        distinct = set().union(*split).difference(self.recent)
+        again = {w: self.older[w] for w in distinct.intersection(self.older)}
+        new = list(distinct.difference(again))
+        self.recent |= again
+        self.recent.update(zip(new, self._encode([w.decode() for w in new])))
+        found = [b"".join(map(self.recent.__getitem__, words)) for words in split]
+        if len(self.recent) > WORDS:
+            self.recent, self.older = {}, self.recent
+        return found
 
 
 @lru_cache(maxsize=2)

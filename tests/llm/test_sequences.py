@@ -45,7 +45,7 @@ def test_token_files_round_trip(spark, docs, scratch):
     for shard in shards:
         with pa.memory_map(os.path.join(scratch, f"{shard.file}.arrow")) as source:
             table = pa.ipc.open_file(source).read_all()
-            assert table.schema.field("input_ids").type == pa.list_(pa.uint32(), 64)
+            assert table.schema.field("input_ids").type == pa.list_(pa.uint16(), 64)
             assert sum(sum(m) for m in table["mask"].to_pylist()) == shard.n_tokens
     assert token_files(docs.limit(0), read_tokenizer(), 2).count() == 0
 
