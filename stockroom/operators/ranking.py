@@ -23,8 +23,6 @@ _PART = "_range_part"
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on equal keys where NULL matches NULL; keeps one copy of each key."""
-    if not keys:
-        return left.join(right, how="inner")
     renamed = right.select([F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
