@@ -56,18 +56,23 @@ def start_sales_dedup(stream: DataFrame, target: str, checkpoint: str, once: boo
 
 # --------------------------------------------------------------------------- running revenue per category and month
 
-def category_month_revenue(stream: DataFrame, skus: DataFrame) -> DataFrame:
+def category_month_revenue(stream: DataFrame, skus: DataFrame, salts: int = 16) -> DataFrame:
     """Revenue, units and lines per category and order month over all lines so far.
 
-    The product table is a static lookup joined to each micro-batch.  The state
-    is one row per category and month, so it stays small however long the
-    stream runs, and a late line simply updates its month.
+    The product table is a static lookup joined to each micro-batch.  Adaptive
+    execution can't split a hot key in a stateful stream, so the lines of a
+    product are dealt into ``salts`` parts, and a best seller never lands in one
+    task.  The state is one row per category and month, so it stays small however
+    long the stream runs, and a late line simply updates its month.
     """
-    return (stream.where(F.col("order_date").isNotNull())
-                  .join(skus.select("sku_id", "category"), "sku_id")
-                  .groupBy("category", month_start("order_date").alias("month_start"))
-                  .agg(money_sum("revenue").alias("revenue"), unit_sum("units_shipped").alias("units_shipped"),
-                       F.count(F.lit(1)).cast("long").alias("lines")))
+    products = skus.select("sku_id", "category", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    lines = (stream.where(F.col("order_date").isNotNull())
+                   .select("sku_id", "order_date", "revenue", "units_shipped",
+                           F.pmod(F.xxhash64("transaction_id"), F.lit(salts)).cast("int").alias("salt")))
+    return (lines.join(products, ["sku_id", "salt"])
+                 .groupBy("category", month_start("order_date").alias("month_start"))
+                 .agg(money_sum("revenue").alias("revenue"), unit_sum("units_shipped").alias("units_shipped"),
+                      F.count(F.lit(1)).cast("long").alias("lines")))
 
 
 def start_category_month_revenue(stream: DataFrame, skus: DataFrame, output: str, checkpoint: str,
@@ -109,27 +114,39 @@ def updates_path(alerts: str) -> str:
     return alerts.rstrip("/") + "_updates"
 
 
+def alerts_of_weeks(alerts: DataFrame, weeks: list) -> DataFrame:
+    """The alerts of some weeks; as the table is partitioned by week, no others are read."""
+    week = F.col("week_ending")
+    known = week.isin([w for w in weeks if w is not None])
+    return alerts.where(known | week.isNull() if None in weeks else known)
+
+
 def start_stockout_alerts(stream: DataFrame, alerts: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append one alert per SKU and week with a zero count to the table ``alerts``.
 
-    Each batch anti-joins its candidates with the alerts already stored, so a
-    re-posted week raises nothing and a batch replayed after a restart finds
-    its own alerts stored and adds none.  A zero count with a smaller snapshot
-    id for a week already alerted is appended to ``<alerts>_updates`` instead
-    (see ``current_alerts``).  The two tables are the only state.
+    Each batch anti-joins its candidates with the alerts already stored for its
+    weeks, so a re-posted week raises nothing and a batch replayed after a
+    restart finds its own alerts stored and adds none.  A zero count with a
+    smaller snapshot id for a week already alerted is appended to
+    ``<alerts>_updates`` instead (see ``current_alerts``).  The two tables are
+    the only state.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        candidates = new_alerts(batch, None)
         try:
             raised = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
         except AnalysisException:
             raised = None
-        candidates = new_alerts(batch, None)
         if raised is not None:
+            weeks = [r.week_ending for r in candidates.select("week_ending").distinct().collect()]  # bounded by the calendar
+            raised = alerts_of_weeks(raised, weeks)
             earlier = candidates.join(raised, _same_week(candidates, raised)
                                       & (candidates["first_snapshot_id"] < raised["first_snapshot_id"]), "left_semi")
             earlier.write.mode("append").parquet(updates_path(alerts))
-        new_alerts(batch, raised).write.mode("append").parquet(alerts)
+        # One file for each week and batch.
+        (new_alerts(batch, raised).repartition("week_ending")
+         .write.mode("append").partitionBy("week_ending").parquet(alerts))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, once).start()

@@ -337,6 +337,19 @@ def test_command_line_runs_a_job(spark, root, scratch, capsys):
 
 # ----------------------------------------------------------------------------- missing keys, addresses and reruns
 
+def test_alerts_are_read_by_week(spark, scratch):
+    """Only the folders of the asked weeks are scanned, a missing week among them."""
+    path = os.path.join(scratch, "alerts")
+    rows = [("a", dt.date(2026, 1, 3), "s1"), ("b", dt.date(2026, 1, 10), "s2"), ("c", None, "s3")]
+    spark.createDataFrame(rows, streams.ALERT_SCHEMA).write.partitionBy("week_ending").parquet(path)
+    stored = spark.read.schema(streams.ALERT_SCHEMA).parquet(path)
+    asked = {("a",): [dt.date(2026, 1, 3)], ("b", "c"): [dt.date(2026, 1, 10), None], (): []}
+    for found, weeks in asked.items():
+        part = streams.alerts_of_weeks(stored, weeks)
+        assert sorted(r.sku_id for r in part.collect()) == list(found)
+        assert len({r.f for r in part.select(F.input_file_name().alias("f")).collect()}) == len(found)
+
+
 def test_streams_read_folder_tables_by_uri(spark, root, scratch):
     """A table kept as a folder gives the same rows by path and by URI; a missing one raises."""
     for name in ("sales_history", "sku_master", "inventory_snapshot"):
