@@ -142,7 +142,7 @@ def share_of_total(spark: SparkSession, root: str) -> DataFrame:
     """Each state's share of its region's revenue and of all located revenue."""
     sales, locations = _t(spark, root, "sales_history", "location_master")
     per_state = (sales.groupBy("state_code").agg(money_sum("revenue").alias("revenue"))
-                      .join(F.broadcast(locations.select("state_code", "region")), "state_code"))
+                      .join(locations.select("state_code", "region"), "state_code"))
     out = RK.share_of_total(per_state, "revenue", ["region"], "pct_of_region", 2, 5)
     out = RK.share_of_total(out, "revenue", (), "pct_of_total", 2, 5)
     return out.select("state_code", "region", "revenue", "pct_of_region", "pct_of_total")

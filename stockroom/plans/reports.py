@@ -176,7 +176,7 @@ def regional_penetration(sales: DataFrame, locations: DataFrame, per: int = 1000
         F.sum("registered_vehicles").cast("long").alias("registered_vehicles"),
         F.sum("population").cast("long").alias("population"))
     per_state = sales.groupBy("state_code").agg(money_sum("revenue").alias("revenue"))
-    per_region = (per_state.join(F.broadcast(locations.select("state_code", "region")), "state_code")
+    per_region = (per_state.join(locations.select("state_code", "region"), "state_code")
                            .where(F.col("region").isNotNull())
                            .groupBy("region").agg(money_sum("revenue").alias("actual_revenue")))
     joined = per_region.join(market, "region")

@@ -19,9 +19,7 @@ from . import reports as R
 
 
 def _located(sales_by_state: DataFrame, locations: DataFrame) -> DataFrame:
-    # The location table has one row per state and does not grow with the data,
-    # so broadcasting it is safe at any scale.
-    return sales_by_state.join(F.broadcast(locations.select("state_code", "region")), "state_code")
+    return sales_by_state.join(locations.select("state_code", "region"), "state_code")
 
 
 def revenue_trend_by_region(sales: DataFrame, locations: DataFrame, lag_months: int = 12) -> DataFrame:
@@ -152,7 +150,7 @@ def approx_active_customers(sales: DataFrame, locations: DataFrame, method: str
     """
     located = (sales.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
                     .select("customer_id", "state_code", month_start("order_date").alias("month_start"))
-                    .join(F.broadcast(locations.select("state_code", "region")), "state_code", "left"))
+                    .join(locations.select("state_code", "region"), "state_code", "left"))
     if method == "sketch":
         agg = F.approx_count_distinct("customer_id", rsd)
     elif method == "exact":
