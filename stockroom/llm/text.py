@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at once.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 
 def with_bytes(df: DataFrame, text: str, *columns: str | Column) -> DataFrame:

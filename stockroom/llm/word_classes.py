@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import Scratch
-from .text import lower_words, text_chunks, with_bytes
+from .text import CHUNK, lower_words, text_chunks, with_bytes
 
 #: The token that ends each text.
 END = b"\n"
@@ -126,7 +126,7 @@ def count_neighbours(texts: DataFrame, classes: np.ndarray, end: int, n_classes:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         after, before, same = np.zeros(size * n_classes, np.int64), np.zeros(size * n_classes, np.int64), np.zeros(size, np.int64)
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, 4 * CHUNK):  # each piece costs a pass over the tables
             left, right = _chain(batch, end)
             after += np.bincount(left.astype(np.int64) * n_classes + classes[right], minlength=len(after))
             before += np.bincount(right.astype(np.int64) * n_classes + classes[left], minlength=len(before))
