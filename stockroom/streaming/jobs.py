@@ -154,7 +154,7 @@ def start_stockout_alerts(stream: DataFrame, alerts: str, checkpoint: str, once:
 
 def current_alerts(spark, alerts: str) -> DataFrame:
     """The alerts with, per SKU and week, the smallest zero-count snapshot id seen so far."""
-    raised = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
+    raised = spark.read.schema(ALERT_SCHEMA).parquet(alerts).select("sku_id", "week_ending", "first_snapshot_id")
     try:
         updates = (spark.read.schema(ALERT_SCHEMA).parquet(updates_path(alerts))
                         .groupBy("sku_id", "week_ending").agg(F.min("first_snapshot_id").alias("_earlier"))
