@@ -134,7 +134,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` without near copies: of each group, the rows with the smallest id stay."""
-    found = near_duplicates(docs, id_col, text_col, width, radius)
-    first = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first"))
-    return docs.join(first, docs[id_col].eqNullSafe(first["_first"]), "left_semi")
+    """``docs`` without near copies: of each group, one row with the smallest id stays; null ids come last.
+
+    Rows with the same id are told apart by their texts, and of repeated rows one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    found = near_duplicates(docs.select(key.alias("_key"), F.col(text_col).alias("_body")), "_key", "_body", width, radius)
+    first = Scratch(docs.sparkSession, "first_copies").store(
+        found.filter("_key = component_id").groupBy(F.col("_key").alias("_first")).agg(F.count("*").alias("_rows")))
+    # Repeated rows are few, so that hardly any text is shuffled to find them.
+    once, again = (docs.join(first.filter(rows), key == first["_first"], "left_semi") for rows in ("_rows = 1", "_rows > 1"))
+    return once.union(again.dropDuplicates([id_col, text_col]))

@@ -25,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 MOST = 3
 #: Blocks of a source.
 BLOCKS = 4096
+#: Output shards, and the words of a shard beyond which there are more.
+SHARDS, SHARD_WORDS = 64, 1 << 28
 
 
 def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, most: float = MOST) -> dict[str | None, float]:
@@ -85,11 +87,13 @@ def draw_blocks(blocks: pd.DataFrame, target: float, seed: int) -> pd.DataFrame:
     return pd.DataFrame({"block": blocks["block"], "draws": draws})
 
 
-def mix_plan(docs: DataFrame, scratch: Scratch, block: Column, shards: int, seed: int, text_col: str,
-             source_col: str) -> tuple[DataFrame, DataFrame]:
-    """The draws: ``source``, ``block``, ``source_size``, ``target`` and ``shards``, one entry for each time taken.
+def mix_plan(docs: DataFrame, scratch: Scratch, block: Column, shards: int | None, seed: int, text_col: str,
+             source_col: str) -> tuple[DataFrame, Column, int]:
+    """The draws, the size of a document, and the number of shards.
 
-    Sources are few enough to list; all else stays in tables.
+    Draws have ``_source``, ``_block``, ``source_size``, ``target`` and
+    ``shards``, one entry for each time taken.  Sources are few enough to list;
+    all else stays in tables.
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     blocks = scratch.store(docs.select(F.col(source_col).alias("source"), block.alias("block"), size.alias("size"))
@@ -108,36 +112,42 @@ def mix_plan(docs: DataFrame, scratch: Scratch, block: Column, shards: int, seed
         draw, "source string, block int, source_size long, target double, draws array<long>"))
     quotas = {r.source: r.n for r in drawn.groupBy("source").agg(F.sum(F.size("draws")).alias("n")).collect()}
     names = sorted(quotas, key=lambda s: (s is None, s or ""))
-    ends = np.cumsum(split_quotas(np.array([quotas[s] for s in names]), shards, seed), axis=0) if names else np.zeros((1, 0))
-    cuts = docs.sparkSession.createDataFrame([(s, ends[:, i].tolist()) for i, s in enumerate(names)],
-                                             "source string, ends array<long>")
-    shard_of = F.transform("draws", lambda d: F.size(F.filter("ends", lambda end: end <= d)))
-    return drawn.join(cuts, drawn["source"].eqNullSafe(cuts["source"])).select(
-        drawn["source"].alias("_source"), F.col("block").alias("_block"), "source_size", "target", shard_of.alias("shards")), size
+    shards = shards or max(SHARDS, -(-sum(sizes.values()) // SHARD_WORDS))
+    parts = split_quotas(np.array([quotas[s] for s in names]), shards, seed) if names else np.zeros((shards, 0))
+    ends = dict(zip(names, np.cumsum(parts, axis=0).T))
+
+    @F.pandas_udf("array<int>")
+    def shard_of(source: pd.Series, draws: pd.Series) -> pd.Series:
+        return pd.Series([np.searchsorted(ends[None if pd.isna(s) else s], d, side="right") for s, d in zip(source, draws)])
+
+    plan = drawn.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "source_size", "target",
+                        shard_of("source", "draws").alias("shards"))
+    return scratch.store(plan), size, shards
 
 
 def _block(id_col: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS)).cast("int")
 
 
-def mix_sources(docs: DataFrame, shards: int = 64, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
+def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """How often and where the mix takes each document.
 
     Returns ``id_col``, ``size`` (words; 0 for a null text), ``source_size``,
     ``target`` (words that its source should have in the mix) and ``shards``:
     the output shard for each time that the document is taken.  A null source is
-    a source of its own.  The same documents and seed give the same mix.
+    a source of its own.  The same documents and seed give the same mix.  By
+    default the number of shards grows with the words.
     """
     scratch = Scratch(docs.sparkSession, "mix_sources")
     block = _block(id_col, seed)
-    plan, size = mix_plan(docs, scratch, block, shards, seed, text_col, source_col)
+    plan, size, _ = mix_plan(docs, scratch, block, shards, seed, text_col, source_col)
     rows = docs.select(F.col(id_col), F.col(source_col).alias("_s"), block.alias("_b"), size.alias("size"))
     return (rows.join(plan, F.col("_s").eqNullSafe(F.col("_source")) & (F.col("_b") == F.col("_block")))
                 .select(id_col, "size", "source_size", "target", "shards"))
 
 
-def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
+def mixed_documents(docs: DataFrame, shards: int | None = None, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source") -> DataFrame:
     """The mixed documents with the columns of ``docs``, repeated as often as taken.
 
@@ -145,9 +155,9 @@ def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 1, id_col: st
     """
     scratch = Scratch(docs.sparkSession, "mixed_documents")
     block = _block(id_col, seed)
-    plan, _ = mix_plan(docs, scratch, block, shards, seed, text_col, source_col)
+    plan, _, shards = mix_plan(docs, scratch, block, shards, seed, text_col, source_col)
     plan = plan.select("_source", "_block", F.posexplode("shards").alias("_time", "_shard"))
     taken = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]) & (block == plan["_block"]))
     order = F.xxhash64(docs[id_col], plan["_time"], F.lit(seed))
-    return (taken.repartition(shards, plan["_shard"]).sortWithinPartitions(plan["_shard"], order)
+    return (taken.repartitionById(shards, plan["_shard"]).sortWithinPartitions(order)
                  .select(*[docs[c] for c in docs.columns]))

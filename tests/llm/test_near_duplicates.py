@@ -49,9 +49,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Ids may repeat, with the same text or another one, or be missing."""
+    a, b = made_up_texts()[:2]
+    rows = [(1, a), (1, a), (2, a), (2, b), (2, b), (3, b), (1, b), (None, a), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _first string")
+    assert sorted(map(tuple, first_copies(docs).collect()), key=str) == sorted(
+        [(1, a, "x"), (1, b, "x"), (None, "alone", "x")], key=str)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert near_duplicates(docs).count() == 0
+    assert near_duplicates(docs).count() == first_copies(docs).count() == 0
 
 
 def test_close_pairs_are_complete():

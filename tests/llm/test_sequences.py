@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockroom.llm.mixing import mix_sources, mixed_documents, split_quotas, targets
@@ -109,4 +110,6 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     mixed = mixed_documents(docs, shards=4)
     assert mixed.columns == docs.columns
     assert Counter(r.doc_id for r in mixed.collect()) == +Counter({i: len(r.shards) for i, r in first.items()})
+    parts = mixed.select("doc_id", F.spark_partition_id().alias("shard")).groupBy("doc_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    assert {r.doc_id: r.shards for r in parts.collect()} == {i: sorted(r.shards) for i, r in first.items() if r.shards}
     assert mix_sources(docs.limit(0)).count() == 0
