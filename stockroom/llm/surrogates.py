@@ -25,11 +25,21 @@ from .text import text_chunks, with_bytes
 
 EMAIL = re.compile(r"[\w.+-]*\w@\w[\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 #: Numbers begin with a digit, a plus sign or a bracket that no word precedes.
-NUMBER = re.compile(
-    r"(?<![\w.@])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\w|\.\d)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w])"
-    r"|(?P<phone>\+\d{8,15}|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]\d{2,4}){1,4}"
-    r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w))")
+NUMBER = re.compile(r"(?<![\w.@])(?:\+|\()?\d")
+ADDRESS = re.compile(r"(?<![\w.@])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)")
+#: Cards are written whole or in groups of four digits or more, of which the last may have three.
+CARD = re.compile(r"\d{4,19}(?!\d)(?:[ -]\d{3,15}(?!\d)){0,4}")
+#: An area code, which may stand in brackets, and two more groups.
+LOCAL_PHONE = re.compile(r"(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)")
+PHONE = re.compile(r"\+\d{1,15}(?!\d)(?:(?:[ .-]?\(\d{1,5}\)[ .-]?|[ .-]|/(?=\d{5}))\d{1,12}(?!\d)){0,14}")
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
+#: The least and most digits after the country code, where they are narrower than in ``OTHER_LENGTHS``.
+LENGTHS = {"1": (10, 10), "7": (10, 10), "30": (10, 10), "31": (9, 9), "32": (8, 9), "33": (9, 9), "34": (9, 9), "39": (8, 11),
+           "40": (9, 9), "41": (9, 9), "44": (9, 10), "45": (8, 8), "46": (7, 10), "47": (8, 8), "48": (9, 9), "49": (7, 12),
+           "52": (10, 10), "55": (10, 11), "61": (9, 9), "81": (9, 10), "86": (10, 11), "90": (10, 10), "91": (10, 10),
+           "351": (9, 9), "353": (7, 9), "420": (9, 9)}
+OTHER_LENGTHS = (6, 12)
 KEY = re.compile(r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
                  r"|(?<=[=:\"' ])(?<!\w)(?=\w*\d)(?=\w*[a-f])[0-9a-f]{16,}(?!\w)")
 TITLES = {
@@ -63,17 +73,67 @@ def _luhn(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def _card(text: str, start: int, stop: int) -> tuple[int, str] | None:
+    """End and digits of the card number at ``start``: as many whole groups as make the check sum right."""
+    if not (run := CARD.match(text, start, stop)):
+        return None
+    ends = [g.end() + start for g in re.finditer(r"\d+", run[0])]
+    if re.match(r"[56]\d{3}[ -]", run[0]):  # such cards may have 19 digits; after others, three more are a security code
+        ends.reverse()
+    for end in ends:
+        digits = re.sub(r"\D", "", text[start:end])
+        if 13 <= len(digits) <= 19 and not re.match(r"\w", text[end:end + 1]) and not _luhn(digits):
+            return end, digits
+    return None
+
+
+def _phone(text: str, start: int, stop: int) -> tuple[int, str] | None:
+    """End and international digits of the telephone number at ``start``: as many whole groups as its country has."""
+    if local := LOCAL_PHONE.match(text, start, stop):
+        return local.end(), "+1" + re.sub(r"\D", "", local[0])
+    if not (run := PHONE.match(text, start, stop)):
+        return None
+    found = []
+    for group in re.finditer(r"\d+", run[0]):
+        end = start + group.end()
+        if text[end:end + 1] == ")" or re.match(r"\w", text[end:end + 1]):
+            continue
+        digits = "+" + re.sub(r"\D", "", text[start:end].replace("(0)", ""))
+        found.append((end, digits))
+        if len(group[0]) > 5 and text[end:end + 1] != "-":  # only an extension follows so long a group
+            break
+    for whole in (True, False):  # a number of unusual length is hidden all the same
+        for end, digits in reversed(found):
+            code = COUNTRY.match(digits)[1]
+            least, most = LENGTHS.get(code, OTHER_LENGTHS) if whole else (8 - len(code), 15 - len(code))
+            if least <= len(digits) - 1 - len(code) <= most:
+                return end, digits
+    return None
+
+
+def _numbers(text: str) -> Iterator[Mention]:
+    """Network addresses, and the telephone and card numbers between them."""
+    addresses = [m for m in ADDRESS.finditer(text) if max(map(int, m[0].split("."))) < 256]
+    yield from ((m.start(), m.end(), "ip", m[0]) for m in addresses)
+    for start, stop in zip([0, *[m.end() for m in addresses]], [*[m.start() for m in addresses], len(text)]):
+        at = start
+        while first := NUMBER.search(text, at, stop):
+            at = first.end()
+            for kind, find in (("phone", _phone), ("card", _card)):
+                if found := find(text, first.start(), stop):
+                    at = found[0]
+                    yield first.start(), at, kind, found[1]
+                    break
+
+
 def find_entities(text: str) -> list[Mention]:
     """Start, end, type and canonical value of the entities in ``text``, in order and apart."""
     found: list[Mention] = []
     if "@" in text:
         found += [(m.start(), m.end(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
     numbers = any(map(text.__contains__, KINDS[0]))  # far faster than the pattern, and false for most texts
-    for m in NUMBER.finditer(text) if numbers else ():
-        value = re.sub(r"\D", "", m[0]) if m.lastgroup != "ip" else m[0]
-        if m.lastgroup == "card" and _luhn(value) or m.lastgroup == "ip" and max(map(int, value.split("."))) > 255:
-            continue
-        found.append((m.start(), m.end(), m.lastgroup, value))
+    if numbers:
+        found += _numbers(text)
     if numbers or "AKIA" in text:
         found += [(m.start(), m.end(), "key", m[0]) for m in KEY.finditer(text)]
     for m in NAME.finditer(text) if any(map(text.__contains__, GENDER)) else ():
@@ -116,7 +176,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         digits = value[0] + alike(value)[1:-1] + "0"
         return digits[:-1] + str(_luhn(digits))
     if kind == "phone":
-        country = max(0, len(value) - 10)
+        country = COUNTRY.match(value).end()
         return value[:country] + str(2 + number(value, 8)) + alike(value)[country + 1:]
     if kind == "key":
         return value[:4] + alike(value)[4:] if value.startswith("AKIA") else alike(value)
@@ -131,8 +191,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def _rendered(new: str, mention: str, kind: str) -> str:
     """The surrogate in the format in which the entity is written."""
     if kind in ("phone", "card"):
-        digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        parts = mention.split("(0)")  # dialled only within the country
+        digits = iter(new[-sum(c.isdigit() for part in parts for c in part):])
+        return "(0)".join("".join(next(digits) if c.isdigit() else c for c in part) for part in parts)
     return new.upper() if kind == "email" and mention.isupper() else new
 
 

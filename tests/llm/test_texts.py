@@ -113,6 +113,25 @@ def test_surrogates_are_consistent_and_alike(spark):
     assert {(r[0], r[1], r[2]) for r in got.collect()} == {(1, new, 5), (2, None, 6), (None, "plain", 7), (3, new, 8)}
 
 
+def test_numbers_end_where_others_begin():
+    """Each text holds the given entities and nothing else to replace; all are made up for the test."""
+    card = "4539 1488 0343 6467"
+    cases = {
+        "+1 (826) 555-4081 190.137.223.204": ["+1 (826) 555-4081", "190.137.223.204"],
+        f"{card} 12/27": [card], f"{card} 123": [card], f"2024 {card}": [card], "3782 822463 10005 1234": ["3782 822463 10005"],
+        "202-555-0143 2024": ["202-555-0143"], f"+1 202 555 0143 {card}": ["+1 202 555 0143", card],
+        "+49 30 1234567": ["+49 30 1234567"], "+49 (0)30 1234567 2024": ["+49 (0)30 1234567"],
+        "+44 20 7946 0958 12": ["+44 20 7946 0958"], "+33 1 23 45 67 89 10": ["+33 1 23 45 67 89"],
+        "+5 10 20": [], "1234567890123456": []}
+    for text, entities in cases.items():
+        assert [text[start:end] for start, end, _, _ in find_entities(text)] == entities, text
+        new = replace_entities(text, b"key")
+        assert [m[2] for m in find_entities(new)] == [m[2] for m in find_entities(text)]
+        assert not any(e in new for e in entities)
+    same = [replace_entities(t, b"key") for t in ("+1 202 555 0143", "(202) 555-0143", "+49 (0)30 1234567", "+49 30 1234567")]
+    assert same[0][3:].replace(" ", "") == re.sub(r"\D", "", same[1]) and same[2].replace("(0)", "") == same[3]
+
+
 def test_no_two_entities_share_a_surrogate(spark):
     """Mail users of one letter at one-letter hosts have so few surrogates that many must be picked anew."""
     values = [f"{a}@{b}.io" for a in "abcdefghijklmnopqrst" for b in "abcdefgh"]
