@@ -1,8 +1,9 @@
 """Replacing personal data by consistent surrogates.
 
 Mail addresses, telephone numbers, network addresses, payment cards, access keys
-and titled names are found in the texts and replaced by invented ones of the same
-type and format.  A keyed hash picks the surrogate, so an entity has the same one
+and names are found in the texts and replaced by invented ones of the same type and
+format.  A name is known by a title before it, and then replaced wherever else the
+text has it.  A keyed hash picks the surrogate, so an entity has the same one
 in every text, however it is written; names keep their gender and script.  All
 distinct entities are checked for surrogates that meet another's or a real value,
 and these are picked anew until every entity has its own.
@@ -47,8 +48,9 @@ TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "Господин", "Κύριος"),
 }
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-NAME = re.compile(rf"(?<!\w)({'|'.join(GENDER)})(\.? )((?:[^\W\d_]+(?:[-' ])?){{1,3}})")
+NAME = re.compile(rf"(?<!\w)({'|'.join(GENDER)})(\.? )((?:(?!(?:{'|'.join(GENDER)})(?!\w))[^\W\d_]+(?:[-' ])?){{1,3}})")
 WORD = re.compile(r"[^\W\d_]+")
+WHOLE_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 #: Beginnings, syllables, and endings by gender of invented names, for each script.
 NAMES = {
     "latin": (("Bel", "Cor", "Dal", "Fen", "Gar", "Hol", "Jor", "Kal", "Lor", "Mar", "Nor", "Pel", "Ros", "Sal", "Tor", "Vel"),
@@ -136,12 +138,20 @@ def find_entities(text: str) -> list[Mention]:
         found += _numbers(text)
     if numbers or "AKIA" in text:
         found += [(m.start(), m.end(), "key", m[0]) for m in KEY.finditer(text)]
+    names: dict[str, tuple[str, str]] = {}
     for m in NAME.finditer(text) if any(map(text.__contains__, GENDER)) else ():
         words = [w for w in WORD.finditer(m[3])]
         count = next((i for i, w in enumerate(words) if not w[0].istitle()), len(words))
         for i, w in enumerate(words[:count]):  # the last is the family name
             kind = f"name-{GENDER[m[1]]}" if i < count - 1 else "name-"
             found.append((m.start(3) + w.start(), m.start(3) + w.end(), kind, w[0]))
+            if len(w[0]) > 1:  # an initial alone may be any word
+                names.setdefault(w[0], (kind, w[0]))
+                names.setdefault(w[0].upper(), (kind, w[0]))
+    titled = {m[0] for m in found if m[2].startswith("name-")}
+    for w in WHOLE_WORD.finditer(text) if names else ():
+        if w[0] in names and w.start() not in titled:
+            found.append((w.start(), w.end(), *names[w[0]]))
     found.sort(key=lambda m: (m[0], -m[1]))
     apart: list[Mention] = []
     for mention in found:
@@ -194,7 +204,7 @@ def _rendered(new: str, mention: str, kind: str) -> str:
         parts = mention.split("(0)")  # dialled only within the country
         digits = iter(new[-sum(c.isdigit() for part in parts for c in part):])
         return "(0)".join("".join(next(digits) if c.isdigit() else c for c in part) for part in parts)
-    return new.upper() if kind == "email" and mention.isupper() else new
+    return new.upper() if (kind == "email" or kind.startswith("name-") and len(mention) > 1) and mention.isupper() else new
 
 
 def replace_entities(text: str, key: bytes, attempts: Callable[[str, str], int] = lambda kind, value: 0) -> str:

@@ -132,6 +132,16 @@ def test_numbers_end_where_others_begin():
     assert same[0][3:].replace(" ", "") == re.sub(r"\D", "", same[1]) and same[2].replace("(0)", "") == same[3]
 
 
+def test_names_are_replaced_without_their_title_too():
+    """All persons are made up for the test."""
+    new = replace_entities("STONE: Mr. Alan Stone called. Later Stone paid, and Alan's stone stayed in Stonehill. "
+                           "Mr. J. Berg and J wait. Herr Klein Frau Berta Klein", b"key")
+    upper, first, last, later, given = re.fullmatch(
+        r"(\w+): Mr\. (\w+) (\w+) called\. Later (\w+) paid, and (\w+)'s stone stayed in Stonehill\. .* and J wait\. .*", new).groups()
+    assert last == later == upper.title() and upper.isupper() and first == given
+    assert not {"Alan", "Stone", "STONE", "Klein", "Berta"} & set(re.findall(r"\w+", new)) and " Frau " in new
+
+
 def test_no_two_entities_share_a_surrogate(spark):
     """Mail users of one letter at one-letter hosts have so few surrogates that many must be picked anew."""
     values = [f"{a}@{b}.io" for a in "abcdefghijklmnopqrst" for b in "abcdefgh"]
