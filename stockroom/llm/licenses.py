@@ -27,7 +27,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword, and the license's name as it is written, most specific first.
+#: Label, a keyword that begins a word of every match, and the license's name as it is written, most specific first.
 LICENSES = r"""
 agpl-3 | affero | (?:gnu )?affero general public licen[cs]e (?:as published by the free software foundation )?(?:either )?(?:version |v ?)?3
 agpl-3 | agpl | agpl ?(?:version |v ?)?3
@@ -55,9 +55,11 @@ mit | expat | expat
 mit-0 | attribution | mit no attribution
 x11 | x11 | x11
 bsd-3-clause | bsd | (?:3|three) clause bsd|bsd (?:3|three) clause|new bsd|modified bsd
-bsd-2-clause | bsd | (?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd|freebsd
+bsd-2-clause | bsd | (?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd
+bsd-2-clause | freebsd | freebsd
 bsd-4-clause | bsd | (?:4|four) clause bsd|bsd (?:4|four) clause|original bsd
-0bsd | bsd | 0bsd|zero clause bsd|bsd zero clause
+0bsd | 0bsd | 0bsd
+0bsd | bsd | zero clause bsd|bsd zero clause
 isc | isc | isc
 mpl-2 | mozilla | mozilla public licen[cs]e (?:version |v ?)?2(?: 0)?
 mpl-2 | mpl | mpl ?(?:version |v ?)?2(?: 0)?
@@ -79,7 +81,8 @@ elastic-2 | elastic | elastic licen[cs]e(?: (?:version |v ?)?2(?: 0)?)?
 unlicense | unlicense | unlicense
 wtfpl | wtfpl | wtfpl(?: version 2)?
 zlib | zlib | zlib(?: libpng)?
-libpng-2 | libpng | (?:png reference library|libpng) licen[cs]e (?:version |v ?)?2
+libpng-2 | libpng | libpng licen[cs]e (?:version |v ?)?2
+libpng-2 | png | png reference library licen[cs]e (?:version |v ?)?2
 ofl-1.1 | sil | sil open font licen[cs]e(?: (?:version |v ?)?1 1)?
 ofl-1.1 | ofl | ofl ?1 1
 openssl | openssl | openssl
@@ -87,7 +90,7 @@ python-2 | python | python (?:software foundation )?licen[cs]e (?:version |v ?)?
 php-3.01 | php | php licen[cs]e (?:version |v ?)?3 01
 postgresql | postgresql | postgresql
 ruby | ruby | ruby
-w3c | w3c | w3c (?:software )?(?:notice and )?(?:document )?
+w3c | w3c | w3c(?: software)?(?: and)?(?: document)?(?: notice(?: and)?)?
 ncsa | illinois | university of illinois(?: ncsa)?(?: open source)?
 ms-pl | microsoft | microsoft public
 ms-rl | microsoft | microsoft reciprocal
@@ -97,7 +100,7 @@ odbl-1 | database | open (?:data commons open )?database licen[cs]e(?: (?:versio
 odc-by-1 | commons | open data commons attribution licen[cs]e(?: (?:version |v ?)?1 0)?
 pddl-1 | dedication | public domain dedication and licen[cs]e
 cdla-permissive-2 | community | community data licen[cs]e agreement permissive(?: (?:version |v ?)?2(?: 0)?)?
-openrail-m | openrail | (?:creativeml |bigscience )?(?:open ?rail)(?: m)?
+openrail-m | open | (?:creativeml |bigscience )?(?:open ?rail)(?: m)?
 llama | llama | llama [23](?: [0-9])? community
 cc0-1 | cc0 | cc0(?: 1 0)?
 cc0-1 | dedication | (?:cc0 )?1 0 universal public domain dedication
@@ -118,7 +121,7 @@ cc-by | commons | creative commons attribution(?: [1-4] [05])?
 #: How a license is referred to, with the confidence of such a rule, in order of priority; NAME is its name.
 FORMS = (
     (1.0, r"spdx licen[cs]e identifier (?:NAME)"),
-    (0.95, r"(?:licen[cs]ed|released|distributed|published|available|provided|covered|governed|redistributed) (?:under|by) "
+    (0.95, r"(?:(?:licen[cs]ed|released|distributed|published|available|provided|covered|governed|redistributed) under|(?:covered|governed) by) "
            r"(?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:an? )?(?:NAME)(?: licen[cs]e)?"),
     (0.8, r"(?:NAME) licen[cs]e(?:d)?"),
 )
@@ -171,8 +174,7 @@ def scan(text: bytes | None) -> tuple[int, int, int | None, int | None, str, str
             places.append(words.count(b" ", 0, at))
             base.add(label)
             at = words.find(sought, at + 1)
-    gated = b"licen" in words or b" cc" in words or b" creative commons" in words or b" gpl" in words
-    found = detect(words) if gated else []
+    found = detect(words)
     labels = base | {label for _, _, label, _ in found}
     spans = [{"label": label, "first_word": words.count(b" ", 0, start), "last_word": words.count(b" ", 0, end) - 1}
              for start, end, label, _ in sorted(found)]

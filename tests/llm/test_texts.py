@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from math import log10
+from re import _parser
 
 import numpy as np
 
@@ -66,6 +67,49 @@ def test_contained_detections_are_dropped():
     assert len(rules()) > 200
 
 
+def written(parsed, draw):
+    """A random text that a parsed regular expression matches."""
+    out = ""
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            out += chr(value)
+        elif name == "IN":
+            chosen = value[draw.integers(len(value))][1]
+            low, high = chosen if isinstance(chosen, tuple) else (chosen, chosen)
+            out += chr(draw.integers(low, high + 1))
+        elif name == "BRANCH":
+            out += written(value[1][draw.integers(len(value[1]))], draw)
+        elif name == "SUBPATTERN":
+            out += written(value[3], draw)
+        elif name == "MAX_REPEAT":
+            out += "".join(written(value[2], draw) for _ in range(draw.integers(value[0], value[1] + 1)))
+        else:
+            assert name == "ASSERT", name  # the blank after the match
+    return out
+
+
+def test_every_license_rule_fires_on_its_own_match():
+    draw = np.random.default_rng(3)
+    for rule in rules():
+        parsed = _parser.parse(rule.pattern.pattern.decode())
+        for _ in range(60):
+            words = written(parsed, draw).encode() + b" "
+            assert b"  " not in words and rule.keyword in words and rule.pattern.match(words), (rule, words)
+            assert scan(words)[5], words
+
+
+def test_licenses_named_without_the_word():
+    labels = lambda text: scan(text.encode())[5]
+    assert labels("Released under the BSD-3-Clause") == "bsd-3-clause"
+    assert labels("distributed under the LGPL 2.1") == "lgpl-2.1"
+    assert labels("available under MPL 2.0") == "mpl-2"
+    assert labels("released under Apache 2.0") == "apache-2"
+    assert (labels("0BSD License"), labels("FreeBSD License")) == ("0bsd", "bsd-2-clause")
+    assert labels("W3C Software Notice and License") == "w3c"
+    assert labels("Published by MIT, provided by the University of Illinois") == ""
+
+
 # ----------------------------------------------------------------------------- quality
 
 def test_statistics_match_plain_counts_and_outliers_go(spark):
