@@ -4,13 +4,14 @@ An exchange algorithm sorts words into classes so that the class of a word says
 as much as possible about the class of the next one.  A word's probability is
 that of its class after the class before it, times its own within its class.
 
-The most frequent words are clustered one by one; all others share a unit with
-the words that end in the same three bytes, and are told apart by their counts.
-The number of units is fixed, so only the counts of rare words grow with the
-corpus; they stay in a table that is joined, never sent around.  A pass of the
-exchange counts, over all training texts, the classes next to each unit, and
-moves units to the class that raises the likelihood most.  Half of the units may
-move in a pass, as they decide without knowing of each other's moves.
+First the most frequent words are clustered one by one, while all others share a
+unit with the words that end in the same three bytes.  A pass of the exchange
+counts, over all training texts, the classes next to each unit, and moves units to
+the class that raises the likelihood most.  Half of the units may move in a pass,
+as they decide without knowing of each other's moves.  Then each of the other words
+picks a class of its own by the same measure.  These words, their counts and their
+classes stay in a table that is joined, never sent around: tasks get the counts of
+class pairs and the frequent words.  The number of classes grows with the vocabulary.
 """
 
 from __future__ import annotations
@@ -30,10 +31,9 @@ from .text import CHUNK, lower_words, text_chunks, with_bytes
 
 #: The token that ends each text.
 END = b"\n"
-#: Words whose counts are known to every task.
-KNOWN = 1 << 17
-#: Words that are clustered one by one, and groups of all others.
+#: Words that every task knows, and groups in which all others start.
 UNITS, GROUPS = 1 << 14, 1 << 10
+#: The least number of classes.
 CLASSES = 32
 PASSES = 12
 
@@ -58,59 +58,47 @@ def count_words(docs: DataFrame, text_col: str, most: int = 500_000) -> DataFram
     return with_bytes(docs, text_col).mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def classes_for(types: int) -> int:
+    """The number of classes for so many different words."""
+    return max(CLASSES, round(CLASSES * (types / UNITS) ** 0.125))
+
+
 @dataclass
 class Vocabulary:
-    """The most frequent words, most frequent first, with their counts and units."""
+    """The end and the most frequent words, with their counts."""
 
     words: list[bytes]
     counts: np.ndarray
     number: dict[bytes, int] = field(init=False)
-    units: np.ndarray = field(init=False)
 
     def __post_init__(self):
         self.number = {w: i for i, w in enumerate(self.words)}
-        self.units = np.array([i if i < UNITS else group_of(w) for i, w in enumerate(self.words)], np.uint16)
 
 
 def group_of(word: bytes) -> int:
-    """The unit of a word that has none of its own."""
+    """The unit in which a word starts that isn't among the most frequent."""
     return UNITS + crc32(word[-3:]) % GROUPS
 
 
 def encode(docs: DataFrame, words: Vocabulary, id_col: str, text_col: str, train_col: str) -> DataFrame:
-    """Each text as the units of its tokens, ``_text``, and what its counts add up to.
-
-    ``known`` and ``logs`` are the number of tokens with known counts and the sum
-    of log10(count + 1), ``grouped`` that sum for words without a unit of their
-    own, and ``rare`` the words whose counts are in the table alone.
-    """
-    logs = np.log10(words.counts + 1)
-
+    """Each text as the units of its tokens, ``_text``, and ``rare``, those of its words that are in a group, in order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, end = words.number, words.number.get(END, -1)
+        number, end = words.number, words.number[END]
         for batch in text_chunks(batches):
-            units, known, sums, grouped, rare = [], [], [], [], []
+            units, rare = [], []
             for text in batch.column("_text").to_pylist():
                 tokens = lower_words(text)
                 codes = np.array([number.get(w, -1) for w in tokens] + [end], np.int64)
-                own = np.full(len(codes), group_of(END), np.uint16)
-                own[codes >= 0] = words.units[codes[codes >= 0]]
-                others = [tokens[i] for i in np.flatnonzero(codes[:-1] < 0).tolist()]
-                own[:-1][codes[:-1] < 0] = [group_of(w) for w in others]
-                found = codes[codes >= 0]
-                units.append(own.tobytes())
-                known.append(len(found))
-                sums.append(float(logs[found].sum()))
-                grouped.append(float(logs[found[found >= UNITS]].sum()))
+                others = [tokens[i] for i in np.flatnonzero(codes < 0).tolist()]
+                codes[codes < 0] = [group_of(w) for w in others]
+                units.append(codes.astype(np.uint16).tobytes())
                 rare.append(others)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(known, pa.int64()), pa.array(sums, pa.float64()),
-                 pa.array(grouped, pa.float64()), pa.array(rare, pa.list_(pa.binary())), pa.array(units, pa.binary())],
-                names=["id", "train", "known", "logs", "grouped", "rare", "_text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rare, pa.list_(pa.binary())),
+                                              pa.array(units, pa.binary())], names=["id", "train", "rare", "_text"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return with_bytes(docs, text_col, F.col(id_col), F.coalesce(train_col, F.lit(False)).alias("train")).mapInArrow(
-        run, f"id {kind}, train boolean, known long, logs double, grouped double, rare array<binary>, _text binary")
+        run, f"id {kind}, train boolean, rare array<binary>, _text binary")
 
 
 def _chain(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +167,109 @@ def exchange(table: np.ndarray, classes: np.ndarray, n_classes: int, may_move: n
     return moved
 
 
-def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text", n_classes: int = CLASSES,
+def best_classes(words: np.ndarray, after: np.ndarray, before: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class for each word that raises the likelihood most, when the others stay.
+
+    ``words`` numbers the word of each occurrence, in order; ``after`` and
+    ``before`` are the classes next to it, and ``old`` the words' classes, with
+    which ``pairs`` was counted.
+    """
+    def h(x: np.ndarray) -> np.ndarray:
+        return x * np.log(np.maximum(x, 1))
+
+    n, size = len(pairs), len(old)
+    gain = np.zeros((size, n))
+
+    def add(rows: np.ndarray, slots: np.ndarray, counts: np.ndarray, table: np.ndarray, sign: int) -> None:
+        """What ``counts`` more in a column of ``table`` change in each class; in its old class a word is counted already."""
+        for count in np.unique(counts):
+            own = np.flatnonzero(counts == count)
+            row, slot = rows[own], slots[own]
+            more = (h(table + count) - h(table)).T[slot]
+            there = table[old[row], slot]
+            more[np.arange(len(own)), old[row]] = h(there) - h(np.maximum(there - count, 0))
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            gain[row[starts]] += sign * np.add.reduceat(more, starts)
+
+    for near, table in ((after, pairs), (before, pairs.T)):
+        keys, counts = np.unique(words * n + near, return_counts=True)
+        add(keys // n, keys % n, counts, table, 1)
+        add(np.arange(size), np.zeros(size, np.int64), np.bincount(words, minlength=size), table.sum(axis=1)[:, None], -1)
+    best, row = gain.argmax(axis=1), np.arange(size)
+    return np.where(gain[row, best] > gain[row, old] + 1e-6, best, old)
+
+
+def class_rare_words(texts: DataFrame, classes: np.ndarray, end: int, pairs: np.ndarray) -> DataFrame:
+    """``word``, ``c`` and ``class`` of all words in ``texts`` that aren't among the most frequent."""
+    n = len(pairs)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            left, right = _chain(batch, end)
+            at = np.flatnonzero(right >= UNITS)  # an end follows each
+            near = classes[right[at + 1]] * n + classes[left[at]]
+            yield pa.RecordBatch.from_arrays([batch.column("rare").flatten(), pa.array(near, pa.int32())], names=["word", "near"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 2000):
+                batch = whole.slice(start, 2000)
+                near, sizes = batch.column("near").flatten().to_numpy(), batch.column("c").to_numpy()
+                old = np.array([classes[group_of(w)] for w in batch.column("word").to_pylist()])
+                best = best_classes(np.repeat(np.arange(len(old)), sizes), near // n, near % n, old, pairs)
+                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(best, pa.int32())],
+                                                 names=["word", "c", "class"])
+
+    found = texts.select("rare", "_text").mapInArrow(places, "word binary, near int").groupBy("word").agg(F.collect_list("near").alias("near"))
+    return found.select("word", F.size("near").cast("long").alias("c"), "near").mapInArrow(choose, "word binary, c long, class int")
+
+
+def label_texts(texts: DataFrame, rare: DataFrame, words: Vocabulary, classes: np.ndarray) -> DataFrame:
+    """Each text as the classes of its tokens, ``_text``; ``known`` of them are in the training texts.
+
+    ``logs`` is the sum of log10(count + 1).  New words keep the class of their group.
+    """
+    told = (texts.select("row", F.posexplode("rare").alias("at", "word")).join(rare, "word").groupBy("row")
+            .agg(F.collect_list("at").alias("at"), F.collect_list("class").alias("class"), F.sum(F.log10(F.col("c") + 1)).alias("more"))
+            .withColumnRenamed("row", "_row"))
+    logs = np.log10(words.counts + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            known, sums, labels = [], [], []
+            for text, at, own, more in zip(*[batch.column(c) for c in ("_text", "at", "class", "more")]):
+                units = np.frombuffer(text.as_py(), np.uint16)
+                label, found = classes[units].astype(np.uint16), units[units < UNITS]
+                if at.is_valid:
+                    label[np.flatnonzero(units >= UNITS)[at.values.to_numpy()]] = own.values.to_numpy()
+                known.append(int((words.counts[found] > 0).sum()) + (len(at) if at.is_valid else 0))
+                sums.append(float(logs[found].sum()) + (more.as_py() or 0.0))
+                labels.append(label.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), pa.array(known, pa.int64()),
+                                              pa.array(sums, pa.float64()), pa.array(labels, pa.binary())],
+                                             names=["id", "train", "known", "logs", "_text"])
+
+    joined = texts.join(told, texts["row"] == told["_row"], "left").select("id", "train", "at", "class", "more", "_text")
+    return joined.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, train boolean, known long, logs double, _text binary")
+
+
+def count_pairs(labelled: DataFrame, end: int, n_classes: int) -> np.ndarray:
+    """How often each class follows each other one in texts of classes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(n_classes * n_classes, np.int64)
+        for batch in text_chunks(batches):
+            left, right = _chain(batch, end)
+            pairs += np.bincount(left.astype(np.int64) * n_classes + right, minlength=len(pairs))
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "n"])
+
+    rows = labelled.select("_text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(n_classes * n_classes, np.int64)
+    pairs[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return pairs.reshape(n_classes, n_classes)
+
+
+def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text", n_classes: int | None = None,
                 passes: int = PASSES) -> DataFrame:
     """Log10 probabilities of all texts under a model of those whose ``train_col`` is true.
 
@@ -187,55 +277,50 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
     one end; a null text has the end alone.  Returns ``id_col``, ``train``,
     ``n_tokens``, ``n_known`` (tokens that occur in the training texts),
     ``train_tokens``, ``base_score`` (each word by its count, plus one, alone),
-    ``score`` (the class model) and ``perplexity``.
+    ``score`` (the class model) and ``perplexity``.  Without ``n_classes``, their
+    number follows from that of the different words.
     """
     scratch = Scratch(docs.sparkSession, "score_texts")
     vocabulary = scratch.store(count_words(docs.filter(train_col), text_col))
     total, types = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    top = vocabulary.filter("c > 0").orderBy(F.desc("c"), "word").limit(KNOWN).toArrow()
-    words = Vocabulary(top["word"].to_pylist(), top["c"].to_numpy().astype(np.int64))
+    n_classes = n_classes or classes_for(types)
+    top = vocabulary.filter("c > 0").orderBy(F.col("word") != END, F.desc("c"), "word").limit(UNITS).toArrow()
+    words = Vocabulary(top["word"].to_pylist() or [END], top["c"].to_numpy().astype(np.int64) if len(top) else np.zeros(1, np.int64))
     texts = scratch.store(encode(docs, words, id_col, text_col, train_col).withColumn("row", F.monotonically_increasing_id()))
 
-    size, end = UNITS + GROUPS, int(words.units[words.number[END]]) if END in words.number else group_of(END)
+    size, end = UNITS + GROUPS, words.number[END]
     classes = np.arange(size) % n_classes
     learned = texts.filter("train")
     draw = np.random.default_rng(1)
     for _ in range(passes):
         classes = exchange(count_neighbours(learned, classes, end, n_classes), classes, n_classes, draw.random(size) < 0.5)
-    table = count_neighbours(learned, classes, end, n_classes)
-
-    # Words of a group share its probability by their counts plus one; one more part is for unknown words.
-    group = F.pmod(F.crc32(F.substring("word", -3, 3)), F.lit(GROUPS))
-    parts = np.zeros(size)
-    for r in vocabulary.groupBy(group.alias("g")).agg(F.sum(F.col("c") + 1).alias("n")).collect():
-        parts[UNITS + r.g] = r.n
-    for word, count in zip(words.words[:UNITS], words.counts[:UNITS].tolist()):
-        parts[group_of(word)] -= count + 1
-    used = table[:, n_classes:2 * n_classes].sum(axis=1) + np.where(np.arange(size) < UNITS, 1e-9, 0.05)  # groups may be new
-    in_class = np.bincount(classes, weights=used, minlength=n_classes)
-    word_logs = np.log10(used / in_class[classes])
-    word_logs[UNITS:] -= np.log10(parts[UNITS:] + 1)
-    pairs = class_bigrams(table, classes, n_classes)
+    pairs = class_bigrams(count_neighbours(learned, classes, end, n_classes), classes, n_classes)
+    rare = scratch.store(class_rare_words(learned, classes, end, pairs))
+    labelled = scratch.store(label_texts(texts, rare, words, classes))
+
+    # The words of a class share its probability by their counts plus one; one more part is for unknown words.
+    parts = np.bincount(classes[:len(words.words)], weights=words.counts + 1, minlength=n_classes) + 1
+    for r in rare.groupBy("class").agg(F.sum(F.col("c") + 1).alias("n")).collect():
+        parts[r["class"]] += r.n
+    first = int(classes[end])
+    pairs = count_pairs(labelled.filter("train"), first, n_classes)
     shares = (pairs.sum(axis=0) + 1) / (pairs.sum() + n_classes)
-    class_logs = np.log10((pairs + shares) / (pairs.sum(axis=1, keepdims=True) + 1))
+    class_logs = np.log10((pairs + shares) / (pairs.sum(axis=1, keepdims=True) + 1)) - np.log10(parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            left, right = _chain(batch, end)
+            left, right = _chain(batch, first)
             sizes = np.array([len(x) // 2 for x in batch.column("_text").to_pylist()])
-            scores = np.add.reduceat(class_logs[classes[left], classes[right]] + word_logs[right], np.cumsum(sizes) - sizes)
+            scores = np.add.reduceat(class_logs[left, right], np.cumsum(sizes) - sizes)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes), pa.array(scores)],
                                              names=[*batch.schema.names[:-1], "n_tokens", "score"])
 
-    own = ["row", "id", "train", "known", "logs", "grouped"]
-    scored = texts.select(*own, "_text").mapInArrow(
-        run, texts.select(*own, F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("score")).schema)
-    rare = (texts.select("row", F.explode("rare").alias("word")).join(vocabulary, "word").groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("c") + 1)).alias("rare_logs")))
-    more = F.coalesce("rare_logs", F.lit(0.0))
-    score = F.col("score") + F.col("grouped") + more
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "train", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    own = ["id", "train", "known", "logs"]
+    scored = labelled.select(*own, "_text").mapInArrow(
+        run, labelled.select(*own, F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("score")).schema)
+    score = F.col("score") + F.col("logs")
+    return scored.select(
+        F.col("id").alias(id_col), "train", "n_tokens", F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * float(np.log10(total + types + 1))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total + types + 1))).alias("base_score"),
         score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))

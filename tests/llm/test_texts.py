@@ -7,7 +7,7 @@ from re import _parser
 
 import numpy as np
 
-from stockroom.llm import language
+from stockroom.llm import language, word_classes
 from stockroom.llm.licenses import rules, scan, scan_licenses
 from stockroom.llm.outliers import quality_rules
 from stockroom.llm.scratch import Scratch
@@ -237,3 +237,22 @@ def test_scores_of_held_out_texts(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(w in counts for w in t), total)
         assert abs(got[i].base_score - base) < 1e-6 and got[i].score < 0
     assert sum(got[i].score for i in range(0, 120, 4)) > sum(got[i].base_score for i in range(0, 120, 4)) + 30 * 5
+
+
+def test_rare_words_have_classes_of_their_own(spark):
+    """Made-up words of two kinds that alternate; all end alike, and none is among the 16,384 most frequent."""
+    draw = np.random.default_rng(8)
+    often = [[f"{g}{i}" for i in range(8192)] for g in "ab"]
+    rare = [[f"{g}{i}xyz" for i in range(300)] for g in "cd"]
+    texts = [" ".join(w for i in range(t, 8192, 64) for w in (often[0][i], often[1][i])) for t in range(64)] * 6
+    texts += [" ".join(w for _ in range(4) for w in (draw.choice(often[0]), rare[1][i], draw.choice(often[0]), draw.choice(often[1]),
+                                                     rare[0][i], draw.choice(often[1]))) for i in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = word_classes.Vocabulary([word_classes.END, *[w.encode() for pair in zip(*often) for w in pair][:word_classes.UNITS - 1]],
+                                    np.full(word_classes.UNITS, 6))
+    encoded = word_classes.encode(docs.selectExpr("0 as id", "text", "true as train"), words, "id", "text", "train")
+    classes = np.append(np.array([0, *[1 + i % 2 for i in range(word_classes.UNITS - 1)]]), np.ones(word_classes.GROUPS, np.int64))
+    pairs = class_bigrams(word_classes.count_neighbours(encoded, classes, 0, 3), classes, 3)
+    got = {r.word.decode(): (r["class"], r.c) for r in word_classes.class_rare_words(encoded, classes, 0, pairs).collect()}
+    assert np.mean([got[w] == (2, 4) for w in rare[1]]) > 0.95 and np.mean([got[w] == (1, 4) for w in rare[0]]) > 0.95
+    assert word_classes.classes_for(100) == 32 < word_classes.classes_for(400_000) < word_classes.classes_for(10_000_000)
