@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language
+from . import language, toxicity
+from .alignment import aligned_documents, read_models
 from .fingerprints import near_duplicates
 from .licenses import scan_licenses
 from .mixing import mix_sources
@@ -81,3 +82,18 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root).withColumn("train", F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
     return score_texts(docs, "train").select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    found = aligned_documents(_documents(spark, root), read_models())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """The probability that each document is toxic, learned from three quarters of the labelled ones."""
+    docs, labels = (read_table(spark, root, name).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+                    for name in ("documents", "labels"))
+    model = toxicity.fit(docs, labels.filter("not held_out"), "toxic")
+    return toxicity.score_toxicity(docs, model, "doc_id", "held_out").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
