@@ -15,6 +15,8 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
+from unicodedata import category
 
 import pandas as pd
 import pyarrow as pa
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from .scratch import Scratch
 from .text import text_chunks, with_bytes
 
-EMAIL = re.compile(r"[\w.+-]*\w@\w[\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+#: What follows the @ of a mail address.
+HOST = re.compile(r"\w[\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 #: Numbers begin with a digit, a plus sign or a bracket that no word precedes.
 NUMBER = re.compile(r"(?<![\w.@])(?:\+|\()?\d")
 ADDRESS = re.compile(r"(?<![\w.@])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)")
@@ -66,6 +69,9 @@ NAMES = {
 #: Replaced by keyed characters of the same kind.
 KINDS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
+#: Surrogates get longer each time that so many have met another entity's; a run that needs ``ATTEMPTS`` ends with an error.
+LONGER, ATTEMPTS = 4, 60
+
 Mention = tuple[int, int, str, str]
 
 
@@ -113,6 +119,20 @@ def _phone(text: str, start: int, stop: int) -> tuple[int, str] | None:
     return None
 
 
+def _emails(text: str) -> Iterator[Mention]:
+    """Mail addresses, each read outwards from its @, so that no character is read for more than two of them."""
+    last, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > last and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        host = HOST.match(text, at + 1) if start < at and (text[at - 1].isalnum() or text[at - 1] == "_") else None
+        last = host.end() if host else at + 1
+        if host:
+            yield start, last, "email", text[start:last].lower()
+        at = text.find("@", last)
+
+
 def _numbers(text: str) -> Iterator[Mention]:
     """Network addresses, and the telephone and card numbers between them."""
     addresses = [m for m in ADDRESS.finditer(text) if max(map(int, m[0].split("."))) < 256]
@@ -132,7 +152,7 @@ def find_entities(text: str) -> list[Mention]:
     """Start, end, type and canonical value of the entities in ``text``, in order and apart."""
     found: list[Mention] = []
     if "@" in text:
-        found += [(m.start(), m.end(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
+        found += _emails(text)
     numbers = any(map(text.__contains__, KINDS[0]))  # far faster than the pattern, and false for most texts
     if numbers:
         found += _numbers(text)
@@ -160,6 +180,18 @@ def find_entities(text: str) -> list[Mention]:
     return apart
 
 
+@cache
+def _alike(c: str) -> str:
+    """What may stand for a character: the same kind in its script, or only itself if it's no letter or digit."""
+    if c.isascii():
+        return next((k for k in KINDS if c in k), c)
+    kind = category(c)
+    if kind[0] not in "LN":
+        return c
+    block = ord(c) & ~63
+    return "".join(x for x in map(chr, range(block, block + 64)) if category(x) == kind)
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of a canonical value; another one for each ``attempt``."""
     def number(part: str, below: int) -> int:
@@ -169,17 +201,18 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     def alike(text: str, tag: str = "") -> str:
         seed, out = f"{tag}|{text}", []
         for i, c in enumerate(text):
-            chars = next((k for k in KINDS if c in k), c)
+            chars = _alike(c)
             if kind == "key" and c in "0123456789abcdef" and not any(x in text for x in KINDS[2]):
                 chars = "0123456789abcdef"
             out.append(chars[number(f"{i}|{seed}", len(chars))])
         return "".join(out)
 
+    more = "".join(KINDS[0][number(f"more|{i}|{value}", 10)] for i in range(attempt // LONGER))
     if kind == "email":
         user, _, domain = value.rpartition("@")
         labels = domain.split(".")
         hosts = [alike(label, "domain") for label in labels[:-1]]
-        return f"{alike(user, domain)}@{'.'.join(hosts)}.{labels[-1]}"
+        return f"{alike(user, domain)}{more}@{'.'.join(hosts)}.{labels[-1]}"
     if kind == "ip":
         return ".".join(str(low + number(f"{i}|{value}", high - low)) for i, (low, high) in enumerate([(1, 224), (0, 256), (0, 256), (1, 255)]))
     if kind == "card":
@@ -187,9 +220,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return digits[:-1] + str(_luhn(digits))
     if kind == "phone":
         country = COUNTRY.match(value).end()
-        return value[:country] + str(2 + number(value, 8)) + alike(value)[country + 1:]
+        return value[:country] + str(2 + number(value, 8)) + alike(value)[country + 1:] + more
     if kind == "key":
-        return value[:4] + alike(value)[4:] if value.startswith("AKIA") else alike(value)
+        return value[:4] + alike(value)[4:] + more if value.startswith("AKIA") else alike(value) + more
     script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "greek" if "Ͱ" <= value[0] <= "Ͽ" else "latin"
     starts, middles, ends = NAMES[script]
     parts = [starts[number(f"start|{value}", len(starts))]]
@@ -198,9 +231,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     return "".join(parts) + last[number(f"end|{value}", len(last))]
 
 
-def _rendered(new: str, mention: str, kind: str) -> str:
-    """The surrogate in the format in which the entity is written."""
+def _rendered(new: str, mention: str, kind: str, value: str) -> str:
+    """The surrogate in the format in which the entity is written; the digits of a longer one follow."""
     if kind in ("phone", "card"):
+        if len(new) > len(value):
+            return _rendered(new[:len(value)], mention, kind, value) + new[len(value):]
         parts = mention.split("(0)")  # dialled only within the country
         digits = iter(new[-sum(c.isdigit() for part in parts for c in part):])
         return "(0)".join("".join(next(digits) if c.isdigit() else c for c in part) for part in parts)
@@ -211,7 +246,7 @@ def replace_entities(text: str, key: bytes, attempts: Callable[[str, str], int]
     """``text`` with all entities replaced."""
     out, at = [], 0
     for start, end, kind, value in find_entities(text):
-        out += [text[at:start], _rendered(surrogate(key, kind, value, attempts(kind, value)), text[start:end], kind)]
+        out += [text[at:start], _rendered(surrogate(key, kind, value, attempts(kind, value)), text[start:end], kind, value)]
         at = end
     return "".join(out) + text[at:]
 
@@ -241,7 +276,7 @@ def distinct_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Da
 
     named = scratch.store(entities.withColumn("attempt", F.lit(0)).withColumn("new", renew("kind", "value", "attempt")))
     real = entities.select(family("kind").alias("family"), F.col("value").alias("new"), F.lit(True).alias("real")).distinct()
-    while True:
+    for _ in range(ATTEMPTS):
         nth = F.row_number().over(Window.partitionBy("family", "new").orderBy("attempt", "value", "kind"))
         judged = (named.withColumn("family", family("kind")).join(real, ["family", "new"], "left")
                        .withColumn("clash", (nth > 1) | F.coalesce("real", F.lit(False))))
@@ -251,6 +286,7 @@ def distinct_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Da
         settled, again = judged.filter("not clash"), judged.filter("clash").withColumn("attempt", F.col("attempt") + 1)
         named = scratch.store(settled.drop("clash").union(
             again.select("kind", "value", "attempt", renew("kind", "value", "attempt").alias("new"))))
+    raise RuntimeError(f"entities still share surrogates after {ATTEMPTS} attempts")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

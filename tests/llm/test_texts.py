@@ -256,3 +256,22 @@ def test_rare_words_have_classes_of_their_own(spark):
     got = {r.word.decode(): (r["class"], r.c) for r in word_classes.class_rare_words(encoded, classes, 0, pairs).collect()}
     assert np.mean([got[w] == (2, 4) for w in rare[1]]) > 0.95 and np.mean([got[w] == (1, 4) for w in rare[0]]) > 0.95
     assert word_classes.classes_for(100) == 32 < word_classes.classes_for(400_000) < word_classes.classes_for(10_000_000)
+
+
+def test_mail_addresses_of_any_script_are_replaced(spark):
+    """Made-up addresses; one has no ASCII letter at all, and single letters leave few surrogates of their length."""
+    texts = ["иван@почта.рф", "李雷@例子.中国", "élodie@example.com", "x" * 300_000 + " a.b@example.com " + "y" * 300_000,
+             *[f"{a}@{b}.de" for a in "abcdefghijklm" for b in "nopqrstuvwxyz"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, b"k").collect()}
+    assert not {"иван", "почта", "李雷", "例子", "élodie", "a.b"} & set(re.split(r"[@. ]", " ".join(got[i] for i in range(3)))) and "é" not in got[2][:1]
+    assert "a.b@" not in got[3] and len(got[3]) == len(texts[3])
+    short = [got[i] for i in range(4, len(texts))]
+    assert len(set(short)) == len(short) and not set(short) & set(texts)
+
+
+def test_short_numbers_get_longer_when_all_are_taken():
+    value, new = "+43123456", surrogate(b"k", "phone", "+43123456", 9)
+    assert len(new) == len(value) + 2 and new.startswith("+43")
+    text = replace_entities("call +43 123 456.", b"k", lambda kind, value: 9)
+    assert re.fullmatch(r"call \+43 \d{3} \d{5}\.", text)
