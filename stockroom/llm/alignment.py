@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
@@ -36,7 +37,11 @@ from .text import text_chunks, with_bytes
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space other than single spaces between words.
+GAP = re.compile(r"\s\s|^\s|\s$")
 LONG_GAP = re.compile(r"\s{1000}")
+#: Words that are kept with their groups.
+WORDS = 300_000
 PROBE = " One  two,three\n\t4 five'll 67890\r\n ÉTÉ été 日本語 😀 unbelievable counterrevolutionaries "
 ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -84,11 +89,13 @@ class Pieces:
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
         self.tokens = []
-        for i in range(self.model.get_piece_size()):
-            piece = self.model.id_to_piece(i)
+        for piece in self.pieces():
             byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
             self.tokens.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
 
+    def pieces(self) -> list[str]:
+        return [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
@@ -118,29 +125,75 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return i, j
 
 
-def align(texts: list[bytes | None], models: tuple[str, bytes]) -> tuple[list[np.ndarray], ...]:
+def align(texts: Sequence[str], models: tuple[str, bytes]) -> list[list[np.ndarray]]:
     """For each text the ids of both tokenizers, and the number of each one's tokens in every group."""
-    whole = [b" " + t if t else b"" for t in texts]
-    strings = [(t or b"").decode() for t in texts]
     sides = []
     for model in models:
         tokenizer, sizes = load(model)
-        ids = tokenizer.encode(strings)
-        kept = [b"".join(map(tokenizer.tokens.__getitem__, x)) == text for x, text in zip(ids, whole)]
-        sides.append((ids, kept, sizes))
-    usable = [bool(text) and x and y for text, x, y in zip(whole, sides[0][1], sides[1][1])]
+        ids = tokenizer.encode(texts)
+        sides.append((ids, [b"".join(map(tokenizer.tokens.__getitem__, x)) == (" " + t).encode() for x, t in zip(ids, texts)], sizes))
+    usable = [x and y for x, y in zip(sides[0][1], sides[1][1])]
     none, flats, counts, ends = np.zeros(0, np.int32), [], [], []
     for ids, _, sizes in sides:
         used = [np.array(x, np.int32) if ok else none for x, ok in zip(ids, usable)]
         flats.append(np.concatenate([none, *used]))
-        counts.append(np.array([len(x) for x in used]))
+        counts.append(np.array([len(x) for x in used], np.int64))
         ends.append(np.cumsum(sizes[flats[-1]]))
     if not any(usable):
-        return tuple([none] * len(texts) for _ in range(4))
+        return [[none] * len(texts) for _ in range(4)]
     cuts = common_ends(*ends)  # all texts at once: they end together on both sides
-    out = [np.split(flat, np.cumsum(count)[:-1]) for flat, count in zip(flats, counts)]
     groups = np.searchsorted(cuts[0], np.cumsum(counts[0]))  # groups before the next text
-    return *out, *[np.split(np.diff(cut, prepend=-1).astype(np.int32), groups[:-1]) for cut in cuts]
+    return [*[np.split(flat, np.cumsum(count)[:-1]) for flat, count in zip(flats, counts)],
+            *[np.split(np.diff(cut, prepend=-1).astype(np.int32), groups[:-1]) for cut in cuts]]
+
+
+class Aligner:
+    """Aligns texts word by word, each distinct word once.
+
+    Neither tokenizer has a token that goes on after a single space, so every such
+    space is a cut.  Texts with other white space next to a space are taken whole.
+    """
+
+    def __init__(self, models: tuple[str, bytes]):
+        self.models = models
+        split = re.compile("[^▁]▁")
+        self.by_word = load(models[0])[0].same and not any(map(split.search, load(models[1])[0].pieces()))
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.values = [np.zeros(0, np.int32) for _ in range(4)]
+        self.counts = [np.zeros(0, np.int64) for _ in range(4)]
+
+    def __call__(self, texts: Sequence[str]) -> list[pa.ListArray]:
+        """The columns of ``align`` for each text; empty ones are empty lists."""
+        if len(self.numbers) > WORDS or len(self.values[0]) > 8 * WORDS:
+            self.clear()
+        split = [(t.split(" ") if self.by_word and not GAP.search(t) else [t]) if t else [] for t in texts]
+        if new := list(set().union(*split).difference(self.numbers)):
+            self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)))
+            for i, column in enumerate(align(new, self.models)):
+                self.values[i] = np.concatenate([self.values[i], *column])
+                self.counts[i] = np.append(self.counts[i], [len(x) for x in column])
+        sizes = np.array([len(x) for x in split])
+        words = np.array([self.numbers[w] for x in split for w in x], np.int64)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        changed = np.bincount(text, self.counts[0][words] == 0, len(texts)) > 0  # a tokenizer doesn't keep all bytes
+        words, text = words[~changed[text]], text[~changed[text]]
+        out = []
+        for values, counts in zip(self.values, self.counts):
+            count = counts[words]
+            ends = np.cumsum(count)
+            places = np.repeat((np.cumsum(counts) - counts)[words] - ends + count, count) + np.arange(count.sum())
+            offsets = np.cumsum(np.append(0, np.bincount(text, count, len(texts)))).astype(np.int32)
+            out.append(pa.ListArray.from_arrays(offsets, values[places]))
+        return out
+
+
+@lru_cache(maxsize=1)
+def aligner(models: tuple[str, bytes]) -> Aligner:
+    """The aligner of this Python worker, kept from task to task."""
+    return Aligner(models)
 
 
 def align_tokens(docs: DataFrame, models: tuple[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,9 +205,7 @@ def align_tokens(docs: DataFrame, models: tuple[str, bytes], id_col: str = "doc_
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            columns = align(batch.column("_text").to_pylist(), models)
-            arrays = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, c)], dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *c]))
-                      for c in columns]
+            arrays = aligner(models)([(t or b"").decode() for t in batch.column("_text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=[id_col, "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     return with_bytes(docs, text_col, id_col).mapInArrow(run, f"{id_col} {docs.schema[id_col].dataType.simpleString()}, {ALIGNED}")
@@ -170,17 +221,23 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
     return a << 32 | b
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Let Python workers get fewer rows at a time from queries that run meanwhile, as rows with all tokens are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """``link`` and ``n``: how often the same two tokens end together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in _slices(batches):
+        for batch in batches:
             new, n = np.unique(_links(batch), return_counts=True)
             links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(links)).astype(np.int64)
@@ -219,7 +276,7 @@ def score_links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: list[str] = []
-        for batch in _slices(batches):
+        for batch in batches:
             size = 1 + max([_flat(batch, c).max(initial=0) for c in ("a_ids", "b_ids")])
             numbers += [f"{i}{mark}" for i in range(len(numbers) // 3, size) for mark in ",|;"]
             place = np.searchsorted(links, _links(batch))
@@ -243,5 +300,12 @@ def score_links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def aligned_documents(docs: DataFrame, models: tuple[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Align all documents, and score their links (see ``score_links``)."""
-    return score_links(Scratch(docs.sparkSession, "align_tokens").store(align_tokens(docs, models, id_col, text_col)), id_col)
+    """Align all documents, and score their links (see ``score_links``), with a SHA-256 of ``groups`` in its place.
+
+    Where there are no tokens, it is an empty text.
+    """
+    scratch = Scratch(docs.sparkSession, "align_tokens")
+    with small_batches(docs.sparkSession):
+        found = score_links(scratch.store(align_tokens(docs, models, id_col, text_col)), id_col)
+        digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+        return scratch.store(found.select(*[c for c in found.columns if c != "groups"], digest))

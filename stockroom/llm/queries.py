@@ -86,9 +86,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual their links are."""
-    found = aligned_documents(_documents(spark, root), read_models())
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+    return aligned_documents(_documents(spark, root), read_models())
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -68,12 +69,12 @@ def models():
 
 # Odd texts made up for the test: other scripts, token names as plain text, control characters, long runs.
 TEXTS = ["One two,three  four", "", None, "日本語 😀 ÉTÉ", "<|endoftext|> <0x41> </s>", "\x00\t\n\r\n ", "a▁b", "=" * 3000, " " * 5000 + "x",
-         "One two,three  four"]
+         "One two,three  four", "single spaces only, and\na line", "one \n two", "ends \n"]
 
 
 def test_groups_cover_the_same_bytes_and_can_not_be_cut(models):
     a, b = (alignment.load(m)[0] for m in models)
-    found = list(zip(*alignment.align([t and t.encode() for t in TEXTS], models)))
+    found = [[np.array(x, int) for x in row] for row in zip(*[c.to_pylist() for c in alignment.Aligner(models)([t or "" for t in TEXTS])])]
     assert [i for i, x in enumerate(found) if not len(x[0])] == [1, 2, 6]
     for text, (a_ids, b_ids, a_sizes, b_sizes) in zip(TEXTS, found):
         if not len(a_ids):
@@ -87,8 +88,11 @@ def test_groups_cover_the_same_bytes_and_can_not_be_cut(models):
 
 def test_links_are_counted_over_the_corpus(spark, models):
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(TEXTS)], "doc_id int, text string, n_a int, groups string")
-    rows = alignment.aligned_documents(docs, models).toPandas()
+    aligned = alignment.align_tokens(docs, models)
+    rows = alignment.score_links(aligned).toPandas()
     assert len(rows) == len(TEXTS)
+    digests = {r.doc_id: r.groups_sha256 for r in alignment.aligned_documents(docs, models).collect()}
+    assert digests == {r.doc_id: sha256(r.groups.encode()).hexdigest() if r.groups else "" for r in rows.itertuples()}
     groups = [[tuple([*map(int, side.split(","))] for side in g.split("|")) for g in t.split(";")] if t else [] for t in rows["groups"]]
     counts = Counter((a[-1], b[-1]) for doc in groups for a, b in doc)
     most = {}
