@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ class ByteLevel:
     def encode(self, texts: list[str]) -> list[list[int]]:
         if not self.same:
             return self._encode([" " + t for t in texts])
-        return [self._encode([" " + t])[0] if LONG_GAP.search(t) else self.ranked.encode_ordinary(" " + t) for t in texts]
+        return [self._encode([" " + t])[0] if len(t) >= 1000 and LONG_GAP.search(t) else self.ranked.encode_ordinary(" " + t) for t in texts]
 
 
 class Pieces:
@@ -125,26 +126,29 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return i, j
 
 
-def align(texts: Sequence[str], models: tuple[str, bytes]) -> list[list[np.ndarray]]:
-    """For each text the ids of both tokenizers, and the number of each one's tokens in every group."""
+def align(texts: Sequence[str], models: tuple[str, bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The ids of both tokenizers, and the number of each one's tokens in every group, for all texts one after another.
+
+    Then, how many of these values each text has.  A text of which a tokenizer
+    doesn't keep all bytes has none.
+    """
     sides = []
     for model in models:
         tokenizer, sizes = load(model)
         ids = tokenizer.encode(texts)
         sides.append((ids, [b"".join(map(tokenizer.tokens.__getitem__, x)) == (" " + t).encode() for x, t in zip(ids, texts)], sizes))
     usable = [x and y for x, y in zip(sides[0][1], sides[1][1])]
-    none, flats, counts, ends = np.zeros(0, np.int32), [], [], []
+    values, counts, ends = [], [], []
     for ids, _, sizes in sides:
-        used = [np.array(x, np.int32) if ok else none for x, ok in zip(ids, usable)]
-        flats.append(np.concatenate([none, *used]))
-        counts.append(np.array([len(x) for x in used], np.int64))
-        ends.append(np.cumsum(sizes[flats[-1]]))
+        used = ids if all(usable) else [x if ok else [] for x, ok in zip(ids, usable)]
+        values.append(np.fromiter(chain.from_iterable(used), np.int32))
+        counts.append(np.fromiter(map(len, used), np.int64))
+        ends.append(np.cumsum(sizes[values[-1]]))
     if not any(usable):
-        return [[none] * len(texts) for _ in range(4)]
+        return [np.zeros(0, np.int32)] * 4, [np.zeros(len(texts), np.int64)] * 4
     cuts = common_ends(*ends)  # all texts at once: they end together on both sides
-    groups = np.searchsorted(cuts[0], np.cumsum(counts[0]))  # groups before the next text
-    return [*[np.split(flat, np.cumsum(count)[:-1]) for flat, count in zip(flats, counts)],
-            *[np.split(np.diff(cut, prepend=-1).astype(np.int32), groups[:-1]) for cut in cuts]]
+    groups = np.diff(np.searchsorted(cuts[0], np.cumsum(counts[0])), prepend=0)
+    return [*values, *[np.diff(cut, prepend=-1).astype(np.int32) for cut in cuts]], [*counts, groups, groups]
 
 
 class Aligner:
@@ -166,15 +170,14 @@ class Aligner:
         self.counts = [np.zeros(0, np.int64) for _ in range(4)]
 
     def __call__(self, texts: Sequence[str]) -> list[pa.ListArray]:
-        """The columns of ``align`` for each text; empty ones are empty lists."""
+        """The four columns of ``align`` with a list for each text."""
         if len(self.numbers) > WORDS or len(self.values[0]) > 8 * WORDS:
             self.clear()
         split = [(t.split(" ") if self.by_word and not GAP.search(t) else [t]) if t else [] for t in texts]
         if new := list(set().union(*split).difference(self.numbers)):
             self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)))
-            for i, column in enumerate(align(new, self.models)):
-                self.values[i] = np.concatenate([self.values[i], *column])
-                self.counts[i] = np.append(self.counts[i], [len(x) for x in column])
+            for kept, found in zip((self.values, self.counts), align(new, self.models)):
+                kept[:] = map(np.append, kept, found)
         sizes = np.array([len(x) for x in split])
         words = np.array([self.numbers[w] for x in split for w in x], np.int64)
         text = np.repeat(np.arange(len(texts)), sizes)
