@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .functions.numeric import MONEY, money_sum
 from .operators import ranking as RK
 from .operators import series as SER
+from .plans import baskets, demand, refresh, returning, stock
 from .plans import derive as D
 from .plans import integrity as I
 from .plans import loads as L
@@ -494,6 +495,43 @@ def returns_merge(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load, clean and fill all core tables, run the eleven reports on them, and publish everything as one version."""
+    return refresh.full_refresh(spark, _core_tables(spark, root), target or work_folder(spark, "full_refresh"))
+
+
+# --------------------------------------------------------------------------- planning
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly units expected of every SKU for the next 13 weeks, with a back-test on the last 13."""
+    return demand.demand_forecast(*_t(spark, root, "sales_history", "sku_master"))
+
+
+def unconstrained_demand(spark: SparkSession, root: str) -> DataFrame:
+    """What customers would have bought of each SKU had stock never run out."""
+    return demand.unconstrained_demand(*_t(spark, root, "sales_history", "inventory_snapshot", "sku_master"))
+
+
+def parts_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of SKUs that customers order on the same day more or less often than chance."""
+    return baskets.parts_bought_together(*_t(spark, root, "sales_history"))
+
+
+def open_order_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """The stock at hand promised to open orders, oldest first, and what must be backordered."""
+    return stock.open_order_allocation(*_t(spark, root, "open_order_lines", "inventory_snapshot", "sales_history"))
+
+
+def stock_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    """What shipments and restocked returns don't explain of the change between two stock counts."""
+    return stock.stock_roll_forward(*_t(spark, root, "inventory_snapshot", "sales_history", "return_lines"))
+
+
+def return_curves(spark: SparkSession, root: str) -> DataFrame:
+    """The share of shipped lines that come back within so many days, per category."""
+    return returning.return_curves(*_t(spark, root, "sales_history", "return_lines", "sku_master"))
+
+
 # --------------------------------------------------------------------------- streams
 #
 # Each stream job runs its query over every file present (an ``availableNow``

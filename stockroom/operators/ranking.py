@@ -34,9 +34,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def ranked_running_total(df: DataFrame, measure: str, tie_break: str, partition_by: Sequence[str] = (),
                          rank_col: str = "rank", running_col: str = "running",
-                         total_col: str = "total", parts: int | None = None) -> DataFrame:
+                         total_col: str = "total", parts: int | None = None,
+                         order: Sequence[Column] | None = None) -> DataFrame:
     """Rank rows by ``measure`` descending then ``tie_break`` ascending within ``partition_by``.
 
+    ``order`` ranks by other columns instead, still followed by ``tie_break``.
+
     Adds ``rank_col`` (1, 2, ...; ties broken by ``tie_break``, which must be
     unique within a partition), ``running_col`` (the measure summed through this
     rank, inclusive) and ``total_col`` (the partition's total).  ``measure`` must
@@ -53,7 +56,7 @@ def ranked_running_total(df: DataFrame, measure: str, tie_break: str, partition_
     spark = df.sparkSession
     if parts is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(measure).desc(), F.col(tie_break).asc()]
+    order = [*(order or [F.col(measure).desc()]), F.col(tie_break).asc()]
     checkpoint_root(spark)
     # The range id comes from the task that holds the row, so it is only
     # meaningful for this one shuffle: the rows and their ids are checkpointed
