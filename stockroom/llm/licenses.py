@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,7 @@ cddl-1 | distribution | common development and distribution licen[cs]e(?: (?:ver
 cpl-1 | common | common public licen[cs]e (?:version |v ?)?1(?: 0)?
 artistic-2 | artistic | artistic licen[cs]e (?:version |v ?)?2(?: 0)?
 artistic-1 | artistic | artistic licen[cs]e (?:version |v ?)?1(?: 0)?
+bsl-1 | bsl | bsl 1 0
 bsl-1 | boost | boost software licen[cs]e(?: (?:version |v ?)?1 0)?
 busl-1.1 | business | business source licen[cs]e(?: (?:version |v ?)?1 1)?
 sspl-1 | server | server side public licen[cs]e(?: (?:version |v ?)?1)?
@@ -118,15 +120,31 @@ cc-by | cc | cc by [1-4] [05]
 cc-by | commons | creative commons attribution(?: [1-4] [05])?
 """
 
+#: Label, keyword and a sentence that only the license's own text or notice has, which often doesn't name it.
+SENTENCES = r"""
+mit | granted | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+bsl-1 | granted | permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause | endorse | contributors may be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+isc | permission | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+apache-2 | contributor | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|except)
+gpl-3 | copyleft | the gnu general public license is a free copyleft license for software and other kinds of works
+gpl-2 | licenses | the licenses for most software are designed to take away your freedom to share and change it
+zlib | origin | the origin of this software must not be misrepresented
+unlicense | unencumbered | free and unencumbered software released into the public domain
+"""
+
 #: How a license is referred to, with the confidence of such a rule, in order of priority; NAME is its name.
 FORMS = (
     (1.0, r"spdx licen[cs]e identifier (?:NAME)"),
     (0.95, r"(?:(?:licen[cs]ed|released|distributed|published|available|provided|covered|governed|redistributed) under|(?:covered|governed) by) "
            r"(?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:an? )?(?:NAME)(?: licen[cs]e)?"),
+    (0.85, r"licen[cs]e (?:NAME)"),
     (0.8, r"(?:NAME) licen[cs]e(?:d)?"),
 )
 #: Names that say enough by themselves.
-PLAIN = re.compile(r"public licen|documentation licen|software licen|database licen|creative commons|^cc|^\(\?:cc0|apache \(")
+PLAIN = re.compile(r"gpl \?|public licen|documentation licen|software licen|database licen|creative commons|^cc|^\(\?:cc0|apache \(")
 NOT_WORD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -140,9 +158,10 @@ class Rule:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All rules in order of priority: stronger forms first, and more specific licenses first within a form."""
-    names = [[part.strip() for part in line.split(" | ", 2)] for line in LICENSES.strip().splitlines()]
-    made = [(label, key, form.replace("NAME", name), sure) for sure, form in FORMS for label, key, name in names]
+    """All rules in order of priority: whole sentences, then stronger forms first, and more specific licenses first within a form."""
+    names, sentences = ([[part.strip() for part in line.split(" | ", 2)] for line in table.strip().splitlines()] for table in (LICENSES, SENTENCES))
+    made = [(label, key, sentence, 0.95) for label, key, sentence in sentences]
+    made += [(label, key, form.replace("NAME", name), sure) for sure, form in FORMS for label, key, name in names]
     made += [(label, key, f"(?:{name})", 0.7) for label, key, name in names if PLAIN.search(name)]
     return tuple(Rule(label, b" " + key.encode(), re.compile(b" (?:" + pattern.encode() + b")(?= )"), sure)
                  for label, key, pattern, sure in made)
@@ -152,13 +171,22 @@ def detect(words: bytes) -> list[tuple[int, int, str, float]]:
     """Start, end, label and confidence of the detections in words that are set off by single spaces."""
     found: list[tuple[int, int, str, float]] = []
     held: dict[bytes, bool] = {}
+    # Detections that lie within no other, in order: their ends ascend like their starts.
+    starts, ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for rule in rules():
         if rule.keyword not in held:
             held[rule.keyword] = rule.keyword in words
-        if held[rule.keyword]:
-            for match in rule.pattern.finditer(words):
-                if not any(start <= match.start() and match.end() <= end for start, end, _, _ in found):
-                    found.append((match.start(), match.end(), rule.label, rule.confidence))
+        if not held[rule.keyword] or not (spans := [m.span() for m in rule.pattern.finditer(words)]):
+            continue
+        start, end = np.array(spans, np.int64).T
+        before = np.searchsorted(starts, start, side="right") - 1
+        new = (before < 0) | (ends[before] < end) if len(starts) else np.ones(len(start), bool)
+        found += [(i, j, rule.label, rule.confidence) for i, j in zip(start[new].tolist(), end[new].tolist())]
+        starts, ends = np.append(starts, start[new]), np.append(ends, end[new])
+        order = np.lexsort((-ends, starts))
+        starts, ends = starts[order], ends[order]
+        widest = ends > np.append(-1, np.maximum.accumulate(ends)[:-1])
+        starts, ends = starts[widest], ends[widest]
     return found
 
 
@@ -171,13 +199,16 @@ def scan(text: bytes | None) -> tuple[int, int, int | None, int | None, str, str
     for phrase, label in PHRASES.items():
         at = words.find(sought := f" {phrase} ".encode())
         while at >= 0:
-            places.append(words.count(b" ", 0, at))
+            places.append(at)
             base.add(label)
             at = words.find(sought, at + 1)
     found = detect(words)
     labels = base | {label for _, _, label, _ in found}
-    spans = [{"label": label, "first_word": words.count(b" ", 0, start), "last_word": words.count(b" ", 0, end) - 1}
-             for start, end, label, _ in sorted(found)]
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32) if found or places else np.zeros(0, np.int64)
+    places = np.searchsorted(spaces, places).tolist()  # a word's number is that of the spaces before the one in front of it
+    found.sort()
+    firsts, lasts = (np.searchsorted(spaces, [m[i] for m in found]).tolist() for i in (0, 1))
+    spans = [{"label": m[2], "first_word": first, "last_word": last - 1} for m, first, last in zip(found, firsts, lasts)]
     score = max([sure for _, _, _, sure in found] + [1.0] * bool(base), default=0.0)
     return (len(split), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(labels)), score, spans)

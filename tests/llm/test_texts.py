@@ -110,6 +110,29 @@ def test_licenses_named_without_the_word():
     assert labels("Published by MIT, provided by the University of Illinois") == ""
 
 
+def test_license_texts_that_do_not_name_the_license():
+    labels = lambda text: scan(text.encode())[5]
+    assert labels("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that") == "bsd"
+    assert labels("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the") == "mit"
+    assert labels("The GNU General Public License is a free, copyleft license for software and other kinds of works.") == "gpl-3"
+    assert (labels("GPLv3+"), labels("LICENSE: Apache-2.0"), labels("SPDX-License-Identifier: BSL-1.0")) == ("gpl-3", "apache-2", "bsl-1")
+
+
+def test_phrases_and_detections_equal_plain_searches():
+    """Thousands of phrases in one text, at places that a plain search over its words finds as well."""
+    draw = np.random.default_rng(4)
+    parts = ["under the MIT license", "Apache License, Version 2", "CC-BY-NC", "GNU Lesser General Public License, version 3", "the license", "x, y"]
+    text = " ".join(draw.choice(parts, 30_000))
+    words = re.findall(r"[a-z0-9]+", text.lower())
+    phrases = ["under the mit license".split(), "apache license version 2".split(), "cc by nc".split()]
+    places = [i for i in range(len(words)) for p in phrases if words[i:i + len(p)] == p]
+    found = scan(text.encode())
+    assert found[:4] == (len(words), len(places), min(places), max(places))
+    spans = [(s["first_word"], s["last_word"], s["label"]) for s in found[7]]
+    lesser = [i + 6 for i in range(len(words)) if words[i:i + 7] == "gnu lesser general public license version 3".split()]
+    assert [s[1] for s in spans if s[2] == "lgpl-3"] == lesser and not any(s[2] in ("gpl", "lgpl", "gpl-3") for s in spans)
+
+
 # ----------------------------------------------------------------------------- quality
 
 def test_statistics_match_plain_counts_and_outliers_go(spark):
