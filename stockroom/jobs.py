@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .functions.numeric import MONEY, money_sum
 from .operators import ranking as RK
 from .operators import series as SER
-from .plans import baskets, demand, refresh, returning, stock
+from .plans import baskets, demand, margins, refresh, returning, stock
 from .plans import derive as D
 from .plans import integrity as I
 from .plans import loads as L
@@ -527,6 +527,16 @@ def stock_roll_forward(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_roll_forward(*_t(spark, root, "inventory_snapshot", "sales_history", "return_lines"))
 
 
+def unfilled_demand_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Units that each SKU failed to deliver, by whether it was out of stock or shipping failed."""
+    return margins.unfilled_demand_causes(*_t(spark, root, "sales_history", "inventory_snapshot", "sku_master"))
+
+
+def customer_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer earns the company after cost of goods, returns and handling."""
+    return margins.customer_profitability(*_t(spark, root, "sales_history", "customer_master", "sku_master", "return_lines"))
+
+
 def return_curves(spark: SparkSession, root: str) -> DataFrame:
     """The share of shipped lines that come back within so many days, per category."""
     return returning.return_curves(*_t(spark, root, "sales_history", "return_lines", "sku_master"))
