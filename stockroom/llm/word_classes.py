@@ -23,8 +23,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from .scratch import Scratch
 from .text import CHUNK, lower_words, text_chunks, with_bytes
@@ -36,6 +38,10 @@ UNITS, GROUPS = 1 << 14, 1 << 10
 #: The least number of classes.
 CLASSES = 32
 PASSES = 12
+#: Bytes of text that look up their rare words together.
+BLOCK = 1 << 24
+#: Pieces in which the tables of neighbours are added up.
+PARTS = 64
 
 
 def count_words(docs: DataFrame, text_col: str, most: int = 500_000) -> DataFrame:
@@ -80,10 +86,19 @@ def group_of(word: bytes) -> int:
     return UNITS + crc32(word[-3:]) % GROUPS
 
 
+def hashes(words: list[bytes]) -> np.ndarray:
+    """The numbers by which words are told apart once texts are encoded; of ten billion words, a few share one."""
+    return np.array([xxh3_64_intdigest(w) for w in words], np.uint64).view(np.int64)
+
+
 def encode(docs: DataFrame, words: Vocabulary, id_col: str, text_col: str, train_col: str) -> DataFrame:
-    """Each text as the units of its tokens, ``_text``, and ``rare``, those of its words that are in a group, in order."""
+    """Each text as the units of its tokens, ``_text``, and ``rare``, the hashes of its words that are in a group, in order.
+
+    Neighbouring texts of about ``BLOCK`` bytes together have the same ``block``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, end = words.number, words.number[END]
+        first, read = TaskContext.get().partitionId() << 32, 0
         for batch in text_chunks(batches):
             units, rare = [], []
             for text in batch.column("_text").to_pylist():
@@ -92,13 +107,15 @@ def encode(docs: DataFrame, words: Vocabulary, id_col: str, text_col: str, train
                 others = [tokens[i] for i in np.flatnonzero(codes < 0).tolist()]
                 codes[codes < 0] = [group_of(w) for w in others]
                 units.append(codes.astype(np.uint16).tobytes())
-                rare.append(others)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rare, pa.list_(pa.binary())),
-                                              pa.array(units, pa.binary())], names=["id", "train", "rare", "_text"])
+                rare.append(hashes(others))
+            block = pa.array(np.full(batch.num_rows, first + read // BLOCK))
+            read += batch.column("_text").nbytes
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), block, pa.array(rare, pa.list_(pa.int64())),
+                                              pa.array(units, pa.binary())], names=["id", "train", "block", "rare", "_text"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return with_bytes(docs, text_col, F.col(id_col), F.coalesce(train_col, F.lit(False)).alias("train")).mapInArrow(
-        run, f"id {kind}, train boolean, rare array<binary>, _text binary")
+        run, f"id {kind}, train boolean, block long, rare array<long>, _text binary")
 
 
 def _chain(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +126,7 @@ def _chain(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 def count_neighbours(texts: DataFrame, classes: np.ndarray, end: int, n_classes: int) -> np.ndarray:
     """For each unit: the classes after it, the classes before it, and how often it follows itself."""
-    size = len(classes)
-    names = [f"n{i}" for i in range(2 * n_classes + 1)]
+    size, width = len(classes), 2 * n_classes + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         after, before, same = np.zeros(size * n_classes, np.int64), np.zeros(size * n_classes, np.int64), np.zeros(size, np.int64)
@@ -120,14 +136,24 @@ def count_neighbours(texts: DataFrame, classes: np.ndarray, end: int, n_classes:
             before += np.bincount(right.astype(np.int64) * n_classes + classes[left], minlength=len(before))
             same += np.bincount(right[left == right], minlength=size)
         table = np.hstack([after.reshape(size, -1), before.reshape(size, -1), same[:, None]])
-        seen = np.flatnonzero(table.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(c) for c in table[seen].T]], names=["unit", *names])
-
-    counted = texts.select("_text").mapInArrow(run, "unit long, " + ", ".join(f"{n} long" for n in names))
-    rows = counted.groupBy("unit").agg(*[F.sum(n).alias(n) for n in names]).toArrow()  # a row for each unit at most
-    table = np.zeros((size, len(names)), np.int64)
-    table[rows["unit"].to_numpy()] = np.column_stack([rows[n].to_numpy() for n in names])
-    return table
+        for part, rows in enumerate(np.array_split(table, PARTS)):
+            small = rows.astype(np.min_scalar_type(rows.max()))  # most units are far too rare to need 64 bits
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([small.itemsize], pa.int32()),
+                                              pa.array([small.tobytes()], pa.binary())], names=["part", "bytes", "cells"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, width, cells in zip(batch.column("part").to_pylist(), batch.column("bytes").to_pylist(), batch.column("cells")):
+                sums[part] = sums.get(part, np.int64(0)) + np.frombuffer(cells.as_buffer(), f"u{width}").astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                                         names=["part", "cells"])
+
+    # Whole pieces of the tables are added at once, as single counts would cost far more time.
+    pieces = texts.select("_text").mapInArrow(run, "part int, bytes int, cells binary").repartition("part")
+    rows = pieces.mapInArrow(add, "part int, cells binary").toArrow().sort_by("part")
+    cells = b"".join(rows["cells"].to_pylist())  # a table of fixed size, whatever the texts
+    return np.frombuffer(cells, np.int64).reshape(size, width) if cells else np.zeros((size, width), np.int64)
 
 
 def class_bigrams(table: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -167,12 +193,12 @@ def exchange(table: np.ndarray, classes: np.ndarray, n_classes: int, may_move: n
     return moved
 
 
-def best_classes(words: np.ndarray, after: np.ndarray, before: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def best_classes(words: np.ndarray, after: np.ndarray, before: np.ndarray, times: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The class for each word that raises the likelihood most, when the others stay.
 
-    ``words`` numbers the word of each occurrence, in order; ``after`` and
-    ``before`` are the classes next to it, and ``old`` the words' classes, with
-    which ``pairs`` was counted.
+    ``words`` numbers the words, in order; ``after`` and ``before`` are the classes
+    next to them, so many ``times``.  ``old`` holds the words' classes, with which
+    ``pairs`` was counted.
     """
     def h(x: np.ndarray) -> np.ndarray:
         return x * np.log(np.maximum(x, 1))
@@ -192,65 +218,110 @@ def best_classes(words: np.ndarray, after: np.ndarray, before: np.ndarray, old:
             gain[row[starts]] += sign * np.add.reduceat(more, starts)
 
     for near, table in ((after, pairs), (before, pairs.T)):
-        keys, counts = np.unique(words * n + near, return_counts=True)
+        keys, counts = add_up(words * n + near, times)
         add(keys // n, keys % n, counts, table, 1)
-        add(np.arange(size), np.zeros(size, np.int64), np.bincount(words, minlength=size), table.sum(axis=1)[:, None], -1)
+        add(np.arange(size), np.zeros(size, np.int64), np.bincount(words, times, size).astype(np.int64), table.sum(axis=1)[:, None], -1)
     best, row = gain.argmax(axis=1), np.arange(size)
     return np.where(gain[row, best] > gain[row, old] + 1e-6, best, old)
 
 
+def add_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's ``times``."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.add.reduceat(times[order], starts) if len(keys) else times
+
+
 def class_rare_words(texts: DataFrame, classes: np.ndarray, end: int, pairs: np.ndarray) -> DataFrame:
-    """``word``, ``c`` and ``class`` of all words in ``texts`` that aren't among the most frequent."""
+    """``word`` (its hash), ``c`` and ``class`` of all words in ``texts`` that aren't among the most frequent.
+
+    Tasks count the classes beside each word before they pass them on.  Then the
+    rows of a word follow one another, and those that go on in the next batch
+    wait as counts, so that a word costs the same memory however often it occurs.
+    """
     n = len(pairs)
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, 4 * CHUNK):
             left, right = _chain(batch, end)
             at = np.flatnonzero(right >= UNITS)  # an end follows each
             near = classes[right[at + 1]] * n + classes[left[at]]
-            yield pa.RecordBatch.from_arrays([batch.column("rare").flatten(), pa.array(near, pa.int32())], names=["word", "near"])
+            words, first, number = np.unique(batch.column("rare").flatten().to_numpy(), return_index=True, return_inverse=True)
+            keys, times = add_up(number * n * n + near, np.ones(len(at), np.int64))
+            own = keys // (n * n)
+            group = right[at][first][own].astype(np.int64) - UNITS
+            seen = times << 32 | keys % (n * n) * GROUPS + group  # one number takes half the room of three
+            yield pa.RecordBatch.from_arrays([pa.array(words[own]), pa.array(seen)], names=["word", "seen"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
-                near, sizes = batch.column("near").flatten().to_numpy(), batch.column("c").to_numpy()
-                old = np.array([classes[group_of(w)] for w in batch.column("word").to_pylist()])
-                best = best_classes(np.repeat(np.arange(len(old)), sizes), near // n, near % n, old, pairs)
-                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(best, pa.int32())],
-                                                 names=["word", "c", "class"])
-
-    found = texts.select("rare", "_text").mapInArrow(places, "word binary, near int").groupBy("word").agg(F.collect_list("near").alias("near"))
-    return found.select("word", F.size("near").cast("long").alias("c"), "near").mapInArrow(choose, "word binary, c long, class int")
+        def settle(word: np.ndarray, place: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            near, unit = place // GROUPS, UNITS + place % GROUPS
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][:len(word)])
+            number = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(word)))
+            best = best_classes(number, near // n, near % n, times, classes[unit[starts]], pairs)
+            sums = np.bincount(number, times, len(starts)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(word[starts]), pa.array(sums), pa.array(best, pa.int32())], names=["word", "c", "class"])
+
+        rest = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            word, seen = [c.to_numpy() for c in batch.columns]
+            rows = [np.concatenate(x) for x in zip(rest, (word, seen & (1 << 32) - 1, seen >> 32))]
+            if not len(rows[0]):
+                continue
+            last = int(np.flatnonzero(rows[0] != rows[0][-1])[-1]) + 1 if rows[0][0] != rows[0][-1] else 0
+            if last:
+                yield settle(*[r[:last] for r in rows])
+            places, times = add_up(rows[1][last:], rows[2][last:])
+            rest = [rows[0][last:last + len(places)], places, times]
+        if len(rest[0]):
+            yield settle(*rest)
+
+    found = texts.select("rare", "_text").mapInArrow(count, "word long, seen long")
+    return found.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, c long, class int")
 
 
 def label_texts(texts: DataFrame, rare: DataFrame, words: Vocabulary, classes: np.ndarray) -> DataFrame:
     """Each text as the classes of its tokens, ``_text``; ``known`` of them are in the training texts.
 
-    ``logs`` is the sum of log10(count + 1).  New words keep the class of their group.
+    ``logs`` is the sum of log10(count + 1).  New words keep the class of their
+    group.  Each block of texts asks once for each of its words.
     """
-    told = (texts.select("row", F.posexplode("rare").alias("at", "word")).join(rare, "word").groupBy("row")
-            .agg(F.collect_list("at").alias("at"), F.collect_list("class").alias("class"), F.sum(F.log10(F.col("c") + 1)).alias("more"))
-            .withColumnRenamed("row", "_row"))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("asks").to_numpy()
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(blocks)]):
+                distinct = np.unique(batch.column("rare").slice(start, end - start).flatten().to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), blocks[start])), pa.array(distinct)], names=["asks", "word"])
+
+    asked = texts.select(F.col("block").alias("asks"), "rare").mapInArrow(ask, "asks long, word long")
+    told = asked.join(rare, "word").select("asks", "word", "c", "class")
     logs = np.log10(words.counts + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            known, sums, labels = [], [], []
-            for text, at, own, more in zip(*[batch.column(c) for c in ("_text", "at", "class", "more")]):
-                units = np.frombuffer(text.as_py(), np.uint16)
-                label, found = classes[units].astype(np.uint16), units[units < UNITS]
-                if at.is_valid:
-                    label[np.flatnonzero(units >= UNITS)[at.values.to_numpy()]] = own.values.to_numpy()
-                known.append(int((words.counts[found] > 0).sum()) + (len(at) if at.is_valid else 0))
-                sums.append(float(logs[found].sum()) + (more.as_py() or 0.0))
-                labels.append(label.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), pa.array(known, pa.int64()),
-                                              pa.array(sums, pa.float64()), pa.array(labels, pa.binary())],
-                                             names=["id", "train", "known", "logs", "_text"])
-
-    joined = texts.join(told, texts["row"] == told["_row"], "left").select("id", "train", "at", "class", "more", "_text")
-    return joined.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, train boolean, known long, logs double, _text binary")
+    def run(block: pa.Table, told: pa.Table) -> pa.Table:
+        told = told.sort_by("word")
+        keys, counts, own = [told[c].to_numpy() for c in ("word", "c", "class")]
+        known, sums, labels = [], [], []
+        for text, hashed in zip(block["_text"], block["rare"]):
+            units = np.frombuffer(text.as_buffer(), np.uint16)
+            label, found = classes[units].astype(np.uint16), units[units < UNITS]
+            seen, more = int((words.counts[found] > 0).sum()), 0.0
+            if len(hashed) and len(keys):
+                asked = hashed.values.to_numpy()
+                at = np.searchsorted(keys, asked)
+                at[at == len(keys)] = 0
+                hit = np.flatnonzero(keys[at] == asked)
+                label[np.flatnonzero(units >= UNITS)[hit]] = own[at[hit]]
+                seen, more = seen + len(hit), float(np.log10(counts[at[hit]] + 1).sum())
+            known.append(seen)
+            sums.append(float(logs[found].sum()) + more)
+            labels.append(label.tobytes())
+        return pa.table({"id": block["id"], "train": block["train"], "known": pa.array(known, pa.int64()),
+                         "logs": pa.array(sums, pa.float64()), "_text": pa.array(labels, pa.binary())})
+
+    return texts.groupBy("block").cogroup(told.groupBy("asks")).applyInArrow(
+        run, f"id {texts.schema['id'].dataType.simpleString()}, train boolean, known long, logs double, _text binary")
 
 
 def count_pairs(labelled: DataFrame, end: int, n_classes: int) -> np.ndarray:
@@ -286,7 +357,8 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
     n_classes = n_classes or classes_for(types)
     top = vocabulary.filter("c > 0").orderBy(F.col("word") != END, F.desc("c"), "word").limit(UNITS).toArrow()
     words = Vocabulary(top["word"].to_pylist() or [END], top["c"].to_numpy().astype(np.int64) if len(top) else np.zeros(1, np.int64))
-    texts = scratch.store(encode(docs, words, id_col, text_col, train_col).withColumn("row", F.monotonically_increasing_id()))
+    texts = scratch.store(encode(docs, words, id_col, text_col, train_col))
+    scratch.drop(vocabulary)
 
     size, end = UNITS + GROUPS, words.number[END]
     classes = np.arange(size) % n_classes
@@ -297,6 +369,7 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
     pairs = class_bigrams(count_neighbours(learned, classes, end, n_classes), classes, n_classes)
     rare = scratch.store(class_rare_words(learned, classes, end, pairs))
     labelled = scratch.store(label_texts(texts, rare, words, classes))
+    scratch.drop(texts)
 
     # The words of a class share its probability by their counts plus one; one more part is for unknown words.
     parts = np.bincount(classes[:len(words.words)], weights=words.counts + 1, minlength=n_classes) + 1

@@ -276,8 +276,9 @@ def test_rare_words_have_classes_of_their_own(spark):
     encoded = word_classes.encode(docs.selectExpr("0 as id", "text", "true as train"), words, "id", "text", "train")
     classes = np.append(np.array([0, *[1 + i % 2 for i in range(word_classes.UNITS - 1)]]), np.ones(word_classes.GROUPS, np.int64))
     pairs = class_bigrams(word_classes.count_neighbours(encoded, classes, 0, 3), classes, 3)
-    got = {r.word.decode(): (r["class"], r.c) for r in word_classes.class_rare_words(encoded, classes, 0, pairs).collect()}
-    assert np.mean([got[w] == (2, 4) for w in rare[1]]) > 0.95 and np.mean([got[w] == (1, 4) for w in rare[0]]) > 0.95
+    found = {r.word: (r["class"], r.c) for r in word_classes.class_rare_words(encoded, classes, 0, pairs).collect()}
+    got = [[found.pop(h) for h in word_classes.hashes([w.encode() for w in words]).tolist()] for words in rare]
+    assert np.mean([x == (2, 4) for x in got[1]]) > 0.95 and np.mean([x == (1, 4) for x in got[0]]) > 0.95
     assert word_classes.classes_for(100) == 32 < word_classes.classes_for(400_000) < word_classes.classes_for(10_000_000)
 
 
