@@ -1,7 +1,7 @@
 """Replacing personal data by consistent surrogates.
 
-Mail addresses, telephone numbers, network addresses, payment cards, access keys
-and names are found in the texts and replaced by invented ones of the same type and
+Mail addresses, telephone numbers, network addresses, payment cards, bank accounts,
+social security numbers, access keys and names are found in the texts and replaced by invented ones of the same type and
 format.  A name is known by a title before it, and then replaced wherever else the
 text has it.  A keyed hash picks the surrogate, so an entity has the same one
 in every text, however it is written; names keep their gender and script.  All
@@ -16,6 +16,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from ipaddress import AddressValueError, IPv6Address
 from unicodedata import category
 
 import pandas as pd
@@ -46,6 +47,12 @@ LENGTHS = {"1": (10, 10), "7": (10, 10), "30": (10, 10), "31": (9, 9), "32": (8,
 OTHER_LENGTHS = (6, 12)
 KEY = re.compile(r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
                  r"|(?<=[=:\"' ])(?<!\w)(?=\w*\d)(?=\w*[a-f])[0-9a-f]{16,}(?!\w)")
+LONG_ADDRESS = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")
+SOCIAL = re.compile(r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])")
+ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}")
+#: Characters of an international account number by country; elsewhere the check sum tells where it ends.
+ACCOUNT_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27,
+                   "HU": 28, "IE": 22, "IT": 27, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24}
 TITLES = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Госпожа", "Κυρία"),
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "Господин", "Κύριος"),
@@ -148,6 +155,32 @@ def _numbers(text: str) -> Iterator[Mention]:
                     break
 
 
+def _account_check(account: str) -> int:
+    """The remainder of an international account number; 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _registered(text: str) -> Iterator[Mention]:
+    """Long network addresses, social security numbers and international account numbers."""
+    for m in LONG_ADDRESS.finditer(text) if "::" in text or text.count(":") > 6 else ():
+        if sum(c != ":" for c in m[0]) >= 6:  # shorter ones name no single machine
+            try:
+                yield m.start(), m.end(), "ipv6", IPv6Address(m[0]).compressed
+            except AddressValueError:
+                continue
+    yield from ((m.start(), m.end(), "social", m[0]) for m in SOCIAL.finditer(text))
+    for m in ACCOUNT.finditer(text):
+        places = [i for i, c in enumerate(m[0], 1) if c != " "]
+        whole = m[0].replace(" ", "")
+        length = ACCOUNT_LENGTHS.get(whole[:2])
+        for size in [length] if length else range(len(whole), 14, -1):
+            if size <= len(whole) and _account_check(whole[:size]) == 1:
+                end = m.start() + places[size - 1]
+                if not re.match(r"\w", text[end:end + 1]):
+                    yield m.start(), end, "account", whole[:size]
+                    break
+
+
 def find_entities(text: str) -> list[Mention]:
     """Start, end, type and canonical value of the entities in ``text``, in order and apart."""
     found: list[Mention] = []
@@ -155,7 +188,7 @@ def find_entities(text: str) -> list[Mention]:
         found += _emails(text)
     numbers = any(map(text.__contains__, KINDS[0]))  # far faster than the pattern, and false for most texts
     if numbers:
-        found += _numbers(text)
+        found += [*_numbers(text), *_registered(text)]
     if numbers or "AKIA" in text:
         found += [(m.start(), m.end(), "key", m[0]) for m in KEY.finditer(text)]
     names: dict[str, tuple[str, str]] = {}
@@ -215,6 +248,14 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"{alike(user, domain)}{more}@{'.'.join(hosts)}.{labels[-1]}"
     if kind == "ip":
         return ".".join(str(low + number(f"{i}|{value}", high - low)) for i, (low, high) in enumerate([(1, 224), (0, 256), (0, 256), (1, 255)]))
+    if kind == "ipv6":
+        return "".join(c if c == ":" else "123456789abcdef"[number(f"{i}|{value}", 15)] for i, c in enumerate(value))
+    if kind == "social":
+        area, group, serial = [1 + number(f"{part}|{value}", below) for part, below in (("area", 665), ("group", 99), ("serial", 9999))]
+        return f"{area:03}-{group:02}-{serial:04}{more}"
+    if kind == "account":
+        rest = alike(value[4:])
+        return f"{value[:2]}{98 - _account_check(value[:2] + '00' + rest):02}{rest}"
     if kind == "card":
         digits = value[0] + alike(value)[1:-1] + "0"
         return digits[:-1] + str(_luhn(digits))
@@ -239,7 +280,10 @@ def _rendered(new: str, mention: str, kind: str, value: str) -> str:
         parts = mention.split("(0)")  # dialled only within the country
         digits = iter(new[-sum(c.isdigit() for part in parts for c in part):])
         return "(0)".join("".join(next(digits) if c.isdigit() else c for c in part) for part in parts)
-    return new.upper() if (kind == "email" or kind.startswith("name-") and len(mention) > 1) and mention.isupper() else new
+    if kind == "account":
+        letters = iter(new)
+        return "".join(c if c == " " else next(letters) for c in mention)
+    return new.upper() if (kind in ("email", "ipv6") or kind.startswith("name-") and len(mention) > 1) and mention.isupper() else new
 
 
 def replace_entities(text: str, key: bytes, attempts: Callable[[str, str], int] = lambda kind, value: 0) -> str:

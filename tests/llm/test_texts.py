@@ -299,3 +299,17 @@ def test_short_numbers_get_longer_when_all_are_taken():
     assert len(new) == len(value) + 2 and new.startswith("+43")
     text = replace_entities("call +43 123 456.", b"k", lambda kind, value: 9)
     assert re.fullmatch(r"call \+43 \d{3} \d{5}\.", text)
+
+
+def test_accounts_social_security_numbers_and_long_addresses():
+    """Made-up numbers with right check digits, and text that only looks like them."""
+    text = "IBAN DE89 3704 0044 0532 0130 00 BIC X, GB82WEST12345698765432; SSN 123-45-6789; host 2001:db8:0:1::8a2e:370."
+    assert [m[2:] for m in find_entities(text)] == [
+        ("account", "DE89370400440532013000"), ("account", "GB82WEST12345698765432"), ("social", "123-45-6789"),
+        ("ipv6", "2001:db8:0:1::8a2e:370")]
+    new = replace_entities(text, b"k")
+    assert [m[2] for m in find_entities(new)] == ["account", "account", "social", "ipv6"] and len(new) == len(text)
+    assert not {m[3] for m in find_entities(text)} & {m[3] for m in find_entities(new)}
+    assert re.fullmatch(r"IBAN DE\d\d( \d{4}){4} \d\d BIC X, GB.*", new)
+    plain = "DE89 3704 0044 0532 0130 01, 000-12-3456, 2024-05-1234, std::vector, 12:30:45, ::1, a::b 1"
+    assert find_entities(plain) == []
