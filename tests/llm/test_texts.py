@@ -313,3 +313,10 @@ def test_accounts_social_security_numbers_and_long_addresses():
     assert re.fullmatch(r"IBAN DE\d\d( \d{4}){4} \d\d BIC X, GB.*", new)
     plain = "DE89 3704 0044 0532 0130 01, 000-12-3456, 2024-05-1234, std::vector, 12:30:45, ::1, a::b 1"
     assert find_entities(plain) == []
+
+
+def test_scores_without_documents_or_training_texts(spark):
+    docs = spark.createDataFrame([(1, "new words", False), (2, None, None)], "doc_id long, text string, train boolean")
+    assert score_texts(docs.limit(0), "train", passes=1).collect() == []
+    got = {r.doc_id: r for r in score_texts(docs, "train", passes=1).collect()}
+    assert [(got[i].n_tokens, got[i].n_known, got[i].train_tokens) for i in (1, 2)] == [(3, 0, 0), (1, 0, 0)]
