@@ -96,7 +96,11 @@ def signatures(words: list[str], longer: bool) -> np.ndarray:
 
 
 def near_words(counts: DataFrame) -> DataFrame:
-    """``a``, ``n_a``, ``b`` and ``n_b`` for each two words of ``counts`` that are near, once."""
+    """``a``, ``n_a``, ``b`` and ``n_b`` for each two words of ``counts`` that are near, once.
+
+    Each word has a dozen signatures, which Spark doesn't foresee: left to itself it
+    broadcasts them, through the driver, where ``counts`` is small as a file.
+    """
     def signed(longer: bool, word: str, n: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
@@ -112,7 +116,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     left = signed(False, "a", "n_a")
     same = signed(False, "b", "n_b").withColumn("longer", F.lit(False))
     right = same.union(signed(True, "b", "n_b").withColumn("longer", F.lit(True)))
-    found = left.join(right, (left["key"] == right["key"]) & (right["longer"] | (left["a"] < right["b"]))
+    found = left.hint("merge").join(right, (left["key"] == right["key"]) & (right["longer"] | (left["a"] < right["b"]))
                       & (F.levenshtein("a", "b", 1) == 1))
     return found.select("a", "n_a", "b", "n_b").distinct()
 
@@ -133,7 +137,7 @@ def spelling_variants(counts: DataFrame, times: float = 2) -> DataFrame:
         pairs.select("b", F.struct(-F.col("n_a"), "a")))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("near"))
     usual = -F.col("near.col1") >= times * F.col("n")
-    words = scratch.store(counts.join(best, "word", "left").select(
+    words = scratch.store(counts.hint("merge").join(best, "word", "left").select(
         "word", F.when(usual, F.col("near.b")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, -F.col("near.col1")).alias("form_n")))
 
@@ -141,9 +145,9 @@ def spelling_variants(counts: DataFrame, times: float = 2) -> DataFrame:
     steps = scratch.store(words.filter("form is not null").select("word", F.col("form").alias("root")))
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = scratch.store(steps.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        moved = scratch.store(steps.hint("merge").join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                         F.col("next").isNotNull().alias("moved")))
         steps = moved.select("word", "root")
         if moved.filter("moved").isEmpty():
             break
-    return words.join(steps, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return words.hint("merge").join(steps, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

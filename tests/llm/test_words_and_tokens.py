@@ -39,6 +39,12 @@ def test_near_words_equal_a_comparison_of_all_pairs(spark):
     assert all(r.n_a == counts[r.a] and r.n_b == counts[r.b] for r in found)
 
 
+def test_signatures_do_not_pass_through_the_driver(spark, scratch):
+    spark.createDataFrame([(w, 1) for w in WORDS], "word string, n long").write.parquet(f"{scratch}/words")
+    plan = near_words(spark.read.parquet(f"{scratch}/words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_variants_point_to_the_usual_spelling(spark):
     counts = {"colour": 100, "color": 40, "colr": 20, "clr": 1, "colou": 50, "harbour": 7, "zebra": 3, "zebru": 3}
     found = {r.word: tuple(r)[1:] for r in spelling_variants(spark.createDataFrame([*counts.items(), (None, 5)], "word string, n long")).collect()}
