@@ -139,6 +139,13 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert plain < 0.3 < min(insult, misspelt)
 
 
+def test_labels_may_mark_the_clean_texts(spark):
+    rows, held = toxic_texts(400, 1), toxic_texts(200, 2)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(i, 1 - t) for i, _, t in rows], "doc_id long, clean int"), "clean")
+    assert toxicity.ranking(model.scores([t.encode() for _, t, _ in held]), np.array([1 - t for _, _, t in held])) > 0.97
+
+
 def test_odd_texts_get_a_score(spark):
     rows = toxic_texts(80, 3)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
