@@ -63,6 +63,14 @@ def test_stock_changes_without_a_record(spark):
     assert got == [(day(-7), day(-21), 20, 6, 1, 12, -3), (day(0), day(-7), 12, 2, 0, 12, 2)]
 
 
+def test_large_baskets_are_counted_without_a_row_for_each_pair(spark):
+    rows = [sale(0, f"S{s:03}", -n, 1) for n in range(3) for s in range(300)]
+    pairs = parts_bought_together(table(spark, "sales_history", rows), 3)
+    assert {tuple(r)[2:] for r in pairs.collect()} == {(3, 3, 3, 1.0)} and pairs.count() == 300 * 299 // 2
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "sku_a" not in plan.split("FlatMapGroupsInArrow")[1]
+
+
 @pytest.mark.parametrize("slice_size", [3, 1000])
 def test_pairs_equal_a_plain_count(spark, slice_size):
     """One basket has hundreds of SKUs, and is dealt into many slices."""
