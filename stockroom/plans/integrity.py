@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.flags import flag, strip_space
 from ..functions.numeric import MONEY, money_sum, rounded_quotient
 from ..functions.regions import mapped_region
+from ..functions.rows import split_repeated
 from ..sources.schemas import CORE_TABLES, SALES_HISTORY, SPECS, TableSpec
 from .derive import net_price
 
@@ -271,8 +272,13 @@ def date_anomalies(sales: DataFrame, slow_days: int = 7) -> DataFrame:
 
 
 def dedup_sales_history(sales: DataFrame) -> DataFrame:
-    """One row per distinct order line (NULL equals NULL) with its number of copies."""
-    return sales.groupBy(*SALES_HISTORY.names).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    """One row per distinct order line (NULL equals NULL) with its number of copies.
+
+    Only lines whose transaction id repeats are compared.
+    """
+    once, others = split_repeated(sales.select(*SALES_HISTORY.names), "transaction_id")
+    return (others.groupBy(*SALES_HISTORY.names).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+                  .union(once.withColumn("copies", F.lit(1).cast("long"))))
 
 
 RECONCILED = ("units_on_order", "reorder_point", "reorder_qty", "inventory_value", "days_on_hand",
