@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from ..functions.flags import flag
 from ..functions.regions import mapped_region
-from ..session import checkpoint_root
+from ..functions.rows import row_fingerprint, split_repeated
+from ..session import work_folder
 from ..sources.csv import read_csv, write_csv
 from ..sources.schemas import CORE_TABLES, SALES_HISTORY, SPECS, TableSpec
 from ..sources.tables import conform
@@ -224,7 +225,7 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     written first and read back for the children's key checks.  Returns rows per
     table and rule.
     """
-    checkpoint_root(spark)
+    scratch = work_folder(spark, "settled_rows")
     out = None
     for spec in CORE_TABLES:
         df = conform(sources[spec.name], spec)
@@ -238,14 +239,16 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
             cond = F.coalesce(F.length(c.name) > c.length, F.lit(False))
             too_long = cond if too_long is None else too_long | cond
 
-        # Row versions with their copy counts (copies collapse in the map-side
-        # combine, so a row repeated millions of times costs one row), then a
-        # window over each key's versions.
-        counted = (df.withColumn("_rule", F.when(not_null, F.lit("not_null")).when(too_long, F.lit("length")))
-                     .groupBy(*cols, "_rule").agg(F.count(F.lit(1)).alias("_copies")))
-        early = counted.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("rule"), F.col("_copies").alias("_n"))
-        versions = (counted.where(F.col("_rule").isNull())
-                           .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(spec.key))))
+        # Only rows that share their key need comparing.  Their copies are counted
+        # (they collapse in the map-side combine, so a row repeated millions of
+        # times costs one row), then a window counts each key's versions.
+        one = F.lit(1).cast("long")
+        ruled = df.withColumn("_rule", F.when(not_null, F.lit("not_null")).when(too_long, F.lit("length")))
+        early = ruled.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("rule"), one.alias("_n"))
+        once, others = split_repeated(ruled.where(F.col("_rule").isNull()).select(*cols), spec.key)
+        versions = (others.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                          .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(spec.key)))
+                          .union(once.select(*cols, one.alias("_copies"), one.alias("_versions"))))
         orphan = F.lit(False)
         for i, fk in enumerate(spec.foreign_keys):
             parent = (spark.read.schema(SPECS[fk.parent].schema).parquet(os.path.join(target_root, fk.parent))
@@ -260,9 +263,11 @@ def quarantine_load(spark: SparkSession, sources: Mapping[str, DataFrame], targe
                 F.struct(F.lit("duplicate").alias("rule"), (F.col("_copies") - 1).alias("n")),
                 F.struct(F.when(orphan, F.lit("foreign_key")).otherwise(F.lit("accepted")).alias("rule"),
                          F.lit(1).cast("long").alias("n"))))
-        settled = (versions.select(*cols, F.explode(outcomes).alias("_o")).where(F.col("_o.n") > 0)
-                           .select(*cols, F.col("_o.rule").alias("rule"), F.col("_o.n").alias("_n"))
-                           .unionByName(early).checkpoint())
+        path = os.path.join(scratch, spec.name)
+        (versions.select(*cols, F.explode(outcomes).alias("_o")).where(F.col("_o.n") > 0)
+                 .select(*cols, F.col("_o.rule").alias("rule"), F.col("_o.n").alias("_n"))
+                 .unionByName(early).write.parquet(path))
+        settled = spark.read.parquet(path)
         kept, rejected = (os.path.join(target_root, *parts, spec.name) for parts in ((), (REJECTS,)))
         for path in (kept, rejected):
             guard_not_reading(path, [df])
