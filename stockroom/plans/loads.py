@@ -93,17 +93,18 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str
 def csv_round_trip(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write each table as CSV under ``root`` and load it back with the declared schema.
 
-    Returns rows loaded, rows equal to a source row (multiset intersection via
-    ``exceptAll``) and the rest, per table.
+    Returns rows loaded, rows equal to a source row (each source row counts for one
+    loaded row) and the rest, per table.  Rows are compared by their fingerprints.
     """
     out = None
     for name, df in tables.items():
         path = os.path.join(root, name)
         write_csv(df, path)
         loaded = read_csv(spark, path, SPECS[name])
-        differing = loaded.exceptAll(df)
+        sides = [rows.select(row_fingerprint(df.columns).alias("_row"), F.lit(sign).alias("_sign")) for rows, sign in ((loaded, 1), (df, -1))]
+        surplus = sides[0].union(sides[1]).groupBy("_row").agg(F.sum("_sign").alias("_n")).where(F.col("_n") > 0)
         row = (loaded.agg(F.count(F.lit(1)).cast("long").alias("rows_loaded"))
-                     .withColumn("rows_differing", differing.agg(F.count(F.lit(1))).scalar().cast("long"))
+                     .withColumn("rows_differing", surplus.agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar().cast("long"))
                      .select(F.lit(name).alias("table_name"), "rows_loaded",
                              (F.col("rows_loaded") - F.col("rows_differing")).alias("rows_matching"),
                              "rows_differing"))
