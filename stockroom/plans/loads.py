@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -315,10 +316,10 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
 
     Plan: a semi join of the log's key column with the extract's keys tells
     whether any logged rows need comparing (usually none, as an extract
-    mostly brings new ids); only then are those rows read in full.  Row
-    versions are de-duplicated with a map-side combine (a re-sent row
-    collapses before any shuffle), and a window over each key's versions
-    decides each row's kind.
+    mostly brings new ids); only then are those rows read in full.  A row whose
+    key no other row has is accepted as it is.  The versions of the other rows are
+    de-duplicated with a map-side combine (a re-sent row collapses before any
+    shuffle), and a window over each key's versions decides each row's kind.
     """
     cols = SALES_HISTORY.names
     key = "transaction_id"
@@ -334,7 +335,8 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
             (F.col(KIND) == "accepted").cast("int").alias("_logged_ok"),
             (F.col(KIND) == "conflict").cast("int").alias("_logged_bad"))
         union = union.unionByName(logged)
-    versions = (union.groupBy(*cols)
+    once, others = split_repeated(union, key)
+    versions = (others.groupBy(*cols)
                      .agg(F.max("_new").alias("_new"), F.max("_logged_ok").alias("_ok"), F.max("_logged_bad").alias("_bad")))
     per_key = Window.partitionBy(key)
     decided = (versions.withColumn("_versions", F.count(F.lit(1)).over(per_key))
@@ -342,7 +344,21 @@ def merge_sales_extract(extract: DataFrame, log: DataFrame | None) -> DataFrame:
     clash = (F.col("_versions") > 1) | F.col("_conflicted")
     kind = (F.when(clash & (F.col("_bad") == 0), F.lit("conflict"))
              .when(~clash & (F.col("_ok") == 0) & (F.col("_new") == 1), F.lit("accepted")))
-    return decided.withColumn(KIND, kind).where(F.col(KIND).isNotNull()).select(*cols, KIND)
+    return (decided.withColumn(KIND, kind).where(F.col(KIND).isNotNull()).select(*cols, KIND)
+                   .union(once.select(*cols, F.lit("accepted").alias(KIND))))
+
+
+def shared_ids(spark: SparkSession, extracts: Sequence[DataFrame]) -> DataFrame:
+    """Transaction ids that stand in several of ``extracts``, stored.
+
+    Only their rows can meet an earlier one in the log, so a merge need not
+    shuffle the log's other keys.
+    """
+    ids = reduce(DataFrame.union, [e.select("transaction_id", F.lit(i).alias("_extract")) for i, e in enumerate(extracts)])
+    path = os.path.join(work_folder(spark, "shared_ids"), "ids")
+    (ids.groupBy("transaction_id").agg(F.min("_extract").alias("_first"), F.max("_extract").alias("_last"))
+        .where(F.col("_first") < F.col("_last")).select("transaction_id").write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def month_extracts(sales: DataFrame) -> list[DataFrame]:
@@ -384,8 +400,9 @@ def incremental_sales_load(spark: SparkSession, extracts: Sequence[DataFrame], t
     conflict tables are written out once (``compact``).
     """
     log_path = os.path.join(target_root, "log")
+    shared = shared_ids(spark, extracts) if extracts else None
     for i, extract in enumerate(extracts):
-        log = _log_before(spark, log_path, i) if i else None
+        log = _with_keys(_log_before(spark, log_path, i), shared) if i else None
         (merge_sales_extract(extract, log).write.mode("overwrite").partitionBy(KIND)
             .parquet(os.path.join(log_path, f"{MERGE_ID}={i}")))
     if not extracts:

@@ -2,6 +2,7 @@
 
 from stockroom.functions.rows import split_repeated
 from stockroom.plans.integrity import dedup_sales_history
+from stockroom.plans.loads import shared_ids
 from stockroom.sources.schemas import SPECS
 
 
@@ -19,3 +20,8 @@ def test_only_rows_that_share_a_key_are_set_aside(spark):
 def test_copies_are_counted_with_and_without_an_id(spark):
     found = {r.transaction_id: r.copies for r in dedup_sales_history(sales(spark, ["a", "b", "b", None, None])).collect()}
     assert found == {"a": 1, "b": 2, None: 2}
+
+
+def test_only_ids_of_several_extracts_are_looked_up_in_the_log(spark):
+    found = shared_ids(spark, [sales(spark, ids) for ids in (["a", "b", "b", None], ["c"], ["a", "d", "d", None])])
+    assert {r.transaction_id for r in found.collect()} == {"a", None}
