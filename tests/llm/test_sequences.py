@@ -35,6 +35,20 @@ def test_encoder_matches_whole_texts(name):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+
+def test_a_word_is_encoded_once_for_all_its_spellings():
+    encoder = Encoder(read_tokenizer())
+    encoder([b"Harbour harbour, (harbour) HARBOUR!? \xc3\x89t\xc3\xa9... harbour's"])
+    seen = []
+    encode = encoder._encode
+    encoder._encode = lambda texts, *model: seen.extend(texts) or encode(texts, *model)
+    # Odd words made up for the test: combining marks, a special token, endings that start with an apostrophe.
+    texts = ["harbour HARBOUR; Harbour,", "ÉTÉ! été", "H\u0331 h\u0331 J\u030c, E\u0301", "x<|endoftext|> it's IT'S, don't'", "ßÿ ªµº µ, ×÷ a1,b2 a_b_ \x1c\x85\u2003x", "", " \n"]
+    found = encoder([t.encode() for t in texts])
+    assert not {"harbour", "HARBOUR;", "Harbour,", "été", "ÉTÉ!"}.intersection(seen)
+    assert found == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder([None, b""]) == [b"", b""] and encoder([]) == []
+
 def test_token_files_round_trip(spark, docs, scratch):
     got = token_files(docs, read_tokenizer(), end_id=2, length=64).orderBy("doc_id").collect()
     start = 0
