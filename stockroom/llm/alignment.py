@@ -226,14 +226,19 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
 
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
-    """Let Python workers get fewer rows at a time from queries that run meanwhile, as rows with all tokens are long."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+    """Let queries that run meanwhile read fewer rows at a time from Parquet files and pass fewer to Python workers.
+
+    Rows with all tokens of a document are long, and Spark holds a whole batch of them for each task.
+    """
+    names = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, str(rows))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in names:
+            spark.conf.set(name, before[name])
 
 
 def count_links(aligned: DataFrame) -> DataFrame:

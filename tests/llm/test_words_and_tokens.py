@@ -112,6 +112,14 @@ def test_links_are_counted_over_the_corpus(spark, models):
         assert row.n_best == sum(counts[p] == most[p[1]] for p in pairs)
 
 
+def test_long_rows_are_read_and_passed_on_in_small_batches(spark):
+    names = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = [spark.conf.get(name) for name in names]
+    with alignment.small_batches(spark, 7):
+        assert [spark.conf.get(name) for name in names] == ["7", "7"]
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_an_empty_table_has_no_alignments(spark, models):
     assert alignment.aligned_documents(spark.createDataFrame([], "doc_id long, text string"), models).count() == 0
 
