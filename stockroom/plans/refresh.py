@@ -29,6 +29,9 @@ REVENUE = {"sales_history": "revenue", "revenue_trend": "revenue", "sku_pareto":
            "customer_concentration": "total_revenue", "regional_penetration": "actual_revenue",
            "abc_classification": "total_revenue", "abc_distribution": "class_revenue"}
 
+#: Tables that are stored as loaded: they have no flags, regions or computed columns.
+AS_LOADED = ("supplier_master", "sales_history")
+
 
 def _files(spark: SparkSession, path: str):
     """Hadoop's file system and path object for ``path``."""
@@ -58,7 +61,10 @@ def read_published(spark: SparkSession, target_root: str, kind: str, name: str)
 
 
 def refreshed_tables(loaded: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The loaded tables with regions set from the map, computed columns filled and flags as booleans."""
+    """The loaded tables with regions set from the map, computed columns filled and flags as booleans.
+
+    The load has left one order line per transaction id.
+    """
     sales, skus, customers = loaded["sales_history"], loaded["sku_master"], loaded["customer_master"]
     returns, stock = loaded["return_lines"], loaded["inventory_snapshot"]
     out = dict(loaded) | {
@@ -68,7 +74,7 @@ def refreshed_tables(loaded: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             SG.xyz_classification(sales, skus).select("sku_id", "xyz_class"),
             SG.composite_score(sales, skus, returns, stock).select("sku_id", "composite_score")),
         "customer_master": fill_columns(
-            customers, "customer_id", SG.rfm_segmentation(sales, customers).select("customer_id", "rfm_segment"),
+            customers, "customer_id", SG.rfm_segmentation(sales, customers, unique_ids=True).select("customer_id", "rfm_segment"),
             SG.churn_probability(sales, customers, returns).select("customer_id", "churn_probability"))}
     for name, columns in FLAG_COLUMNS.items():
         out[name] = out[name].withColumns({c: flag(c) for c in columns})
@@ -85,15 +91,16 @@ def full_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], target_r
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     root = os.path.join(target_root, "versions", version)
     loaded = os.path.join(root, "loaded")
-    quarantine_load(spark, sources, loaded)
     names = [spec.name for spec in CORE_TABLES]
-    refreshed = refreshed_tables({n: spark.read.parquet(os.path.join(loaded, n)) for n in names})
-    stored = {}
+    tables = {name: os.path.join(root, "tables", name) for name in names}
+    as_loaded = {name: tables[name] for name in AS_LOADED}
+    quarantine_load(spark, sources, loaded, as_loaded)
+    refreshed = refreshed_tables({n: spark.read.parquet(as_loaded.get(n, os.path.join(loaded, n))) for n in names})
     for name in names:
-        path = os.path.join(root, "tables", name)
-        refreshed[name].write.parquet(path)
-        stored[name] = spark.read.parquet(path)
-    run_reports(spark, stored, os.path.join(root, "reports"))
+        if name not in as_loaded:
+            refreshed[name].write.parquet(tables[name])
+    stored = {name: spark.read.parquet(path) for name, path in tables.items()}
+    run_reports(spark, stored, os.path.join(root, "reports"), True)
 
     out = None
     for kind, members in (("table", names), ("report", REPORT_NAMES)):

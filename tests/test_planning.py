@@ -160,6 +160,8 @@ def test_a_refresh_is_seen_whole_or_not_at_all(spark, scratch, monkeypatch):
     skus = refresh.read_published(spark, scratch, "table", "sku_master")
     assert dict(skus.dtypes)["is_private_label"] == "boolean" and skus.where("xyz_class is not null").count() > 0
     published = refresh.published_root(spark, scratch)
+    assert os.path.exists(os.path.join(published, "tables", "sales_history"))
+    assert not os.path.exists(os.path.join(published, "loaded", "sales_history"))  # order lines are stored once
 
     def broken(*_):
         raise RuntimeError("the run ends here")

@@ -1,5 +1,6 @@
 """Loads compare only the rows that share a key, and shuffle no others."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from stockroom.functions import rows
 from stockroom.functions.rows import split_repeated
 from stockroom.plans.integrity import dedup_sales_history
 from stockroom.plans.loads import quarantine_load, shared_ids
+from stockroom.plans.segments import rfm_segmentation
 from stockroom.sources.schemas import CORE_TABLES, SPECS
 
 
@@ -75,3 +77,14 @@ def test_load_of_large_tables_settles_every_rule(spark, scratch, large_tables):
         "accepted": 2, "duplicate": 2, "primary_key": 2, "foreign_key": 2, "not_null": 1, "length": 1}
     assert counts["return_lines", "accepted"] == counts["return_lines", "foreign_key"] == 2
     assert sorted(r.transaction_id for r in spark.read.parquet(os.path.join(scratch, "sales_history")).collect()) == ["a", "b"]
+
+
+def test_unique_ids_are_counted_without_shuffling_them(spark):
+    lines = spark.createDataFrame([(f"T{i}", f"C{i % 3 % 2}", dt.date(2025, 1, 1 + i), 1) for i in range(9)],
+                                  "transaction_id string, customer_id string, order_date date, revenue int")
+    customers = lines.select("customer_id").distinct()
+    compared, counted = (rfm_segmentation(lines, customers, unique_ids=unique) for unique in (False, True))
+    assert sorted(compared.collect()) == sorted(counted.collect())
+    assert {r.customer_id: r.frequency for r in counted.collect()} == {"C0": 6, "C1": 3}
+    by_id = [df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(customer_id") for df in (compared, counted)]
+    assert by_id[1] < by_id[0]
